@@ -80,6 +80,12 @@ LAKE_SCHEMAS = {
     GENERATION: _table([T.StructField(c, T.DoubleType(), True) for c in FUEL_COLUMNS]),
 }
 
+# Long generation rows kept for incremental rebuilds of the wide table:
+# the latest delivery per (timestamp, zone, psr_type) of aggregated output.
+GENERATION_LONG = "generation_long"
+LAKE_SCHEMAS[GENERATION_LONG] = _table([T.StructField("psr_type", T.StringType(), True),
+                                        T.StructField("mw", T.DoubleType(), True)])
+
 # Columns a clean table exposes to readers (lineage stays in storage).
 VALUE_COLUMNS = {
     DAY_AHEAD: ["price_eur_mwh"],

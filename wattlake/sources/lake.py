@@ -20,12 +20,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattlake import schemas as S
 from wattlake.functions.parsing import normalize_zone
 from wattlake.settings import join_path
 
 
+QUARANTINE_STAGED = T.StructType(list(S.QUARANTINE_SCHEMA.fields))
+
+
 def table_path(root: str, dataset: str) -> str:
     return join_path(root, dataset)
 
@@ -137,3 +141,61 @@ def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], S.QUARANTINE_SCHEMA)
     return spark.read.schema(S.QUARANTINE_SCHEMA).option("basePath", path).parquet(path)
+
+
+def _year_month(value) -> Column:
+    return F.date_format(F.lit(value).cast("timestamp"), "yyyyMM")
+
+
+def read_range(spark: SparkSession, root: str, dataset: str, zone: str, start, end,
+               closed: str = "left") -> DataFrame:
+    """A zone's stored rows with ``start <= timestamp < end`` (``closed='left'``)
+    or ``<= end`` (``closed='both'``), in time order.
+
+    Beside the time predicate (pushed to Parquet row groups) the bounds are
+    turned into a ``year||month`` predicate, so whole partitions outside the
+    range are never listed or opened."""
+    rows = read_table(spark, root, dataset).where(F.col("zone") == normalize_zone(F.lit(zone)))
+    ym = F.concat(F.col("year"), F.col("month"))
+    ts = F.col("timestamp")
+    if start is not None:
+        rows = rows.where((ym >= _year_month(start)) & (ts >= F.lit(start).cast("timestamp")))
+    if end is not None:
+        e = F.lit(end).cast("timestamp")
+        rows = rows.where((ym <= _year_month(end)) & ((ts <= e) if closed == "both" else (ts < e)))
+    return rows.select(*S.public_columns(dataset)).orderBy("timestamp")
+
+
+def upsert_quarantine(spark: SparkSession, rejected: DataFrame, root: str,
+                      staging_root: str | None = None) -> str:
+    """Merge rejected rows into the quarantine, one row per (dataset, record_id).
+
+    Only the dataset partitions present in ``rejected`` are rewritten; a
+    repeated run adds nothing."""
+    path = join_path(root, "_quarantine")
+    touched = rejected.select("dataset").distinct()
+    stored = read_quarantine(spark, root).join(touched, "dataset", "left_semi")
+    merged = (stored.unionByName(rejected.select(*[f.name for f in S.QUARANTINE_SCHEMA.fields]))
+              .groupBy("dataset", "record_id")
+              .agg(F.max_by(F.struct("batch_id", "reasons"), F.col("batch_id")).alias("_q"))
+              .select("dataset", "record_id", "_q.batch_id", "_q.reasons"))
+    staging = join_path(staging_root or join_path(root, "_staging"), f"quarantine-{uuid.uuid4().hex}")
+    merged.write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(QUARANTINE_STAGED).parquet(staging)
+    (staged.hint("rebalance", "dataset").write.partitionBy("dataset").mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").parquet(path))
+    remove_own_folder(spark, staging)
+    return path
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, root: str, dataset: str,
+                       staging_root: str | None = None) -> str:
+    """Replace the partitions present in ``df`` with its rows (staged first)."""
+    path = table_path(root, dataset)
+    staging = join_path(staging_root or join_path(root, "_staging"), f"{dataset}-{uuid.uuid4().hex}")
+    df.select(*S.stored_columns(dataset)).write.mode("overwrite").parquet(staging)
+    staged = spark.read.schema(S.LAKE_SCHEMAS[dataset]).parquet(staging)
+    (_writer(staged).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", "snappy").parquet(path))
+    remove_own_folder(spark, staging)
+    return path

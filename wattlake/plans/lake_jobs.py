@@ -216,10 +216,8 @@ def backfill(spark: SparkSession, m: MarketInputs, lake_root: str, start=None, e
     counts = None
     for ds in S.DATASETS:
         checked = _sliced(m.checked(ds), start, eff_end)
-        clean = _clean(checked)
-        lake.upsert_table(spark, clean, lake_root, ds, prefer_new=False)
+        touched = lake.upsert_table(spark, _clean(checked), lake_root, ds, prefer_new=False)
         lake.upsert_quarantine(spark, checked.rejected, lake_root)
-        touched = clean.select(*S.PARTITION_COLUMNS).distinct()
         stored = lake.read_table(spark, lake_root, ds).join(touched, S.PARTITION_COLUMNS, "left_semi")
         c = (stored.groupBy(*S.PARTITION_COLUMNS)
              .agg(F.count_distinct("timestamp").alias("rows"))

@@ -86,39 +86,43 @@ def append_table(df: DataFrame, root: str, dataset: str) -> str:
 
 def upsert_table(spark: SparkSession, df: DataFrame, root: str, dataset: str,
                  keys: Sequence[str] = ("timestamp", "zone"),
-                 prefer_new: bool = True, staging_root: str | None = None) -> str:
+                 prefer_new: bool = True, staging_root: str | None = None) -> DataFrame:
     """Merge ``df`` into the stored table; only touched partitions are rewritten.
 
     Per key the survivor is the incoming row when ``prefer_new`` (then the
     latest delivery among incoming rows), otherwise the latest delivery over
-    stored and incoming rows together.  Merged partitions are staged to
-    Parquet first: Spark cannot overwrite a table it is still reading lazily,
-    and the staged copy also cuts the lineage.  Re-running with the same input
-    leaves the table unchanged.
+    stored and incoming rows together.  Incoming rows are staged once (so
+    their plan runs once and its lineage is cut), the merged partitions are
+    staged again (Spark cannot overwrite a table it is still reading lazily),
+    then only those partitions are replaced.  Re-running with the same input
+    leaves the table unchanged.  Returns the touched partitions.
     """
     path = table_path(root, dataset)
     cols = S.stored_columns(dataset)
-    incoming = df.select(*cols).withColumn("_incoming", F.lit(1))
+    schema = S.LAKE_SCHEMAS[dataset]
+    stage = join_path(staging_root or join_path(root, "_staging"), f"{dataset}-{uuid.uuid4().hex}")
+    df.select(*cols).write.mode("overwrite").parquet(join_path(stage, "incoming"))
+    incoming = spark.read.schema(schema).parquet(join_path(stage, "incoming"))
     touched = incoming.select(*S.PARTITION_COLUMNS).distinct()
-    stored = read_table(spark, root, dataset)
     # Semi-join on partition columns: dynamic partition pruning reads only
-    # the touched zone/year/month folders.
-    stored = stored.join(touched, S.PARTITION_COLUMNS, "left_semi").withColumn("_incoming", F.lit(0))
+    # the touched zone/year/month folders of the stored table.
+    stored = read_table(spark, root, dataset).join(touched, S.PARTITION_COLUMNS, "left_semi")
     order: Column = F.struct(*([F.col("_incoming")] if prefer_new else []),
                              F.col("ingested_at"), F.col("batch_id"), F.col("record_id"))
     payload = [c for c in cols if c not in keys]
-    merged = (stored.unionByName(incoming)
+    merged = (stored.withColumn("_incoming", F.lit(0))
+              .unionByName(incoming.withColumn("_incoming", F.lit(1)))
               .groupBy(*keys)
               .agg(F.max_by(F.struct(*payload), order).alias("_w"))
               .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in payload])
               .select(*cols))
-    staging = join_path(staging_root or join_path(root, "_staging"), f"{dataset}-{uuid.uuid4().hex}")
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(S.LAKE_SCHEMAS[dataset]).parquet(staging)
+    merged.write.mode("overwrite").parquet(join_path(stage, "merged"))
+    staged = spark.read.schema(schema).parquet(join_path(stage, "merged"))
     (_writer(staged).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").parquet(path))
-    remove_own_folder(spark, staging)
-    return path
+    touched_rows = touched.collect()
+    remove_own_folder(spark, stage)
+    return spark.createDataFrame(touched_rows, "zone string, year string, month string")
 
 
 def scan_zone(spark: SparkSession, root: str, dataset: str, zone: str) -> DataFrame:

@@ -1,7 +1,7 @@
 -- Clean market tables over the raw landing feeds, for DuckDB.
 -- P = day-ahead prices, ID = intraday, L = total load, G = wide generation,
 -- M = P joined with G and L plus per-hour fundamentals.  Timestamps are
--- naive UTC.  Survivor of repeated deliveries: latest ingested_at, then
+-- naive UTC; NaN readings (any sign) count as missing.  Survivor of repeated deliveries: latest ingested_at, then
 -- higher batch_id, then higher record_id.
 WITH
 zones AS (
@@ -72,7 +72,7 @@ ld_raw AS (
       THEN try_cast(CASE WHEN regexp_matches(ts_text, '(Z|[+-]\d{2}:\d{2})$') THEN ts_text ELSE ts_text || 'Z' END
                     AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS ts,
     upper(regexp_replace(bidding_zone, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS z,
-    CASE WHEN isnan(load_mw) THEN NULL ELSE load_mw END AS lmw
+    CASE WHEN CAST(load_mw AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE load_mw END AS lmw
   FROM load_feed d
 ),
 ld_actual AS (SELECT DISTINCT z FROM ld_raw WHERE series = 'Actual Load' AND z IS NOT NULL),
@@ -95,7 +95,7 @@ gn_raw AS (
       THEN try_cast(CASE WHEN regexp_matches(ts_text, '(Z|[+-]\d{2}:\d{2})$') THEN ts_text ELSE ts_text || 'Z' END
                     AS TIMESTAMPTZ) AT TIME ZONE 'UTC' END AS ts,
     upper(regexp_replace(bidding_zone, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g')) AS z,
-    CASE WHEN isnan(mw) THEN NULL ELSE mw END AS gmw
+    CASE WHEN CAST(mw AS VARCHAR) ILIKE '%nan%' THEN NULL ELSE mw END AS gmw
   FROM generation_feed d
 ),
 gn_long AS (

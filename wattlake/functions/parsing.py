@@ -20,13 +20,12 @@ from wattlake.schemas import MISSING_MARKERS
 # Accepted time text: date, T or space, hh:mm[:ss[.fraction]], optional Z/offset.
 ISO_TIME_PATTERN = (
     r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?$")
-OFFSET_SUFFIX_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 # Plain decimal or exponent number, optional sign.
 NUMBER_PATTERN = r"^[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?$"
-# Leading / trailing white space removed from zone codes.
-ZONE_EDGE_SPACE = r"^[ \t\r\n]+|[ \t\r\n]+$"
-# Leading / trailing white space removed from number texts.
-TEXT_EDGE_SPACE = r"^\s+|\s+$"
+# White space removed from both ends of zone codes: space, tab, CR, LF.
+ZONE_EDGE_SPACE = " \t\r\n"
+# White space removed from both ends of number texts (also VT and FF).
+TEXT_EDGE_SPACE = " \t\n\u000b\f\r"
 
 
 def _col(c) -> Column:
@@ -36,17 +35,21 @@ def _col(c) -> Column:
 def parse_utc_timestamp(text) -> Column:
     """ISO-8601 text -> UTC TimestampType, NULL when not a valid instant."""
     t = _col(text)
-    with_zone = F.when(t.rlike(OFFSET_SUFFIX_PATTERN), t).otherwise(F.concat(t, F.lit("Z")))
+    # Once the shape is validated, an offset is a trailing Z or a sign six
+    # characters from the end; text without one is UTC, made explicit so the
+    # result never depends on the session time zone.
+    has_offset = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    with_zone = F.when(has_offset, t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(ISO_TIME_PATTERN), with_zone.try_cast("timestamp"))
 
 
 def normalize_zone(text) -> Column:
     """Canonical zone code: edge white space removed, upper case."""
-    return F.upper(F.regexp_replace(_col(text), ZONE_EDGE_SPACE, ""))
+    return F.upper(F.btrim(_col(text), F.lit(ZONE_EDGE_SPACE)))
 
 
 def trim_space(text) -> Column:
-    return F.regexp_replace(_col(text), TEXT_EDGE_SPACE, "")
+    return F.btrim(_col(text), F.lit(TEXT_EDGE_SPACE))
 
 
 def number_status(text) -> Column:

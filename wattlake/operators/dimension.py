@@ -2,7 +2,9 @@
 
 The dimension is joined as a broadcast only after its size has been checked
 against ``max_broadcast_rows``; a larger dimension falls back to a regular
-shuffle join chosen by the planner.
+shuffle join chosen by the planner.  For validation only the distinct codes
+matter: up to ``MAX_CODE_SET`` of them are collected once (the collect is the
+size check) into a local relation, which broadcasts without a shuffle stage.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from wattlake.functions.parsing import normalize_zone
 
 MAX_BROADCAST_ROWS = 200_000
+MAX_CODE_SET = 50_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -26,14 +29,18 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def known_zones(zone_master: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def known_zones(zone_master: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                max_codes: int = MAX_CODE_SET) -> DataFrame:
     """Distinct canonical zone codes ``(zone, _known)`` for a validity join."""
     codes = (zone_master
              .select(normalize_zone("zone_code").alias("zone"))
              .where(F.col("zone").isNotNull())
-             .distinct()
-             .withColumn("_known", F.lit(True)))
-    return bounded_broadcast(codes, max_rows)
+             .distinct())
+    first = codes.limit(max_codes + 1).collect()
+    if len(first) <= max_codes:
+        local = zone_master.sparkSession.createDataFrame(sorted((r[0],) for r in first), "zone string")
+        return F.broadcast(local.withColumn("_known", F.lit(True)))
+    return bounded_broadcast(codes.withColumn("_known", F.lit(True)), max_rows)
 
 
 def flag_known_zone(df: DataFrame, zones: DataFrame, zone_col: str = "zone") -> DataFrame:

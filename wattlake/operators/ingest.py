@@ -20,8 +20,8 @@ from wattlake import schemas as S
 from wattlake.functions.parsing import (
     normalize_zone,
     number_status,
-    parse_number,
     parse_utc_timestamp,
+    trim_space,
 )
 from wattlake.operators.dedup import latest_per_key
 from wattlake.operators.dimension import flag_known_zone
@@ -31,10 +31,10 @@ LINEAGE_COLS = ["ingested_at", "batch_id", "record_id"]
 
 @dataclass(frozen=True)
 class Checked:
-    """A raw feed with parsed columns, per-row ``reasons`` and ``usable``.
+    """A raw feed with parsed columns, per-row ``ok``/``reasons`` and ``usable``.
 
     ``usable`` is false for rows a feed drops silently (an unused load series,
-    a missing load value); such rows carry no reasons and are never valid.
+    a missing load value); such rows are neither valid nor quarantined.
     """
 
     dataset: str
@@ -42,12 +42,13 @@ class Checked:
 
     @property
     def valid(self) -> DataFrame:
-        return self.rows.where((F.size("reasons") == 0) & F.col("usable"))
+        """Rows with no reason; the reason array itself is never built here."""
+        return self.rows.where(F.col("ok") & F.col("usable"))
 
     @property
     def rejected(self) -> DataFrame:
         """Quarantine rows: dataset, record_id, batch_id, reasons."""
-        return (self.rows.where(F.size("reasons") > 0)
+        return (self.rows.where(~F.col("ok") & F.col("usable"))
                 .select(F.lit(self.dataset).alias("dataset"), "record_id", "batch_id", "reasons"))
 
 
@@ -57,6 +58,28 @@ def reason_array(*pairs: tuple[Column, str]) -> Column:
     return F.array_sort(F.array_compact(F.array(*codes)))
 
 
+def no_reason(*pairs: tuple[Column, str]) -> Column:
+    """True when no condition holds (a NULL condition does not hold)."""
+    hit = F.lit(False)
+    for cond, _ in pairs:
+        hit = hit | F.coalesce(cond, F.lit(False))
+    return ~hit
+
+
+def with_reasons(rows: DataFrame, *pairs: tuple[Column, str]) -> DataFrame:
+    """Add ``ok`` (no reason applies) and ``reasons`` (sorted codes)."""
+    return rows.withColumns({"ok": no_reason(*pairs), "reasons": reason_array(*pairs)})
+
+
+def with_number(rows: DataFrame, text: str, value: str, status: str) -> DataFrame:
+    """Parse ``text`` once into ``status`` ('ok'/'missing'/'bad') and ``value``.
+
+    The status is a column of its own so the rules below reference it instead
+    of re-evaluating the pattern match in every branch."""
+    rows = rows.withColumn(status, number_status(text))
+    return rows.withColumn(value, F.when(F.col(status) == "ok", trim_space(text).try_cast("double")))
+
+
 def add_partition_columns(df: DataFrame, ts: str = "timestamp") -> DataFrame:
     """``year`` (4-digit text) and ``month`` (2-digit text) of the UTC time."""
     return df.withColumns({"year": F.date_format(ts, "yyyy"), "month": F.date_format(ts, "MM")})
@@ -76,8 +99,8 @@ def _key_reasons() -> list[tuple[Column, str]]:
             (~F.col("zone_known"), "unknown_zone")]
 
 
-def _price_reasons(text: str, value: str) -> list[tuple[Column, str]]:
-    status = number_status(text)
+def _price_reasons(status_col: str, value: str) -> list[tuple[Column, str]]:
+    status = F.col(status_col)
     return [(status == "missing", "missing_price"),
             (status == "bad", "bad_price"),
             ((status == "ok") & ~F.col(value).between(S.PRICE_MIN, S.PRICE_MAX), "out_of_range")]
@@ -86,9 +109,8 @@ def _price_reasons(text: str, value: str) -> list[tuple[Column, str]]:
 # ---------------------------------------------------------------- day-ahead
 
 def check_day_ahead(feed: DataFrame, zones: DataFrame) -> Checked:
-    rows = normalized(feed, zones).withColumn("price_eur_mwh", parse_number("price_text"))
-    rows = rows.withColumn("reasons", reason_array(
-        *_key_reasons(), *_price_reasons("price_text", "price_eur_mwh")))
+    rows = with_number(normalized(feed, zones), "price_text", "price_eur_mwh", "_price_status")
+    rows = with_reasons(rows, *_key_reasons(), *_price_reasons("_price_status", "price_eur_mwh"))
     return Checked(S.DAY_AHEAD, rows.withColumn("usable", F.lit(True)))
 
 
@@ -100,15 +122,13 @@ def clean_day_ahead(checked: Checked) -> DataFrame:
 # ----------------------------------------------------------------- intraday
 
 def check_intraday(feed: DataFrame, zones: DataFrame) -> Checked:
-    vol_status = number_status("volume_text")
-    rows = normalized(feed, zones).withColumns({
-        "vwap_eur_mwh": parse_number("vwap_text"),
-        "volume_mw": F.when(vol_status == "missing", F.lit(0.0)).otherwise(parse_number("volume_text")),
-    })
-    rows = rows.withColumn("reasons", reason_array(
-        *_key_reasons(), *_price_reasons("vwap_text", "vwap_eur_mwh"),
-        (vol_status == "bad", "bad_volume"),
-        ((vol_status == "ok") & (F.col("volume_mw") < 0), "negative_volume")))
+    rows = with_number(normalized(feed, zones), "vwap_text", "vwap_eur_mwh", "_vwap_status")
+    rows = with_number(rows, "volume_text", "_volume", "_volume_status")
+    vol_status = F.col("_volume_status")
+    rows = rows.withColumn("volume_mw", F.when(vol_status == "missing", F.lit(0.0)).otherwise(F.col("_volume")))
+    rows = with_reasons(rows, *_key_reasons(), *_price_reasons("_vwap_status", "vwap_eur_mwh"),
+                        (vol_status == "bad", "bad_volume"),
+                        ((vol_status == "ok") & (F.col("volume_mw") < 0), "negative_volume"))
     return Checked(S.INTRADAY, rows.withColumn("usable", F.lit(True)))
 
 
@@ -139,9 +159,7 @@ def check_load(feed: DataFrame, zones: DataFrame) -> Checked:
     chosen = F.when(F.col("_has_actual"), F.coalesce(actual, F.lit(False))).otherwise(F.col("series").isNull())
     usable = chosen & F.col("load_mw").isNotNull()
     rows = rows.withColumn("usable", usable).drop("_has_actual")
-    reasons = reason_array(*_key_reasons(), (F.col("load_mw") < 0, "negative_load"))
-    rows = rows.withColumn("reasons", F.when(F.col("usable"), reasons).otherwise(
-        F.array().cast("array<string>")))
+    rows = with_reasons(rows, *_key_reasons(), (F.col("load_mw") < 0, "negative_load"))
     return Checked(S.LOAD, rows)
 
 
@@ -156,7 +174,7 @@ def check_generation(feed: DataFrame, zones: DataFrame) -> Checked:
     """Per raw long row: bad time, unknown zone, negative aggregated output."""
     rows = normalized(feed, zones).withColumn("mw", F.nanvl(F.col("mw"), F.lit(None).cast("double")))
     negative = (F.col("measure") == F.lit(S.GENERATION_MEASURE)) & (F.col("mw") < 0)
-    rows = rows.withColumn("reasons", reason_array(*_key_reasons(), (negative, "negative_generation")))
+    rows = with_reasons(rows, *_key_reasons(), (negative, "negative_generation"))
     return Checked(S.GENERATION, rows.withColumn("usable", F.lit(True)))
 
 

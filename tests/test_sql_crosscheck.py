@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 
 from wattlake.plans import analytics, exports, lake_jobs
-from wattlake.plans.sql import available, reference_sql
+from wattlake.plans.sql import available, duckdb_sql
 
 LANDING = ["zone_master", "dayahead_feed", "intraday_feed", "load_feed", "generation_feed",
            "ingest_batches", "fuel_quotes"]
@@ -62,7 +62,7 @@ def assert_same(got: pd.DataFrame, want: pd.DataFrame):
 
 @pytest.mark.parametrize("name", FAST)
 def test_job_matches_sql_small(spark, small_dir, name):
-    assert_same(job(name)(spark, small_dir).toPandas(), duck(small_dir, reference_sql(name)))
+    assert_same(job(name)(spark, small_dir).toPandas(), duck(small_dir, duckdb_sql(name)))
 
 
 @pytest.mark.parametrize("name", ["quarantine_report", "trading_kpi_report", "consolidated_snapshot",
@@ -74,9 +74,9 @@ def test_job_matches_sql_odd(spark, data_dir, name):
         odd = os.path.join(os.path.dirname(data_dir.rstrip("/")), "odd")
     if name not in available():
         pytest.skip("no SQL formulation")
-    assert_same(job(name)(spark, odd).toPandas(), duck(odd, reference_sql(name)))
+    assert_same(job(name)(spark, odd).toPandas(), duck(odd, duckdb_sql(name)))
 
 
 @pytest.mark.parametrize("name", WRITES)
 def test_writing_job_matches_sql(spark, small_dir, name):
-    assert_same(job(name)(spark, small_dir).toPandas(), duck(small_dir, reference_sql(name)))
+    assert_same(job(name)(spark, small_dir).toPandas(), duck(small_dir, duckdb_sql(name)))

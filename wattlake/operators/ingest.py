@@ -74,7 +74,7 @@ def with_reasons(rows: DataFrame, *pairs: tuple[Column, str]) -> DataFrame:
 def with_number(rows: DataFrame, text: str, value: str, status: str) -> DataFrame:
     """Parse ``text`` once into ``status`` ('ok'/'missing'/'bad') and ``value``.
 
-    The status is a column of its own so the rules below reference it instead
+    The status is a column of its own so the rules below use it instead
     of re-evaluating the pattern match in every branch."""
     rows = rows.withColumn(status, number_status(text))
     return rows.withColumn(value, F.when(F.col(status) == "ok", trim_space(text).try_cast("double")))

@@ -223,3 +223,12 @@ def features_report(prices: DataFrame, generation: DataFrame, load: DataFrame) -
                       "renewable_share_pct", "base_price", "peak_price", "std_dev", "price_spread", "iqr")
 
 
+
+
+def hourly_price_profile(prices: DataFrame) -> DataFrame:
+    """Per zone and UTC hour of day: count, mean, min and max day-ahead price
+    (the shape of the daily price curve)."""
+    df = prices.withColumn("hour", F.hour("timestamp"))
+    return df.groupBy("zone", "hour").agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("price_eur_mwh").alias("avg_price"),
+        F.min("price_eur_mwh").alias("min_price"), F.max("price_eur_mwh").alias("max_price"))

@@ -144,6 +144,11 @@ def approx_price_quantiles(spark: SparkSession, source_dir: str, accuracy: int =
     return kpis.approx_price_quantiles(MarketInputs(spark, source_dir).day_ahead, accuracy)
 
 
+def hourly_price_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone and UTC hour of day: mean, min and max day-ahead price."""
+    return kpis.hourly_price_profile(MarketInputs(spark, source_dir).day_ahead)
+
+
 def price_overlay(spark: SparkSession, source_dir: str) -> DataFrame:
     """Day-ahead and intraday prices as one long series."""
     m = MarketInputs(spark, source_dir)
@@ -282,6 +287,12 @@ def revision_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.revision_report(MarketInputs(spark, source_dir).checked(S.DAY_AHEAD))
 
 
+def dataset_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per dataset, zone and UTC day: rows, hours covered and completeness."""
+    m = MarketInputs(spark, source_dir)
+    return audit.dataset_completeness({ds: m.public(ds) for ds in S.DATASETS})
+
+
 def generation_fuel_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which raw production type fills each fuel column, per zone."""
     return audit.generation_fuel_mapping(MarketInputs(spark, source_dir).checked(S.GENERATION))

@@ -19,6 +19,6 @@ def available() -> list[str]:
     return sorted(n for n in names if n != "clean_tables")
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """Complete DuckDB query text for job ``name``."""
     return _read("clean_tables").rstrip() + "\n" + _read(name)

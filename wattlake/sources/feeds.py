@@ -1,4 +1,4 @@
-"""Raw landing feeds and reference tables, read as Parquet.
+"""Raw landing feeds and dimension tables, read as Parquet.
 
 The feeds are read with their landing schema; nothing is parsed here, so the
 scan keeps column pruning and predicate pushdown for every later plan.
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattlake.settings import join_path
 
 FEED_TABLES = ("dayahead_feed", "intraday_feed", "load_feed", "generation_feed")
-REFERENCE_TABLES = ("zone_master", "fuel_quotes", "ingest_batches")
+DIMENSION_TABLES = ("zone_master", "fuel_quotes", "ingest_batches")
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -175,3 +175,12 @@ def test_export_bundle_skips_empty(spark, landing, scratch):
                                out_dir=os.path.join(scratch, "bundle2"))
     assert {r["dataset"]: r["rows"] for r in de.collect()} == {
         "day_ahead_prices": 2, "intraday_prices": 1, "total_load": 1, "generation": 1}
+
+
+def test_strict_ingest_is_all_or_nothing(spark, landing, scratch):
+    root = os.path.join(scratch, "strict")
+    with pytest.raises(lake_jobs.RejectedRowsError):
+        lake_jobs.ingest_tables(spark, landing, root, [S.DAY_AHEAD], strict=True)
+    assert not os.path.exists(os.path.join(root, "day_ahead_prices"))
+    lake_jobs.ingest_tables(spark, landing, root, [S.LOAD], strict=True)
+    assert os.path.isdir(os.path.join(root, "total_load"))

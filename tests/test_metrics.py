@@ -190,3 +190,15 @@ def test_approx_quantiles_within_rank_error(spark):
         lo, hi = s[max(0, math.floor((q - 0.01) * n))], s[min(n - 1, math.ceil((q + 0.01) * n))]
         assert lo <= got[name] <= hi
     assert got["iqr"] == pytest.approx(got["q75"] - got["q25"])
+
+
+def test_kpis_group_by_period_and_default_columns(spark):
+    rows = _random_market(8, "DE_LU", 72)
+    m = _market(spark, rows).withColumn("day", F.to_date("timestamp"))
+    per_day = kpis.trading_kpi_report(m, by=["zone", "day"]).collect()
+    assert len(per_day) == 3 and sum(r["total_hours"] for r in per_day) == 72
+    overall = kpis.trading_kpi_report(m, by=[]).first()
+    assert overall["total_hours"] == 72
+    only_solar = spark.createDataFrame([(datetime(2026, 3, 1), "FR", 5.0)],
+                                       "timestamp timestamp, zone string, solar_mw double")
+    assert kpis.renewable_share(only_solar).first()["renewable_share_pct"] == 100.0

@@ -33,9 +33,17 @@ def in_range(df: DataFrame, start: datetime | str | None, end: datetime | str |
 
 # ------------------------------------------------------------ energy / mix
 
+def with_default_columns(df: DataFrame, columns: Sequence[str], default: float = 0.0) -> DataFrame:
+    """Add each absent column as the constant ``default`` (decided at plan
+    time from the schema; no data is read)."""
+    missing = {c: F.lit(default) for c in columns if c not in df.columns}
+    return df.withColumns(missing) if missing else df
+
+
 def energy_totals(generation: DataFrame, load: DataFrame, interval_hours: float = 1.0) -> DataFrame:
     """Total solar, wind and load energy per zone (each row = interval_hours)."""
     h = F.lit(float(interval_hours))
+    generation = with_default_columns(generation, S.FUEL_COLUMNS)
     gen = generation.groupBy("zone").agg(
         F.sum("solar_mw").alias("_solar"), F.sum("wind_onshore_mw").alias("_on"),
         F.sum("wind_offshore_mw").alias("_off"))
@@ -54,6 +62,7 @@ def energy_totals(generation: DataFrame, load: DataFrame, interval_hours: float
 
 def renewable_share(generation: DataFrame, by: Sequence[str] = ("zone",)) -> DataFrame:
     """100 * solar+wind energy / all six fuels' energy (0.0 if no output)."""
+    generation = with_default_columns(generation, S.FUEL_COLUMNS)
     ren = sum((F.col(c) for c in S.RENEWABLE_COLUMNS[1:]), F.col(S.RENEWABLE_COLUMNS[0]))
     tot = sum((F.col(c) for c in S.FUEL_COLUMNS[1:]), F.col(S.FUEL_COLUMNS[0]))
     df = generation.groupBy(*by).agg(F.sum(ren).alias("_ren"), F.sum(tot).alias("_tot"))
@@ -175,26 +184,32 @@ def correlation_column() -> Column:
     return F.coalesce(round_half_away(r, 3), F.lit(0.0)).alias("correlation")
 
 
-def negative_price_stats(market: DataFrame, start=None, end=None) -> DataFrame:
-    df = in_range(market, start, end).groupBy("zone").agg(*negative_price_aggs())
-    return df.select("zone", *negative_price_columns())
+def negative_price_stats(market: DataFrame, start=None, end=None,
+                         by: Sequence[str] = ("zone",)) -> DataFrame:
+    """Negative-price hours, all hours and their share (rounded to 2 places)."""
+    df = in_range(market, start, end).groupBy(*by).agg(*negative_price_aggs())
+    return df.select(*by, *negative_price_columns())
 
 
-def capture_prices(market: DataFrame, start=None, end=None) -> DataFrame:
-    df = in_range(market, start, end).groupBy("zone").agg(*capture_aggs())
-    return df.select("zone", *capture_columns())
+def capture_prices(market: DataFrame, start=None, end=None, by: Sequence[str] = ("zone",)) -> DataFrame:
+    """Baseload price and generation-weighted solar/wind prices and factors."""
+    df = in_range(market, start, end).groupBy(*by).agg(*capture_aggs())
+    return df.select(*by, *capture_columns())
 
 
-def residual_price_correlation(market: DataFrame, start=None, end=None) -> DataFrame:
-    df = in_range(market, start, end).groupBy("zone").agg(*correlation_aggs())
-    return df.select("zone", correlation_column())
+def residual_price_correlation(market: DataFrame, start=None, end=None,
+                               by: Sequence[str] = ("zone",)) -> DataFrame:
+    """Pearson correlation of residual load and price."""
+    df = in_range(market, start, end).groupBy(*by).agg(*correlation_aggs())
+    return df.select(*by, correlation_column())
 
 
-def trading_kpi_report(market: DataFrame, start=None, end=None) -> DataFrame:
-    """Negative-price, capture-price and correlation KPIs in one aggregation."""
-    df = in_range(market, start, end).groupBy("zone").agg(
+def trading_kpi_report(market: DataFrame, start=None, end=None, by: Sequence[str] = ("zone",)) -> DataFrame:
+    """Negative-price, capture-price and correlation KPIs in one aggregation.
+    ``by=[]`` gives one global row (zeros-free: an empty input gives no row)."""
+    df = in_range(market, start, end).groupBy(*by).agg(
         *negative_price_aggs(), *capture_aggs(), *correlation_aggs())
-    return df.select("zone", *negative_price_columns(), *capture_columns(), correlation_column())
+    return df.select(*by, *negative_price_columns(), *capture_columns(), correlation_column())
 
 
 def monthly_zone_kpis(market: DataFrame) -> DataFrame:

@@ -59,12 +59,25 @@ def read_public(spark: SparkSession, root: str, dataset: str) -> DataFrame:
 
 # ------------------------------------------------------------- full ingest
 
+class RejectedRowsError(ValueError):
+    """A strict ingest found rows that fail the rules."""
+
+
 def ingest_tables(spark: SparkSession, source_dir: str, lake_root: str,
-                  datasets: Iterable[str] = S.DATASETS) -> dict[str, DataFrame]:
+                  datasets: Iterable[str] = S.DATASETS, strict: bool = False) -> dict[str, DataFrame]:
     """Rebuild lake tables from the whole raw feeds (overwrite) and replace
     their quarantine partitions.  Re-running on the same input rewrites the
-    same rows, so the tables end unchanged."""
+    same rows, so the tables end unchanged.
+
+    ``strict`` makes a delivery all-or-nothing: any rejected row fails the
+    job before anything is written."""
     m = MarketInputs(spark, source_dir)
+    datasets = list(datasets)
+    if strict:
+        for ds in datasets:
+            bad = m.checked(ds).rejected.limit(1).count()
+            if bad:
+                raise RejectedRowsError(f"{ds}: rows fail the ingest rules; see quarantine_report")
     out = {}
     for ds in datasets:
         lake.write_table(_clean(m.checked(ds)), lake_root, ds)

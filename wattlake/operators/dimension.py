@@ -32,15 +32,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
 def known_zones(zone_master: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
                 max_codes: int = MAX_CODE_SET) -> DataFrame:
     """Distinct canonical zone codes ``(zone, _known)`` for a validity join."""
-    codes = (zone_master
-             .select(normalize_zone("zone_code").alias("zone"))
-             .where(F.col("zone").isNotNull())
-             .distinct())
+    codes = zone_master.select(normalize_zone("zone_code").alias("zone")).where(F.col("zone").isNotNull())
     first = codes.limit(max_codes + 1).collect()
     if len(first) <= max_codes:
-        local = zone_master.sparkSession.createDataFrame(sorted((r[0],) for r in first), "zone string")
+        distinct = sorted({(r[0],) for r in first})
+        local = zone_master.sparkSession.createDataFrame(distinct, "zone string")
         return F.broadcast(local.withColumn("_known", F.lit(True)))
-    return bounded_broadcast(codes.withColumn("_known", F.lit(True)), max_rows)
+    return bounded_broadcast(codes.distinct().withColumn("_known", F.lit(True)), max_rows)
 
 
 def flag_known_zone(df: DataFrame, zones: DataFrame, zone_col: str = "zone") -> DataFrame:

@@ -81,7 +81,8 @@ def ingest_tables(spark: SparkSession, source_dir: str, lake_root: str,
     out = {}
     for ds in datasets:
         lake.write_table(_clean(m.checked(ds)), lake_root, ds)
-        lake.upsert_quarantine(spark, m.checked(ds).rejected, lake_root)
+        # a full rebuild replaces the dataset's whole quarantine partition
+        lake.write_quarantine(m.checked(ds).rejected, lake_root)
         out[ds] = read_public(spark, lake_root, ds)
     return out
 

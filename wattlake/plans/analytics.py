@@ -8,7 +8,6 @@ collected.  Optional parameters default to the whole stored history.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattlake import schemas as S
 from wattlake.operators import audit, kpis, market, series, spreads

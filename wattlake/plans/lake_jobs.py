@@ -186,6 +186,8 @@ def window_ingest(spark: SparkSession, m: MarketInputs, lake_root: str, start, e
     for ds in S.DATASETS:
         checked = _sliced(m.checked(ds), start, end)
         clean = _clean(checked)
+        # the run's own copy of what it appends: the append and the audit
+        # read it instead of recomputing the ingest plan
         path = join_path(lake_root, "_runs", f"{ds}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
         clean.write.mode("overwrite").parquet(path)
         written = spark.read.schema(S.LAKE_SCHEMAS[ds]).parquet(path)
@@ -195,11 +197,11 @@ def window_ingest(spark: SparkSession, m: MarketInputs, lake_root: str, start, e
             F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("min_timestamp"),
             F.max("timestamp").alias("max_timestamp")).select(F.lit(ds).alias("dataset"), "*")
         summaries = summary if summaries is None else summaries.unionByName(summary)
-    result = summaries
-    for row in result.collect():
+    # one audit line per dataset and zone (a handful of summary rows)
+    for row in summaries.collect():
         log.info("ingest dataset=%s zone=%s rows=%d min=%s max=%s", row.dataset, row.zone, row.rows,
                  row.min_timestamp, row.max_timestamp)
-    return result
+    return summaries
 
 
 def window_ingest_all_zones(spark: SparkSession, source_dir: str, start=None, end=None,

@@ -184,3 +184,19 @@ def test_strict_ingest_is_all_or_nothing(spark, landing, scratch):
     assert not os.path.exists(os.path.join(root, "day_ahead_prices"))
     lake_jobs.ingest_tables(spark, landing, root, [S.LOAD], strict=True)
     assert os.path.isdir(os.path.join(root, "total_load"))
+
+
+def test_analyses_from_the_stored_lake_match_recomputed(spark, landing, scratch):
+    from wattlake.operators import kpis, market
+    root = os.path.join(scratch, "stored")
+    lake_jobs.ingest_tables(spark, landing, root)
+    fresh = MarketInputs(spark, landing)
+    stored = MarketInputs.from_lake(spark, landing, root)
+    for m_in in (fresh, stored):
+        assert m_in.day_ahead.columns == S.public_columns(S.DAY_AHEAD)
+
+    def report(m_in):
+        return _rows(kpis.trading_kpi_report(market.market_join(m_in.day_ahead, m_in.generation, m_in.load)))
+
+    assert report(fresh) == report(stored)
+    assert _rows(stored.generation) == _rows(fresh.generation)

@@ -11,6 +11,10 @@ applies the ingest rules and exposes the four clean tables
 Each clean table is the output of one aggregation keyed by
 ``(timestamp, zone)``, so joins between them reuse that hash partitioning
 instead of shuffling again.
+
+``MarketInputs.from_lake`` serves the same tables from an ingested lake
+instead, so repeated analyses read the stored, deduplicated tables (with
+partition pruning) rather than re-running the ingest rules.
 """
 
 from __future__ import annotations
@@ -23,16 +27,23 @@ from wattlake import schemas as S
 from wattlake.operators import ingest
 from wattlake.operators.dimension import known_zones
 from wattlake.settings import use_utc
-from wattlake.sources import feeds
+from wattlake.sources import feeds, lake
 
 
 class MarketInputs:
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, lake_root: str | None = None):
         self.spark = use_utc(spark)
         self.source_dir = source_dir
+        self.lake_root = lake_root
         self._checked: dict[str, ingest.Checked] = {}
         self._clean: dict[str, DataFrame] = {}
 
+    @classmethod
+    def from_lake(cls, spark: SparkSession, source_dir: str, lake_root: str) -> "MarketInputs":
+        """Clean tables read from ``lake_root``; dimension tables and raw feeds
+        still come from ``source_dir``."""
+        return cls(spark, source_dir, lake_root)
+
     def feed(self, dataset: str) -> DataFrame:
         return feeds.read_table(self.spark, self.source_dir, S.FEED_OF[dataset])
 
@@ -62,7 +73,10 @@ class MarketInputs:
     def clean(self, dataset: str) -> DataFrame:
         """Clean rows with lineage (stored layout)."""
         if dataset not in self._clean:
-            self._clean[dataset] = ingest.CLEANERS[dataset](self.checked(dataset))
+            if self.lake_root is not None:
+                self._clean[dataset] = lake.read_table(self.spark, self.lake_root, dataset)
+            else:
+                self._clean[dataset] = ingest.CLEANERS[dataset](self.checked(dataset))
         return self._clean[dataset]
 
     def public(self, dataset: str) -> DataFrame:

@@ -181,8 +181,9 @@ def check_generation(feed: DataFrame, zones: DataFrame) -> Checked:
 def fuel_choice_order(word: str) -> Column:
     """Ordering for one fuel column, smallest first: the first matching label
     in code-point order, and within that label the latest delivery.  NULL for
-    labels that do not contain ``word``, so they never take part."""
-    matches = F.lower(F.col("psr_type")).contains(word)
+    labels that do not contain ``word``, so they never take part.  Expects
+    the lower-cased label in ``_psr_lower``."""
+    matches = F.col("_psr_lower").contains(word)
     return F.when(matches, F.struct(
         F.col("psr_type"), -F.unix_micros("ingested_at"), -F.col("batch_id"), -F.col("record_id")))
 
@@ -198,6 +199,8 @@ def wide_generation(long_rows: DataFrame) -> DataFrame:
     """
     aggs = [F.min_by(F.col("mw"), fuel_choice_order(word)).alias(col) for col, word in S.FUEL_WORDS]
     aggs += [F.max(c).alias(c) for c in LINEAGE_COLS]
+    # lower-case the label once per row, not once per fuel column
+    long_rows = long_rows.withColumn("_psr_lower", F.lower(F.col("psr_type")))
     wide = long_rows.groupBy("timestamp", "zone").agg(*aggs)
     negative = F.lit(False)
     for col in S.FUEL_COLUMNS:

@@ -247,3 +247,30 @@ def hourly_price_profile(prices: DataFrame) -> DataFrame:
     return df.groupBy("zone", "hour").agg(
         F.count(F.lit(1)).alias("hours"), F.avg("price_eur_mwh").alias("avg_price"),
         F.min("price_eur_mwh").alias("min_price"), F.max("price_eur_mwh").alias("max_price"))
+
+
+def capture_price_trend(market: DataFrame) -> DataFrame:
+    """Capture prices and factors of solar and wind per zone and UTC month:
+    how the value of renewable output develops as more of it is built."""
+    df = market.withColumns({"year": F.date_format("timestamp", "yyyy"),
+                             "month": F.date_format("timestamp", "MM")})
+    by = ["zone", "year", "month"]
+    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("hours"), *capture_aggs()).select(
+        *by, "hours", *capture_columns())
+
+
+def intraday_volume_profile(intraday: DataFrame) -> DataFrame:
+    """Per zone and UTC hour of day: traded intraday volume, its share of the
+    zone's total volume, and the volume-weighted average VWAP.
+
+    The share divides by a per-zone total taken from the 24-row-per-zone
+    hourly aggregate, so no window spans the raw rows of a zone."""
+    hourly = intraday.withColumn("hour", F.hour("timestamp")).groupBy("zone", "hour").agg(
+        F.count(F.lit(1)).alias("hours"), F.sum("volume_mw").alias("volume_mwh"),
+        F.sum(F.col("volume_mw") * F.col("vwap_eur_mwh")).alias("_turnover"))
+    totals = hourly.groupBy("zone").agg(F.sum("volume_mwh").alias("_zone_volume"))
+    df = hourly.join(totals, "zone")
+    share = F.when(F.col("_zone_volume") > 0, F.lit(100.0) * F.col("volume_mwh") / F.col("_zone_volume"))
+    vw = F.when(F.col("volume_mwh") > 0, F.col("_turnover") / F.col("volume_mwh"))
+    return df.select("zone", "hour", "hours", "volume_mwh", share.alias("volume_share_pct"),
+                     vw.alias("volume_weighted_vwap"))

@@ -228,6 +228,16 @@ def trading_kpi_report(spark: SparkSession, source_dir: str, start=None, end=Non
     return kpis.trading_kpi_report(market_join(spark, source_dir), start, end)
 
 
+def capture_price_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone and month: solar and wind capture prices and factors."""
+    return kpis.capture_price_trend(market_join(spark, source_dir))
+
+
+def intraday_volume_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone and hour of day: intraday volume, its share and weighted VWAP."""
+    return kpis.intraday_volume_profile(MarketInputs(spark, source_dir).intraday)
+
+
 def monthly_zone_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per zone and month: hours, base price, negative hours, capture, penetration."""
     return kpis.monthly_zone_kpis(market_join(spark, source_dir))

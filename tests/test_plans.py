@@ -35,3 +35,17 @@ def test_scan_prunes_partitions_and_columns(spark, small_dir, scratch):
     assert "ReadSchema: struct<record_id:bigint,vwap_text:string,volume_text:string>" in numbers_plan
     feed_plan = _plan(analytics.price_volatility(spark, small_dir))
     assert "BroadcastHashJoin" in feed_plan and "SortMergeJoin" not in feed_plan
+
+
+def test_row_to_row_windows_are_bucketed_by_day(spark, small_dir):
+    plan = _plan(analytics.ramp_rate(spark, small_dir))
+    windows = [line for line in plan.split("\n") if "Window [" in line]
+    # the window over raw rows is keyed by zone and day; only the small
+    # per-day carry table is windowed by zone alone
+    assert len(windows) == 2
+    assert sum("_day" in w.split("], [")[-1] for w in windows) >= 1
+
+
+def test_dedup_is_an_aggregation_not_a_window(spark, small_dir):
+    plan = _plan(analytics.price_volatility(spark, small_dir))
+    assert "max_by" in plan and "row_number" not in plan

@@ -202,3 +202,19 @@ def test_kpis_group_by_period_and_default_columns(spark):
     only_solar = spark.createDataFrame([(datetime(2026, 3, 1), "FR", 5.0)],
                                        "timestamp timestamp, zone string, solar_mw double")
     assert kpis.renewable_share(only_solar).first()["renewable_share_pct"] == 100.0
+
+
+def test_global_kpis_over_empty_input_are_zeros(spark):
+    row = kpis.trading_kpi_report(_market(spark, []), by=[]).first()
+    assert row["total_hours"] == 0 and row["neg_frequency_pct"] == 0.0
+    assert row["baseload_price_eur"] == 0.0 and row["solar_capture_factor"] == 0.0
+    assert row["correlation"] == 0.0
+
+
+def test_global_price_statistics_over_empty_input(spark):
+    empty = _prices(spark, [])
+    vol = kpis.price_volatility(empty, by=[]).first()
+    assert (vol["std_dev"], vol["price_spread"], vol["iqr"]) == (0.0, 0.0, 0.0)
+    bp = kpis.base_peak_prices(empty, by=[]).first()
+    assert (bp["base_price"], bp["peak_price"]) == (0.0, 0.0)
+    assert kpis.price_volatility(empty).count() == 0

@@ -1,7 +1,7 @@
 """Ingest rules: raw landing feed -> clean table rows + quarantined rows.
 
-Every raw row gets its parsed ``timestamp``, canonical ``zone`` and an array of
-reason codes (``reasons``).  Rows with no reason are valid; valid rows collapse
+Every raw row gets its parsed ``timestamp``, canonical ``zone``, an ``ok`` flag and
+the sorted reason codes (``reasons``).  Rows with no reason are valid; valid rows collapse
 to one row per key, latest delivery wins.  Rejected rows keep
 ``dataset, record_id, batch_id, reasons`` for the quarantine table.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattlake import schemas as S
-from wattlake.functions.market import is_peak_hour, round_half_away
+from wattlake.functions.market import is_peak_hour, round_half_away, safe_ratio
 
 CAPTURE_TECHS = ("solar", "wind_onshore", "wind_offshore")
 
@@ -74,12 +74,14 @@ def renewable_share(generation: DataFrame, by: Sequence[str] = ("zone",)) -> Dat
 
 def base_peak_prices(prices: DataFrame, by: Sequence[str] = ("zone",), price: str = "price_eur_mwh",
                      peak: Column | None = None, peak_default: float | None = 0.0) -> DataFrame:
-    """base = mean price; peak = mean over peak hours (``peak_default`` if none)."""
+    """base = mean price; peak = mean over peak hours (``peak_default`` if none).
+    A global (``by=[]``) result over an empty input has base 0.0."""
     peak = is_peak_hour("timestamp") if peak is None else peak
     p = F.avg(F.when(peak, F.col(price)))
     if peak_default is not None:
         p = F.coalesce(p, F.lit(peak_default))
-    return prices.groupBy(*by).agg(F.avg(price).alias("base_price"), p.alias("peak_price"))
+    base = F.avg(price) if by else F.coalesce(F.avg(price), F.lit(0.0))
+    return prices.groupBy(*by).agg(base.alias("base_price"), p.alias("peak_price"))
 
 
 def daily_base_peak(prices: DataFrame) -> DataFrame:
@@ -110,9 +112,16 @@ def price_volatility(prices: DataFrame, by: Sequence[str] = ("zone",),
     alternative for unbounded value domains."""
     q = F.percentile(F.col(price), F.array(F.lit(0.25), F.lit(0.75)))
     df = prices.groupBy(*by).agg(
-        F.stddev_samp(price).alias("std_dev"), (F.max(price) - F.min(price)).alias("price_spread"),
-        q.alias("_q"))
-    return df.select(*by, "std_dev", "price_spread", (F.col("_q")[1] - F.col("_q")[0]).alias("iqr"))
+        F.count(price).alias("_n"), F.stddev_samp(price).alias("std_dev"),
+        (F.max(price) - F.min(price)).alias("price_spread"), q.alias("_q"))
+    empty = F.col("_n") == 0          # only a global result over no prices
+
+    def zero_if_empty(c: Column) -> Column:
+        return F.when(empty, F.lit(0.0)).otherwise(c)
+
+    return df.select(*by, zero_if_empty(F.col("std_dev")).alias("std_dev"),
+                     zero_if_empty(F.col("price_spread")).alias("price_spread"),
+                     zero_if_empty(F.col("_q")[1] - F.col("_q")[0]).alias("iqr"))
 
 
 def approx_price_quantiles(prices: DataFrame, accuracy: int = 10_000,
@@ -150,7 +159,7 @@ def negative_price_aggs(price: str = "price_eur_mwh") -> list[Column]:
 
 
 def negative_price_columns() -> list[Column]:
-    pct = round_half_away(F.lit(100.0) * F.col("neg_hours") / F.col("total_hours"), 2)
+    pct = round_half_away(safe_ratio(F.lit(100.0) * F.col("neg_hours"), F.col("total_hours")), 2)
     return [F.col("neg_hours"), F.col("total_hours"), pct.alias("neg_frequency_pct")]
 
 
@@ -163,11 +172,13 @@ def capture_aggs(price: str = "price_eur_mwh") -> list[Column]:
 
 
 def capture_columns() -> list[Column]:
-    cols = [round_half_away(F.col("_base"), 2).alias("baseload_price_eur")]
+    """Capture KPIs; an empty global input (no grouping keys) gives zeros."""
+    cols = [F.coalesce(round_half_away(F.col("_base"), 2), F.lit(0.0)).alias("baseload_price_eur")]
     for t in CAPTURE_TECHS:
         has = F.col(f"_{t}_g") > 0
         vwap = F.col(f"_{t}_gp") / F.col(f"_{t}_g")
         factor = F.when(F.col("_base") != 0, round_half_away(vwap / F.col("_base"), 3)).otherwise(F.lit(0.0))
+        has = F.coalesce(has, F.lit(False))
         cols += [F.when(has, round_half_away(vwap, 2)).otherwise(F.lit(0.0)).alias(f"{t}_capture_price"),
                  F.when(has, factor).otherwise(F.lit(0.0)).alias(f"{t}_capture_factor")]
     return cols
@@ -206,7 +217,7 @@ def residual_price_correlation(market: DataFrame, start=None, end=None,
 
 def trading_kpi_report(market: DataFrame, start=None, end=None, by: Sequence[str] = ("zone",)) -> DataFrame:
     """Negative-price, capture-price and correlation KPIs in one aggregation.
-    ``by=[]`` gives one global row (zeros-free: an empty input gives no row)."""
+    ``by=[]`` gives one global row; over an empty input that row is zeros."""
     df = in_range(market, start, end).groupBy(*by).agg(
         *negative_price_aggs(), *capture_aggs(), *correlation_aggs())
     return df.select(*by, *negative_price_columns(), *capture_columns(), correlation_column())

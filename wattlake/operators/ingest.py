@@ -140,19 +140,29 @@ def clean_intraday(checked: Checked) -> DataFrame:
 
 # --------------------------------------------------------------------- load
 
-def check_load(feed: DataFrame, zones: DataFrame) -> Checked:
+def actual_load_zones(feed: DataFrame) -> DataFrame:
+    """Distinct canonical zones (``zone``) with a row of the 'Actual Load' series."""
+    return (feed.where(F.col("series") == F.lit(S.ACTUAL_LOAD_SERIES))
+            .select(normalize_zone("bidding_zone").alias("zone")).distinct())
+
+
+def check_load(feed: DataFrame, zones: DataFrame, actual_zones: DataFrame | None = None) -> Checked:
     """Load rows of the chosen series with a present value.
 
     Per zone: if any row carries the 'Actual Load' series only those rows are
     used, otherwise only the rows without a series name.  Rows of other series
     and rows with a NULL/NaN value are dropped silently (never quarantined).
+    ``actual_zones`` (column ``zone``) overrides the zones taken to send the
+    actual series, for callers that see the feed in parts.
     """
     rows = normalized(feed, zones).withColumn(
         "load_mw", F.nanvl(F.col("load_mw"), F.lit(None).cast("double")))
     actual = F.col("series") == F.lit(S.ACTUAL_LOAD_SERIES)
     # One row per zone text that sends the actual series; tiny after the
     # map-side distinct, broadcast at run time by adaptive execution.
-    with_actual = (rows.where(actual).select(F.col("zone").alias("_az")).distinct()
+    if actual_zones is None:
+        actual_zones = rows.where(actual).select("zone").distinct()
+    with_actual = (actual_zones.select(F.col("zone").alias("_az"))
                    .withColumn("_has_actual", F.lit(True)))
     rows = (rows.join(with_actual, F.col("zone") == F.col("_az"), "left").drop("_az")
             .withColumn("_has_actual", F.coalesce(F.col("_has_actual"), F.lit(False))))

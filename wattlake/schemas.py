@@ -86,6 +86,12 @@ GENERATION_LONG = "generation_long"
 LAKE_SCHEMAS[GENERATION_LONG] = _table([T.StructField("psr_type", T.StringType(), True),
                                         T.StructField("mw", T.DoubleType(), True)])
 
+# Load rows of every series kept for incremental rebuilds of the load table:
+# the latest valid delivery per (timestamp, zone, series).
+LOAD_LONG = "total_load_long"
+LAKE_SCHEMAS[LOAD_LONG] = _table([T.StructField("series", T.StringType(), True),
+                                  T.StructField("load_mw", T.DoubleType(), True)])
+
 # Columns a clean table exposes to readers (lineage stays in storage).
 VALUE_COLUMNS = {
     DAY_AHEAD: ["price_eur_mwh"],

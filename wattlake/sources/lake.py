@@ -57,11 +57,16 @@ def empty_table(spark: SparkSession, dataset: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """Stored rows of a dataset (typed; partition columns stay text)."""
+    """Stored rows of a dataset (typed; partition columns stay text).
+
+    Rows without a timestamp are markers of emptied partitions (see
+    ``replace_partitions``) and are skipped; the predicate is pushed to the
+    Parquet reader."""
     path = table_path(root, dataset)
     if not path_exists(spark, path):
         return empty_table(spark, dataset)
-    return spark.read.schema(S.LAKE_SCHEMAS[dataset]).option("basePath", path).parquet(path)
+    rows = spark.read.schema(S.LAKE_SCHEMAS[dataset]).option("basePath", path).parquet(path)
+    return rows.where(F.col("timestamp").isNotNull())
 
 
 def _writer(df: DataFrame):
@@ -193,12 +198,24 @@ def upsert_quarantine(spark: SparkSession, rejected: DataFrame, root: str,
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, root: str, dataset: str,
-                       staging_root: str | None = None) -> str:
-    """Replace the partitions present in ``df`` with its rows (staged first)."""
+                       partitions: DataFrame | None = None, staging_root: str | None = None) -> str:
+    """Replace partitions with the rows of ``df`` (staged first).
+
+    ``partitions`` (zone, year, month) lists every partition being rebuilt; one
+    that ends up with no rows gets a single marker row without a timestamp,
+    because a dynamic partition overwrite only replaces partitions it writes
+    to.  Readers skip the marker, so the partition reads as empty."""
     path = table_path(root, dataset)
+    schema = S.LAKE_SCHEMAS[dataset]
     staging = join_path(staging_root or join_path(root, "_staging"), f"{dataset}-{uuid.uuid4().hex}")
     df.select(*S.stored_columns(dataset)).write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(S.LAKE_SCHEMAS[dataset]).parquet(staging)
+    staged = spark.read.schema(schema).parquet(staging)
+    if partitions is not None:
+        emptied = partitions.join(staged.select(*S.PARTITION_COLUMNS).distinct(), S.PARTITION_COLUMNS,
+                                  "left_anti")
+        markers = emptied.select(*[F.col(f.name) if f.name in S.PARTITION_COLUMNS
+                                   else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
+        staged = staged.unionByName(markers)
     (_writer(staged).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").parquet(path))
     remove_own_folder(spark, staging)

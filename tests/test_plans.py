@@ -49,3 +49,11 @@ def test_row_to_row_windows_are_bucketed_by_day(spark, small_dir):
 def test_dedup_is_an_aggregation_not_a_window(spark, small_dir):
     plan = _plan(analytics.price_volatility(spark, small_dir))
     assert "max_by" in plan and "row_number" not in plan
+
+
+def test_command_line_runner_writes_a_job_result(spark, small_dir, scratch):
+    from wattlake.__main__ import jobs, main
+    assert {"trading_kpi_report", "ingest_day_ahead_prices", "csv_export"} <= set(jobs())
+    out = os.path.join(scratch, "cli")
+    main(["price_summary", small_dir, "--out", out])
+    assert spark.read.parquet(out).count() == analytics.price_summary(spark, small_dir).count()

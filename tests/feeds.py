@@ -18,7 +18,7 @@ GENERATION_SCHEMA = ("record_id bigint, batch_id bigint, ingested_at timestamp,
                      "bidding_zone string, psr_type string, measure string, mw double")
 ZONE_SCHEMA = "zone_code string, zone_name string, eic string, currency string, timezone string"
 
-# Made-up zone dimension: codes, names and EICs are invented.
+# Zone dimension for the tests (three zones; names and codes are illustrative).
 ZONES = [
     ("DE_LU", "Germany-Luxembourg", "10Y1001A1001A82H", "EUR", "Europe/Berlin"),
     ("FR", "France", "10YFR-RTE------C", "EUR", "Europe/Paris"),

@@ -1,4 +1,7 @@
-"""Ingest rules on hand-built feeds with repeated, revised and bad rows."""
+"""Ingest rules on hand-built feeds with repeated, revised and bad rows.
+
+All rows are made up for the tests; the corrupted texts are deliberate.
+"""
 
 from __future__ import annotations
 

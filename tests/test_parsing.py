@@ -1,4 +1,5 @@
-"""Parsing and normalisation of raw landing text."""
+"""Parsing and normalisation of raw landing text (inputs made up for the tests,
+including deliberately corrupted texts)."""
 
 from __future__ import annotations
 

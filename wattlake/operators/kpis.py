@@ -285,3 +285,18 @@ def intraday_volume_profile(intraday: DataFrame) -> DataFrame:
     vw = F.when(F.col("volume_mwh") > 0, F.col("_turnover") / F.col("volume_mwh"))
     return df.select("zone", "hour", "hours", "volume_mwh", share.alias("volume_share_pct"),
                      vw.alias("volume_weighted_vwap"))
+
+
+def peak_offpeak_spread(prices: DataFrame) -> DataFrame:
+    """Per zone and UTC month: mean peak-hour price (08-20 UTC), mean off-peak
+    price and their difference, the value of moving demand out of the peak.
+    A side without hours is NULL, and so is the spread."""
+    df = prices.withColumns({"year": F.date_format("timestamp", "yyyy"),
+                             "month": F.date_format("timestamp", "MM"),
+                             "_peak": is_peak_hour("timestamp")})
+    p = F.col("price_eur_mwh")
+    out = df.groupBy("zone", "year", "month").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg(F.when(F.col("_peak"), p)).alias("peak_price"),
+        F.avg(F.when(~F.col("_peak"), p)).alias("offpeak_price"))
+    return out.withColumn("peak_offpeak_spread", F.col("peak_price") - F.col("offpeak_price"))

@@ -133,6 +133,11 @@ def local_peak_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.local_peak_prices(m.day_ahead, zone_attributes(m.zone_master))
 
 
+def peak_offpeak_spread(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone and month: peak and off-peak mean prices and their spread."""
+    return kpis.peak_offpeak_spread(MarketInputs(spark, source_dir).day_ahead)
+
+
 def price_volatility(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per zone sample std, max - min and exact IQR of day-ahead prices."""
     return kpis.price_volatility(MarketInputs(spark, source_dir).day_ahead)

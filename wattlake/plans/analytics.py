@@ -165,6 +165,11 @@ def intraday_premium(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.intraday_premium(m.day_ahead, m.intraday)
 
 
+def negative_price_runs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs of consecutive negative-price hours per hourly zone."""
+    return series.negative_price_runs(MarketInputs(spark, source_dir).day_ahead)
+
+
 def coverage_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Missing hours of each hourly zone between its first and last price."""
     return series.coverage_gaps(MarketInputs(spark, source_dir).day_ahead)

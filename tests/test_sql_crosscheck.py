@@ -17,7 +17,8 @@ LANDING = ["zone_master", "dayahead_feed", "intraday_feed", "load_feed", "genera
            "ingest_batches", "fuel_quotes"]
 FAST = [n for n in available() if hasattr(analytics, n)]
 WRITES = ["ingest_day_ahead_prices", "ingest_generation", "ingest_total_load", "ingest_intraday_prices",
-          "backfill_by_month", "export_table", "csv_export", "scan_zone"]
+          "backfill_by_month", "export_table", "csv_export", "scan_zone", "range_half_open", "range_closed",
+          "restart_unfinished_windows"]
 
 
 def job(name):

@@ -218,3 +218,13 @@ def test_global_price_statistics_over_empty_input(spark):
     bp = kpis.base_peak_prices(empty, by=[]).first()
     assert (bp["base_price"], bp["peak_price"]) == (0.0, 0.0)
     assert kpis.price_volatility(empty).count() == 0
+
+
+def test_residual_load_duration_curve(spark):
+    t0 = datetime(2026, 3, 1)
+    vals = [float(v) for v in range(0, 101)]          # residual 0..100 MW
+    df = spark.createDataFrame([(t0 + timedelta(hours=i), "DE_LU", v) for i, v in enumerate(vals)],
+                               "timestamp timestamp, zone string, residual_load_mw double")
+    curve = {r["exceed_pct"]: r["residual_load_mw"] for r in kpis.residual_load_duration(df).collect()}
+    assert curve[0] == 100.0 and curve[100] == 0.0 and curve[25] == 75.0
+    assert list(curve.values()) == sorted(curve.values(), reverse=True)

@@ -300,3 +300,16 @@ def peak_offpeak_spread(prices: DataFrame) -> DataFrame:
         F.avg(F.when(F.col("_peak"), p)).alias("peak_price"),
         F.avg(F.when(~F.col("_peak"), p)).alias("offpeak_price"))
     return out.withColumn("peak_offpeak_spread", F.col("peak_price") - F.col("offpeak_price"))
+
+
+def residual_load_duration(residual: DataFrame, step_pct: int = 5) -> DataFrame:
+    """Residual-load duration curve per zone: for exceed_pct = 0, step, ..., 100
+    the residual load exceeded in that share of the zone's hours (the
+    (100 - exceed_pct) percentile, linear interpolation), the capacity
+    dispatchable plants must cover.  One aggregation per zone; the exact
+    percentile keeps one entry per distinct residual value of a zone."""
+    points = list(range(0, 100 + 1, step_pct))
+    q = F.percentile(F.col("residual_load_mw"), F.array(*[F.lit((100 - p) / 100.0) for p in points]))
+    curve = residual.groupBy("zone").agg(q.alias("_curve"))
+    return curve.select("zone", F.posexplode("_curve").alias("_i", "residual_load_mw")).select(
+        "zone", (F.col("_i") * F.lit(step_pct)).cast("int").alias("exceed_pct"), "residual_load_mw")

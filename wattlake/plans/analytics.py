@@ -68,6 +68,12 @@ def residual_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return market.residual_load(m.generation, m.load)
 
 
+def residual_load_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone: residual load exceeded in 0, 5, ..., 100 % of hours."""
+    m = MarketInputs(spark, source_dir)
+    return kpis.residual_load_duration(market.residual_load(m.generation, m.load))
+
+
 def ramp_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hour-to-hour change of stored load per zone."""
     return series.ramp_rate(MarketInputs(spark, source_dir).load)

@@ -204,6 +204,11 @@ def all_pairs_spreads(spark: SparkSession, source_dir: str) -> DataFrame:
     return spreads.all_pairs_spreads(MarketInputs(spark, source_dir).day_ahead)
 
 
+def price_convergence(spark: SparkSession, source_dir: str, tolerance_eur_mwh: float = 0.01) -> DataFrame:
+    """Per zone pair and month: hours with (nearly) equal prices and their share."""
+    return spreads.price_convergence(MarketInputs(spark, source_dir).day_ahead, tolerance_eur_mwh)
+
+
 def clean_spark_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly clean spark spread per zone."""
     m = MarketInputs(spark, source_dir)

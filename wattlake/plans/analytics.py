@@ -79,6 +79,11 @@ def ramp_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     return series.ramp_rate(MarketInputs(spark, source_dir).load)
 
 
+def ramp_extremes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone and month: largest up and down load ramps and when."""
+    return series.ramp_extremes(MarketInputs(spark, source_dir).load)
+
+
 def load_residual_series(spark: SparkSession, source_dir: str) -> DataFrame:
     """Load and residual load as a long series for the demand chart."""
     return series.load_residual_series(zone_metrics(spark, source_dir))

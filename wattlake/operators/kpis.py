@@ -313,3 +313,16 @@ def residual_load_duration(residual: DataFrame, step_pct: int = 5) -> DataFrame:
     curve = residual.groupBy("zone").agg(q.alias("_curve"))
     return curve.select("zone", F.posexplode("_curve").alias("_i", "residual_load_mw")).select(
         "zone", (F.col("_i") * F.lit(step_pct)).cast("int").alias("exceed_pct"), "residual_load_mw")
+
+
+def solar_hourly_profile(generation: DataFrame, zone_attrs: DataFrame) -> DataFrame:
+    """Per zone and *local* hour of day: hours, mean solar output and mean
+    solar share of the six fuels' output (hours with no output count as 0 %),
+    for sizing midday storage on the zone's own clock."""
+    local_hour = F.hour(F.from_utc_timestamp("timestamp", F.col("timezone")))
+    total = sum((F.col(c) for c in S.FUEL_COLUMNS[1:]), F.col(S.FUEL_COLUMNS[0]))
+    share = F.when(total > 0, F.lit(100.0) * F.col("solar_mw") / total).otherwise(F.lit(0.0))
+    df = generation.join(zone_attrs.select("zone", "timezone"), "zone").withColumn("local_hour", local_hour)
+    return df.groupBy("zone", "local_hour").agg(
+        F.count(F.lit(1)).alias("hours"), F.avg("solar_mw").alias("avg_solar_mw"),
+        F.avg(share).alias("avg_solar_share_pct"))

@@ -49,6 +49,12 @@ def features_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return kpis.features_report(m.day_ahead, m.generation, m.load)
 
 
+def solar_hourly_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone and local hour of day: mean solar output and solar share."""
+    m = MarketInputs(spark, source_dir)
+    return kpis.solar_hourly_profile(m.generation, zone_attributes(m.zone_master))
+
+
 def fuel_stack(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored generation as one row per fuel (stacked-area chart data)."""
     return series.fuel_stack(MarketInputs(spark, source_dir).generation)

@@ -220,6 +220,11 @@ def price_convergence(spark: SparkSession, source_dir: str, tolerance_eur_mwh: f
     return spreads.price_convergence(MarketInputs(spark, source_dir).day_ahead, tolerance_eur_mwh)
 
 
+def zone_price_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone pair: correlation of hourly day-ahead prices over shared hours."""
+    return spreads.zone_price_correlation(MarketInputs(spark, source_dir).day_ahead)
+
+
 def clean_spark_spread(spark: SparkSession, source_dir: str) -> DataFrame:
     """Hourly clean spark spread per zone."""
     m = MarketInputs(spark, source_dir)

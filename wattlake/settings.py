@@ -38,7 +38,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     session without one gets a fresh scratch folder; a cluster session without
     one is a configuration error, since machine-local folders are not shared.
     """
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # remote session: only the configuration is visible
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        return configured
     current = sc.getCheckpointDir()
     if current:
         return current

@@ -41,13 +41,25 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
+    try:
+        p, fs = _hadoop_path(spark, path)
+    except Exception:
+        # no JVM gateway (remote session): probe by listing the files
+        try:
+            spark.read.format("binaryFile").load(path).limit(1).select("path").collect()
+            return True
+        except Exception:
+            return False
     return bool(fs.exists(p))
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (staging); nothing else."""
-    p, fs = _hadoop_path(spark, path)
+    """Delete a folder this run created itself (staging); nothing else.
+    Without a JVM gateway (remote session) the staging folder is left."""
+    try:
+        p, fs = _hadoop_path(spark, path)
+    except Exception:
+        return
     if fs.exists(p):
         fs.delete(p, True)
 

@@ -5,8 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake.llm.labelled import share_of_ids
 from wattlake.llm.near_duplicates import near_duplicate_groups
+from wattlake.llm.passage_quality import fit_quality, score_quality
+from wattlake.llm.positional_index import find_passages
+from wattlake.llm.quality_rules import judge_quality, text_statistics
 from wattlake.llm.repeated_windows import remove_repeated_windows
+from wattlake.llm.source_mixing import mix_sources, sized_documents
+from wattlake.llm.toxicity import fit_toxicity, score_toxicity
+from wattlake.llm.url_filter import judge_urls
 from wattlake.sources.feeds import read_table
 
 
@@ -19,3 +26,55 @@ def repeated_window_removal(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: distinct 5-word n-grams and the group that links of 80 % similarity make."""
     return near_duplicate_groups(read_table(spark, source_dir, "documents"))
+
+
+def benchmark_decontamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its words, those inside passages of the benchmark, and the items they come from."""
+    found = find_passages(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def source_mixing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its words and how many the mix takes, beside the size and target of its source."""
+    mixed = mix_sources(sized_documents(read_table(spark, source_dir, "documents"), keep=["doc_id"]))
+    return mixed.select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def quality_rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: plain text statistics, whether hard limits reject it, and the verdict of the voting rules."""
+    judged = judge_quality(text_statistics(read_table(spark, source_dir, "documents")))
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return judged.select("row.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         failed.alias("base_failed"), (~failed & (F.col("quality") >= 0.5)).alias("kept"), "quality", "votes")
+
+
+#: Share of documents (one of so many parts) whose labels are kept back from training, and where scores count.
+TOXIC_PARTS, TOXIC_HELD_OUT, TOXIC_FROM = 4, 2, 0.3
+QUALITY_PARTS, QUALITY_HELD_OUT, QUALITY_FROM = 3, 1, 0.5
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its toxicity from 0 to 1, learned from the labels of three quarters of the ids."""
+    docs, labels = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
+    held_out = share_of_ids("doc_id", TOXIC_PARTS) == TOXIC_HELD_OUT
+    scored = score_toxicity(docs, fit_toxicity(docs, labels, ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: its quality from 0 to 1, learned from the labels of two thirds of the ids."""
+    docs, labels = read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels")
+    held_out = share_of_ids("doc_id", QUALITY_PARTS) == QUALITY_HELD_OUT
+    scored = score_quality(docs, fit_quality(docs, labels, ~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= QUALITY_FROM).cast("int").alias("predicted"))
+
+
+ALLOWED_SITES = ("com/", "www.example.com/en/")
+BLOCKED_SITES = ("example.com/en/", "net/es/", "net/fr/")
+
+
+def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per page: host and path of its URL, the site rule that fits, and whether to keep the page."""
+    return judge_urls(read_table(spark, source_dir, "pages"), ALLOWED_SITES, BLOCKED_SITES)

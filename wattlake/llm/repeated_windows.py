@@ -48,13 +48,14 @@ def remove_repeated_windows(docs: DataFrame, keep: Sequence[str] = ("doc_id",))
     kept_text joins the words that stay by single spaces; a text without words gives an empty one.  Rows
     with the same id never remove each other's words; a null id counts as the largest.
     """
-    texts = numbered_texts(docs)
-    anchors = map_blocks(texts, _anchors, "key long, id long")
+    # the same columns throughout, so that Spark shuffles the texts once for both joins
+    texts = numbered_texts(docs, keep)
+    anchors = map_blocks(texts.select("id", "text"), _anchors, "key long, id long")
     shared = keys_by_document(met_elsewhere(anchors, lambda other, own: other != own))
     windows = map_blocks(texts.join(shared, "id"), _windows_at_shared_anchors, "key long, id long")
     repeated = keys_by_document(met_elsewhere(windows, lambda other, own: other < own))
     cleaned = F.arrow_udf(_without_windows, _RESULT)
-    return (numbered_texts(docs, keep).join(repeated, "id", "left")
+    return (texts.join(repeated, "id", "left")
             .select("row", cleaned("text", "keys").alias("cleaned")).select("row.*", "cleaned.*"))
 
 

@@ -230,6 +230,18 @@ def joined_words(texts: Texts, words: Words, kept: np.ndarray, separator: int =
     return string_array(out[keep], offsets)
 
 
+def without_words(texts: Texts, words: Words, kept: np.ndarray) -> pa.Array:
+    """The texts without the words that are not kept and the separators after those."""
+    start, next_start = words.start, np.append(words.start[1:], len(texts.data))
+    until = np.minimum(next_start, texts.offsets[words.doc + 1])
+    change = np.zeros(len(texts.data) + 1, np.int64)
+    np.add.at(change, start[~kept], 1)
+    np.add.at(change, until[~kept], -1)
+    stays = np.cumsum(change[:-1]) == 0
+    offsets = np.concatenate([[0], np.cumsum(stays)])[texts.offsets]
+    return string_array(texts.data[stays], offsets)
+
+
 def _ranges(start: np.ndarray, sizes: np.ndarray, last: int) -> np.ndarray:
     """start, start + 1, ... for each range, none beyond `last`."""
     to = np.cumsum(sizes)

@@ -12,6 +12,7 @@ from wattlake.llm.positional_index import find_passages
 from wattlake.llm.quality_rules import judge_quality, text_statistics
 from wattlake.llm.repeated_windows import remove_repeated_windows
 from wattlake.llm.source_mixing import mix_sources, sized_documents
+from wattlake.llm.text_scores import score_texts
 from wattlake.llm.toxicity import fit_toxicity, score_toxicity
 from wattlake.llm.url_filter import judge_urls
 from wattlake.sources.feeds import read_table
@@ -25,7 +26,7 @@ def repeated_window_removal(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def near_duplicate_join(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per document: distinct 5-word n-grams and the group that links of 80 % similarity make."""
-    return near_duplicate_groups(read_table(spark, source_dir, "documents"))
+    return near_duplicate_groups(read_table(spark, source_dir, "documents")).drop("group")
 
 
 def benchmark_decontamination(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,3 +79,14 @@ BLOCKED_SITES = ("example.com/en/", "net/es/", "net/fr/")
 def url_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per page: host and path of its URL, the site rule that fits, and whether to keep the page."""
     return judge_urls(read_table(spark, source_dir, "pages"), ALLOWED_SITES, BLOCKED_SITES)
+
+
+#: One of so many parts of the documents is scored without having been learned from.
+SCORED_PARTS = 10
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: log10 probability of its text under a byte-level context tree and under word frequencies."""
+    docs = read_table(spark, source_dir, "documents").withColumn("held_out", share_of_ids("doc_id", SCORED_PARTS) == 0)
+    scored = score_texts(docs, docs.where("not held_out"), keep=["doc_id", "held_out"])
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -31,6 +31,7 @@ from wattlake.llm.arrays import (
     text_blocks,
     whole_windows,
     window_hashes,
+    without_words,
 )
 from wattlake.llm.corpus import keys_by_document, listed, map_blocks, met_elsewhere, numbered_texts
 
@@ -42,10 +43,11 @@ ANCHOR = WINDOW - PERIOD + 1
 _RESULT = "struct<n_words:bigint,n_removed:bigint,kept_text:string>"
 
 
-def remove_repeated_windows(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def remove_repeated_windows(docs: DataFrame, keep: Sequence[str] = ("doc_id",), as_written: bool = False) -> DataFrame:
     """The columns `keep` of every document, then n_words, n_removed and kept_text.
 
-    kept_text joins the words that stay by single spaces; a text without words gives an empty one.  Rows
+    kept_text joins the words that stay by single spaces; a text without words gives an empty one.  With
+    as_written, the white space of the text stays, except after removed words.  Rows
     with the same id never remove each other's words; a null id counts as the largest.
     """
     # the same columns throughout, so that Spark shuffles the texts once for both joins
@@ -54,7 +56,7 @@ def remove_repeated_windows(docs: DataFrame, keep: Sequence[str] = ("doc_id",))
     shared = keys_by_document(met_elsewhere(anchors, lambda other, own: other != own))
     windows = map_blocks(texts.join(shared, "id"), _windows_at_shared_anchors, "key long, id long")
     repeated = keys_by_document(met_elsewhere(windows, lambda other, own: other < own))
-    cleaned = F.arrow_udf(_without_windows, _RESULT)
+    cleaned = F.arrow_udf(_without_windows(as_written), _RESULT)
     return (texts.join(repeated, "id", "left")
             .select("row", cleaned("text", "keys").alias("cleaned")).select("row.*", "cleaned.*"))
 
@@ -111,7 +113,7 @@ def _later_in_document(keys: np.ndarray) -> np.ndarray:
     return later
 
 
-def _clean(texts: Texts, keys: tuple[np.ndarray, np.ndarray]) -> pa.StructArray:
+def _clean(texts: Texts, keys: tuple[np.ndarray, np.ndarray], as_written: bool) -> pa.StructArray:
     words = texts.words(SPACED)
     start = np.flatnonzero(whole_windows(words, WINDOW))
     found = _in_document(words.doc[start], window_hashes(words, WINDOW)[start])
@@ -120,11 +122,13 @@ def _clean(texts: Texts, keys: tuple[np.ndarray, np.ndarray]) -> pa.StructArray:
     n_words = np.diff(words.first)
     n_kept = np.bincount(words.doc[kept], minlength=len(texts))
     return pa.StructArray.from_arrays(
-        [pa.array(n_words), pa.array(n_words - n_kept), joined_words(texts, words, kept)],
+        [pa.array(n_words), pa.array(n_words - n_kept), (without_words if as_written else joined_words)(texts, words, kept)],
         ["n_words", "n_removed", "kept_text"])
 
 
-def _without_windows(text: pa.Array, keys: pa.Array) -> pa.Array:
-    rows = pa.RecordBatch.from_arrays([text, keys], ["text", "keys"])
-    return pa.concat_arrays([_clean(texts, listed(part.column("keys")))
-                             for part, texts in text_blocks(iter([rows]))])
+def _without_windows(as_written: bool):
+    def clean(text: pa.Array, keys: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([text, keys], ["text", "keys"])
+        return pa.concat_arrays([_clean(texts, listed(part.column("keys")), as_written)
+                                 for part, texts in text_blocks(iter([rows]))])
+    return clean

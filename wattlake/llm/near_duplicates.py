@@ -5,7 +5,7 @@ The join is exact: `segment_signatures` makes any two similar sets meet under a
 discards pairs that differ too much for certain, and the n-grams of the remaining pairs are compared.
 
 Groups of copies never turn into all their pairs.  Equal sets count as one.  In a first pass every set tries
-one partner; only sets that are still in different groups afterwards are compared in full.
+two partners; only sets that are still in different groups afterwards are compared in full.
 """
 
 from __future__ import annotations
@@ -41,11 +41,11 @@ BLOCK_MEMBERS = 4096
 
 def near_duplicate_groups(docs: DataFrame, keep: Sequence[str] = ("doc_id",), shingle: int = SHINGLE,
                           percent: int = PERCENT) -> DataFrame:
-    """The columns `keep` of every document, then n_shingles and component_id.
+    """The columns `keep` of every document, then n_shingles, component_id and group.
 
     component_id is the smallest id that links lead to, the document's own included.  A text with fewer than
     `shingle` words forms a single n-gram; one without words has none, is linked with nothing and keeps its
-    own id.  Rows with equal texts are linked, also under one id; a null id counts as the largest.
+    own id.  `group` tells groups apart even where ids repeat; it is null for texts without words.  Rows with equal texts are linked, also under one id; a null id counts as the largest.
     """
     checkpoint_dir(docs.sparkSession)
     texts, kept = numbered_texts(docs), numbered_texts(docs, keep)
@@ -54,25 +54,28 @@ def near_duplicate_groups(docs: DataFrame, keep: Sequence[str] = ("doc_id",), sh
             .agg(F.min(F.struct("id", "n", "coarse", "fine")).alias("first")).select("set", "first.*").checkpoint())
 
     signed_sets = map_blocks(texts, _signing(shingle, percent), "key long, id long")
-    near = (met_elsewhere(signed_sets, lambda other, own: other != own).distinct()
-            .withColumnRenamed("id", "set").join(sets.select("set", "n", "coarse"), "set").checkpoint())
-
-    def links(labels: DataFrame | None) -> DataFrame:
-        members = near.withColumn("label", F.col("set")) if labels is None else (
-            near.join(labels, near["set"] == labels["id"], "left")
-            .select(near["*"], F.coalesce("component", "set").alias("label")))
-        pairs = map_blocks(_compared_together(members), _possible_pairs(percent, labels is None), "a long, b long")
-        pairs = pairs.groupBy("b").agg(F.min("a").alias("a")) if labels is None else pairs.distinct()
+    near = _distinct_groups(met_elsewhere(signed_sets, lambda other, own: other != own).distinct()
+                            .withColumnRenamed("id", "set")).checkpoint()
+
+    def links(labels: DataFrame | None, in_full: bool) -> DataFrame:
+        members = near.join(sets.select("set", "n", "coarse"), "set")
+        members = members.withColumn("label", F.col("set")) if labels is None else (
+            members.join(labels, members["set"] == labels["id"], "left")
+            .select(members["*"], F.coalesce("component", "set").alias("label")))
+        pairs = map_blocks(_compared_together(members), _possible_pairs(percent, not in_full), "a long, b long")
+        pairs = pairs.distinct() if in_full else (
+            pairs.groupBy("b").agg(F.array_distinct(F.array(F.min("a"), F.max("a"))).alias("partners"))
+            .select(F.explode("partners").alias("a"), "b"))
         return _verified(pairs, sets, texts, shingle, percent)
 
-    first = links(None).checkpoint()
-    found = connected_components(first.union(links(connected_components(first))))
+    linked = links(None, False).checkpoint()
+    found = connected_components(linked.union(links(connected_components(linked), True)))
     groups = (sets.join(found, sets["set"] == found["id"], "left")
               .select("set", sets["id"], F.coalesce("component", "set").alias("component")))
     lowest = groups.groupBy("component").agg(F.min("id").alias("component_id"))
-    named = groups.join(lowest, "component").select("set", "component_id")
+    named = groups.join(lowest, "component").select("set", "component_id", F.col("component").alias("group"))
     return sized.join(named, "set", "left").select(
-        "row.*", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))
+        "row.*", F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"), "group")
 
 
 def shingle_sets(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -130,7 +133,7 @@ def _sketches(shingle: int):
             owner, value, n, fingerprint = shingle_sets(block, shingle)
             yield pa.RecordBatch.from_arrays(
                 [rows.column("id"), pa.array(n), pa.array(signed(fingerprint)),
-                 _parities(owner, value, n, 0.5), _parities(owner, value, n, 4)], ["id", "n", "set", "coarse", "fine"])
+                 _parities(owner, value, n, 1), _parities(owner, value, n, 4)], ["id", "n", "set", "coarse", "fine"])
     return sketches
 
 
@@ -143,6 +146,13 @@ def _signing(shingle: int, percent: int):
     return sign
 
 
+def _distinct_groups(near: DataFrame) -> DataFrame:
+    """Keep one of the signatures (key, set) that exactly the same sets share."""
+    members = near.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set")).alias("x"),
+                                      F.bit_xor(F.xxhash64("set", F.lit(1))).alias("y"))
+    return near.join(members.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+
+
 def _compared_together(members: DataFrame) -> DataFrame:
     """Sort the members of each signature together; blocks of a large group meet pairwise."""
     large = (members.groupBy("key").count().where(F.col("count") > BLOCK_MEMBERS)

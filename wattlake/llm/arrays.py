@@ -118,6 +118,7 @@ class Texts:
         return Words(start, end, self._hashes(start, end, lower), doc, first)
 
     def _hashes(self, start: np.ndarray, end: np.ndarray, lower: bool) -> np.ndarray:
+        """Hash of the bytes in each range."""
         inverse = pow(_STEP, -1, 1 << 64)
         sums = np.zeros(len(self.data) + 1, np.uint64)
         np.cumsum(_byte_values(lower)[self.data] * _power_table(_STEP, len(self.data)), out=sums[1:])
@@ -252,3 +253,15 @@ def string_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An Arrow string column from UTF-8 bytes and the offset of each text, the end included."""
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)),
                                        pa.py_buffer(np.ascontiguousarray(data)))
+
+
+def byte_hashes(texts: Texts, start, end: np.ndarray | None = None) -> np.ndarray:
+    """Hash of the bytes in each range, or with one number, of so many bytes from each byte of the block on."""
+    if end is None:
+        start, end = (at := np.arange(max(0, len(texts.data) - start + 1))), at + start
+    return texts._hashes(start, end, False)
+
+
+def of_document(doc: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """One value for a document of the block and a key."""
+    return mix(keys + doc.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))

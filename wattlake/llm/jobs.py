@@ -10,6 +10,7 @@ from wattlake.llm.near_duplicates import near_duplicate_groups
 from wattlake.llm.passage_quality import fit_quality, score_quality
 from wattlake.llm.positional_index import find_passages
 from wattlake.llm.quality_rules import judge_quality, text_statistics
+from wattlake.llm.repeated_substrings import remove_repeated_substrings
 from wattlake.llm.repeated_windows import remove_repeated_windows
 from wattlake.llm.source_mixing import mix_sources, sized_documents
 from wattlake.llm.text_scores import score_texts
@@ -90,3 +91,9 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").withColumn("held_out", share_of_ids("doc_id", SCORED_PARTS) == 0)
     scored = score_texts(docs, docs.where("not held_out"), keep=["doc_id", "held_out"])
     return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def repeated_substring_removal(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: bytes, bytes removed because an earlier document holds them, and a digest of the rest."""
+    cut = remove_repeated_substrings(read_table(spark, source_dir, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

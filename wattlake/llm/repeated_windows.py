@@ -26,7 +26,7 @@ from wattlake.llm.arrays import (
     covered,
     distinct_pairs,
     joined_words,
-    mix,
+    of_document,
     signed,
     text_blocks,
     whole_windows,
@@ -82,17 +82,12 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _pairs(keys[first], rows.column("id").to_numpy()[words.doc[at[first]]])
 
 
-def _in_document(doc: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """One value for a document of the block and a key."""
-    return mix(keys + doc.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-
-
 def _windows_at_shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct full windows that hold a shared anchor."""
     for rows, texts in text_blocks(batches):
         words = texts.words(SPACED)
         at, keys = _anchor_places(words)
-        shared = np.isin(_in_document(words.doc[at], keys), _in_document(*listed(rows.column("keys"))))
+        shared = np.isin(of_document(words.doc[at], keys), of_document(*listed(rows.column("keys"))))
         near = np.zeros(len(words) + PERIOD + 1, np.int64)
         near[at[shared] + 1] = 1
         near = np.cumsum(near)
@@ -103,7 +98,7 @@ def _windows_at_shared_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield _pairs(found[first], rows.column("id").to_numpy()[words.doc[start[first]]])
 
 
-def _later_in_document(keys: np.ndarray) -> np.ndarray:
+def _laterof_document(keys: np.ndarray) -> np.ndarray:
     """True for every key that stands earlier in the array too."""
     ordered = np.sort(keys)
     again = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
@@ -116,8 +111,8 @@ def _later_in_document(keys: np.ndarray) -> np.ndarray:
 def _clean(texts: Texts, keys: tuple[np.ndarray, np.ndarray], as_written: bool) -> pa.StructArray:
     words = texts.words(SPACED)
     start = np.flatnonzero(whole_windows(words, WINDOW))
-    found = _in_document(words.doc[start], window_hashes(words, WINDOW)[start])
-    gone = _later_in_document(found) | np.isin(found, _in_document(*keys))
+    found = of_document(words.doc[start], window_hashes(words, WINDOW)[start])
+    gone = _laterof_document(found) | np.isin(found, of_document(*keys))
     kept = ~covered(start[gone], WINDOW, len(words))
     n_words = np.diff(words.first)
     n_kept = np.bincount(words.doc[kept], minlength=len(texts))

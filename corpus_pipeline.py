@@ -43,12 +43,13 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id; texts without words all stay."""
-    grouped = near_duplicate_groups(_packed(docs), ["doc_id", "document"])
-    first = grouped.where(F.coalesce("doc_id", F.lit(LAST_ID)) == F.col("component_id"))
-    # only rows that share an id are left to choose from
-    single = first.where("group is not null").dropDuplicates(["group"])
-    return single.union(first.where("group is null")).select("document.*")
+    """One document of each group of near duplicates, that with the smallest id; texts without words all stay.
+
+    Rows that share an id are one document and stay or go together; so are all rows without an id.
+    """
+    ids = near_duplicate_groups(docs).select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "component_id")
+    gone = ids.groupBy("id").agg(F.max(F.col("id") == F.col("component_id")).alias("first")).where("not first")
+    return docs.join(gone, F.coalesce(docs["doc_id"], F.lit(LAST_ID)) == gone["id"], "left_anti")
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -35,4 +35,6 @@ def fit_in_task(sample: DataFrame, fit: Callable[[Iterator[pa.RecordBatch]], np.
 
     # the order of rows decides the result of gradient steps, so it is fixed
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("text"), "text", "label")
-    return np.frombuffer(map_blocks(ordered, run, "model binary").first().model, np.float32)
+    fitted = map_blocks(ordered, run, "model binary").first()
+    # without any labelled document no task runs
+    return np.frombuffer(fitted.model, np.float32) if fitted else fit(iter(())).astype(np.float32)

@@ -18,11 +18,11 @@ GENERATION_SCHEMA = ("record_id bigint, batch_id bigint, ingested_at timestamp,
                      "bidding_zone string, psr_type string, measure string, mw double")
 ZONE_SCHEMA = "zone_code string, zone_name string, eic string, currency string, timezone string"
 
-# Zone dimension for the tests (three zones; names and codes are illustrative).
+# Zone dimension for the tests (names and identification codes are invented).
 ZONES = [
-    ("DE_LU", "Germany-Luxembourg", "10Y1001A1001A82H", "EUR", "Europe/Berlin"),
-    ("FR", "France", "10YFR-RTE------C", "EUR", "Europe/Paris"),
-    ("NL", "Netherlands", "10YNL----------L", "EUR", "Europe/Amsterdam"),
+    ("DE_LU", "Lower Harbour Plain", "99X-HARBOUR----1", "EUR", "Europe/Berlin"),
+    ("FR", "Stone Hills", "99X-HILLS------2", "EUR", "Europe/Paris"),
+    ("NL", "Windy Flats", "99X-FLATS------3", "EUR", "Europe/Amsterdam"),
 ]
 
 

@@ -202,11 +202,15 @@ def localize_time(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cross_border_spread(spark: SparkSession, source_dir: str, zone_a: str | None = None,
                         zone_b: str | None = None) -> DataFrame:
-    """Hourly spread between two zones (default: the two smallest codes)."""
-    m = MarketInputs(spark, source_dir)
-    p = m.day_ahead
+    """Hourly spread between two distinct zones; a zone not given is the smallest other code with prices."""
+    p = MarketInputs(spark, source_dir).day_ahead
+    zone_a, zone_b = (z and z.strip().upper() for z in (zone_a, zone_b))
+    if zone_a is not None and zone_a == zone_b:
+        raise ValueError(f"a spread needs two distinct zones, not {zone_a} twice")
     if zone_a is None or zone_b is None:
-        zone_a, zone_b = smallest_zones(p, 2)
+        others = [z for z in smallest_zones(p, 2) if z not in (zone_a, zone_b)] + ["", ""]
+        zone_a = zone_a or others.pop(0)
+        zone_b = zone_b or others.pop(0)
     return spreads.cross_border_spread(p, zone_a, zone_b)
 
 

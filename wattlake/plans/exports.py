@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from wattlake import schemas as S
 from wattlake.functions.parsing import normalize_zone
 from wattlake.plans.inputs import MarketInputs
-from wattlake.settings import join_path, new_run_folder
+from wattlake.settings import join_path, new_run_folder, utc_instant
 from wattlake.sources import files
 
 PRICE_CSV_SCHEMA = T.StructType([
@@ -73,8 +73,8 @@ def export_bundle(spark: SparkSession, source_dir: str, zone: str | None = None,
     m = MarketInputs(spark, source_dir)
     zone = _default_zone(m.day_ahead) if zone is None else zone
     z = normalize_zone(F.lit(zone))
-    start = datetime.combine(start_date, datetime.min.time()) if start_date else None
-    end = datetime.combine(end_date, datetime.min.time()) + timedelta(days=1) if end_date else None
+    start = utc_instant(datetime.combine(start_date, datetime.min.time())) if start_date else None
+    end = utc_instant(datetime.combine(end_date, datetime.min.time())) + timedelta(days=1) if end_date else None
 
     def sliced(ds: str) -> DataFrame:
         df = m.public(ds).where(F.col("zone") == z)

@@ -126,7 +126,8 @@ def scan_zone(spark: SparkSession, source_dir: str, zone: str | None = None,
 
 def _zone_span(prices: DataFrame, zone: str):
     row = prices.where(F.col("zone") == zone).agg(F.min("timestamp"), F.max("timestamp")).first()
-    return row[0], row[1]
+    # collected instants carry the driver's clock zone
+    return tuple(t and t.astimezone(timezone.utc) for t in row)
 
 
 def range_half_open(spark: SparkSession, source_dir: str, zone: str | None = None,

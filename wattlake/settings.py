@@ -14,6 +14,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,12 @@ def use_utc(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def utc_instant(value: datetime) -> datetime:
+    """A time bound as an aware UTC instant; one without a time zone means UTC,
+    whatever clock zone the calling machine has."""
+    return value.replace(tzinfo=timezone.utc) if value.tzinfo is None else value.astimezone(timezone.utc)
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 
 from wattlake import schemas as S
 from wattlake.functions.parsing import normalize_zone
-from wattlake.settings import join_path
+from wattlake.settings import join_path, utc_instant
 
 
 QUARANTINE_STAGED = T.StructType(list(S.QUARANTINE_SCHEMA.fields))
@@ -179,6 +179,7 @@ def read_range(spark: SparkSession, root: str, dataset: str, zone: str, start, e
     rows = read_table(spark, root, dataset).where(F.col("zone") == normalize_zone(F.lit(zone)))
     ym = F.concat(F.col("year"), F.col("month"))
     ts = F.col("timestamp")
+    start, end = (b if b is None else utc_instant(b) for b in (start, end))
     if start is not None:
         rows = rows.where((ym >= _year_month(start)) & (ts >= F.lit(start).cast("timestamp")))
     if end is not None:

@@ -20,9 +20,9 @@ ZONE_SCHEMA = "zone_code string, zone_name string, eic string, currency string,
 
 # Zone dimension for the tests (names and identification codes are invented).
 ZONES = [
-    ("DE_LU", "Lower Harbour Plain", "99X-HARBOUR----1", "EUR", "Europe/Berlin"),
-    ("FR", "Stone Hills", "99X-HILLS------2", "EUR", "Europe/Paris"),
-    ("NL", "Windy Flats", "99X-FLATS------3", "EUR", "Europe/Amsterdam"),
+    ("KEL_1", "Lower Harbour Plain", "99X-HARBOUR----1", "EUR", "Europe/Berlin"),
+    ("OST", "Stone Hills", "99X-HILLS------2", "EUR", "Europe/Paris"),
+    ("VAR", "Windy Flats", "99X-FLATS------3", "EUR", "Europe/Amsterdam"),
 ]
 
 

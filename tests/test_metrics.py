@@ -30,16 +30,17 @@ def _prices(spark, rows):
 
 
 def test_residual_load_and_penetration_hand_values(spark):
-    t = [datetime(2026, 3, 1, h) for h in range(3)]
-    gen = _gen(spark, [(t[0], "DE_LU", 2000.0, 3000.0, 1000.0, 0.0, 0.0, 0.0),
-                       (t[1], "DE_LU", 4000.0, 3000.0, 1000.0, 0.0, 0.0, 0.0),
-                       (t[2], "DE_LU", 1000.0, 4000.0, 1000.0, 0.0, 0.0, 0.0)])
-    load = _load(spark, [(t[0], "DE_LU", 10000.0), (t[1], "DE_LU", 12000.0), (t[2], "DE_LU", 0.0)])
+    t = [datetime(2025, 11, 8, h) for h in (4, 5, 6)]
+    gen = _gen(spark, [(t[0], "KEL_1", 0.0, 150.0, 50.0, 90.0, 0.0, 0.0),
+                       (t[1], "KEL_1", 35.0, 240.0, 25.0, 0.0, 0.0, 0.0),
+                       (t[2], "KEL_1", 80.0, 10.0, 0.0, 0.0, 0.0, 0.0)])
+    load = _load(spark, [(t[0], "KEL_1", 640.0), (t[1], "KEL_1", 750.0), (t[2], "KEL_1", 0.0)])
     zm = {r["timestamp"]: r for r in market.zone_metrics(gen, load).collect()}
-    assert zm[t[1]]["residual_load_mw"] == 4000.0
-    assert zm[t[1]]["renewable_penetration_pct"] == pytest.approx(66.666, abs=0.01)
+    assert [zm[x]["residual_load_mw"] for x in t] == [440.0, 450.0, -90.0]
+    assert zm[t[0]]["renewable_penetration_pct"] == pytest.approx(31.25, abs=0.01)
+    assert zm[t[1]]["renewable_penetration_pct"] == pytest.approx(40.0, abs=0.01)
     assert zm[t[2]]["renewable_penetration_pct"] == 0.0          # zero load guard
-    assert [zm[x]["load_mw_ramp_mw_h"] for x in t] == [0.0, 2000.0, -12000.0]
+    assert [zm[x]["load_mw_ramp_mw_h"] for x in t] == [0.0, 110.0, -750.0]
 
 
 def test_spreads_hand_values(spark):
@@ -54,12 +55,13 @@ def test_spreads_hand_values(spark):
 
 
 def test_cross_border_spread_sign(spark):
-    t = [datetime(2026, 3, 1, 0), datetime(2026, 3, 1, 1)]
-    p = _prices(spark, [(t[0], "DE_LU", 50.0), (t[1], "DE_LU", 70.0), (t[0], "FR", 40.0), (t[1], "FR", 80.0)])
-    ab = sorted(tuple(r) for r in spreads.cross_border_spread(p, "DE_LU", "FR").collect())
-    ba = sorted(tuple(r) for r in spreads.cross_border_spread(p, "FR", "DE_LU").collect())
-    assert [r[3] for r in ab] == [10.0, -10.0]
-    assert [r[3] for r in ba] == [-10.0, 10.0]
+    t = [datetime(2025, 11, 8, h) for h in (17, 18, 19)]
+    p = _prices(spark, [(t[0], "KEL_1", 112.5), (t[1], "KEL_1", -4.0), (t[2], "KEL_1", 9.0),
+                        (t[0], "OST", 96.25), (t[1], "OST", 3.5)])
+    ab = sorted(tuple(r) for r in spreads.cross_border_spread(p, "KEL_1", "OST").collect())
+    ba = sorted(tuple(r) for r in spreads.cross_border_spread(p, "OST", "KEL_1").collect())
+    assert [r[3] for r in ab] == [16.25, -7.5]                   # the hour without a second price is left out
+    assert [r[3] for r in ba] == [-16.25, 7.5]
 
 
 def _market(spark, rows):
@@ -103,14 +105,14 @@ def _brute_trading(rows):
 
 
 def test_trading_kpis_match_brute_force(spark):
-    rows = _random_market(1, "DE_LU", 200) + _random_market(2, "FR", 1) + \
-        _random_market(3, "NL", 30, const_price=42.0)
+    rows = _random_market(1, "KEL_1", 200) + _random_market(2, "OST", 1) + \
+        _random_market(3, "VAR", 30, const_price=42.0)
     got = {r["zone"]: r.asDict() for r in kpis.trading_kpi_report(_market(spark, rows)).collect()}
-    for zone in ("DE_LU", "FR", "NL"):
+    for zone in ("KEL_1", "OST", "VAR"):
         want = _brute_trading([r for r in rows if r[1] == zone])
         for k, v in want.items():
             assert got[zone][k] == pytest.approx(v, abs=1e-9), (zone, k)
-    assert got["FR"]["correlation"] == 0.0 and got["NL"]["correlation"] == 0.0
+    assert got["OST"]["correlation"] == 0.0 and got["VAR"]["correlation"] == 0.0
     separate = kpis.capture_prices(_market(spark, rows)).join(
         kpis.negative_price_stats(_market(spark, rows)), "zone").join(
         kpis.residual_price_correlation(_market(spark, rows)), "zone")
@@ -120,7 +122,7 @@ def test_trading_kpis_match_brute_force(spark):
 
 
 def test_kpi_range_is_half_open(spark):
-    rows = _random_market(4, "DE_LU", 48)
+    rows = _random_market(4, "KEL_1", 48)
     m = _market(spark, rows)
     got = kpis.negative_price_stats(m, datetime(2026, 3, 1, 0), datetime(2026, 3, 2, 0)).first()
     assert got["total_hours"] == 24
@@ -129,22 +131,22 @@ def test_kpi_range_is_half_open(spark):
 def test_volatility_and_base_peak(spark):
     t0 = datetime(2026, 3, 1)
     vals = [10.0, 20.0, 15.0, 40.0, -5.0, 7.5]
-    p = _prices(spark, [(t0 + timedelta(hours=i), "DE_LU", v) for i, v in enumerate(vals)]
-                + [(t0, "FR", 30.0)])
+    p = _prices(spark, [(t0 + timedelta(hours=i), "KEL_1", v) for i, v in enumerate(vals)]
+                + [(t0, "OST", 30.0)])
     vol = {r["zone"]: r for r in kpis.price_volatility(p).collect()}
     arr = np.array(vals)
-    assert vol["DE_LU"]["std_dev"] == pytest.approx(arr.std(ddof=1))
-    assert vol["DE_LU"]["price_spread"] == 45.0
-    assert vol["DE_LU"]["iqr"] == pytest.approx(np.quantile(arr, 0.75) - np.quantile(arr, 0.25))
-    assert vol["FR"]["std_dev"] is None and vol["FR"]["iqr"] == 0.0
+    assert vol["KEL_1"]["std_dev"] == pytest.approx(arr.std(ddof=1))
+    assert vol["KEL_1"]["price_spread"] == 45.0
+    assert vol["KEL_1"]["iqr"] == pytest.approx(np.quantile(arr, 0.75) - np.quantile(arr, 0.25))
+    assert vol["OST"]["std_dev"] is None and vol["OST"]["iqr"] == 0.0
     bp = {r["zone"]: r for r in kpis.base_peak_prices(p).collect()}
-    assert bp["DE_LU"]["base_price"] == pytest.approx(arr.mean())
-    assert bp["DE_LU"]["peak_price"] == 0.0          # night-only hours: no peak rows
+    assert bp["KEL_1"]["base_price"] == pytest.approx(arr.mean())
+    assert bp["KEL_1"]["peak_price"] == 0.0          # night-only hours: no peak rows
 
 
 def test_daily_base_peak_night_only_day_is_null(spark):
-    night = [(datetime(2026, 3, 1, h), "DE_LU", float(h)) for h in range(0, 6)]
-    day = [(datetime(2026, 3, 2, h), "DE_LU", float(h)) for h in (7, 8, 19, 20)]
+    night = [(datetime(2026, 3, 1, h), "KEL_1", float(h)) for h in range(0, 6)]
+    day = [(datetime(2026, 3, 2, h), "KEL_1", float(h)) for h in (7, 8, 19, 20)]
     out = {r["date"].day: r for r in kpis.daily_base_peak(_prices(spark, night + day)).collect()}
     assert out[1]["peak_price"] is None and out[1]["base_price"] == 2.5
     assert out[2]["peak_price"] == 13.5
@@ -152,9 +154,9 @@ def test_daily_base_peak_night_only_day_is_null(spark):
 
 def test_local_peak_prices_counts_dst_days(spark):
     # 2024-03-31: Europe/Berlin has 23 local hours; 2024-10-27: 25.
-    spring = [(datetime(2024, 3, 30, 23) + timedelta(hours=i), "DE_LU", 1.0) for i in range(23)]
-    autumn = [(datetime(2024, 10, 26, 22) + timedelta(hours=i), "DE_LU", 1.0) for i in range(25)]
-    zones = spark.createDataFrame([("DE_LU", "Europe/Berlin")], "zone string, timezone string")
+    spring = [(datetime(2024, 3, 30, 23) + timedelta(hours=i), "KEL_1", 1.0) for i in range(23)]
+    autumn = [(datetime(2024, 10, 26, 22) + timedelta(hours=i), "KEL_1", 1.0) for i in range(25)]
+    zones = spark.createDataFrame([("KEL_1", "Europe/Berlin")], "zone string, timezone string")
     out = {r["local_date"].month: r["hours"] for r in
            kpis.local_peak_prices(_prices(spark, spring + autumn), zones).collect()}
     assert out == {3: 23, 10: 25}
@@ -162,14 +164,14 @@ def test_local_peak_prices_counts_dst_days(spark):
 
 def test_renewable_share_and_energy_totals(spark):
     t0 = datetime(2026, 3, 1)
-    gen = _gen(spark, [(t0, "DE_LU", 10.0, 20.0, 30.0, 40.0, 0.0, 0.0),
-                       (t0, "FR", 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)])
-    load = _load(spark, [(t0, "DE_LU", 5.0), (t0, "NL", 7.0)])
+    gen = _gen(spark, [(t0, "KEL_1", 10.0, 20.0, 30.0, 40.0, 0.0, 0.0),
+                       (t0, "OST", 0.0, 0.0, 0.0, 0.0, 0.0, 0.0)])
+    load = _load(spark, [(t0, "KEL_1", 5.0), (t0, "VAR", 7.0)])
     share = {r["zone"]: r["renewable_share_pct"] for r in kpis.renewable_share(gen).collect()}
-    assert share == {"DE_LU": 60.0, "FR": 0.0}
+    assert share == {"KEL_1": 60.0, "OST": 0.0}
     tot = {r["zone"]: r for r in kpis.energy_totals(gen, load, interval_hours=0.25).collect()}
-    assert tot["DE_LU"]["total_wind_mwh"] == 12.5 and tot["DE_LU"]["total_volume_mwh"] == 1.25
-    assert tot["NL"]["total_solar_mwh"] == 0.0 and tot["FR"]["total_volume_mwh"] == 0.0
+    assert tot["KEL_1"]["total_wind_mwh"] == 12.5 and tot["KEL_1"]["total_volume_mwh"] == 1.25
+    assert tot["VAR"]["total_solar_mwh"] == 0.0 and tot["OST"]["total_volume_mwh"] == 0.0
 
 
 def test_empty_inputs_give_no_rows(spark):
@@ -182,7 +184,7 @@ def test_approx_quantiles_within_rank_error(spark):
     rnd = random.Random(7)
     vals = [round(rnd.uniform(-100, 300), 2) for _ in range(5000)]
     t0 = datetime(2026, 1, 1)
-    p = _prices(spark, [(t0 + timedelta(hours=i), "DE_LU", v) for i, v in enumerate(vals)])
+    p = _prices(spark, [(t0 + timedelta(hours=i), "KEL_1", v) for i, v in enumerate(vals)])
     got = kpis.approx_price_quantiles(p).first()
     s = sorted(vals)
     n = len(s)
@@ -193,13 +195,13 @@ def test_approx_quantiles_within_rank_error(spark):
 
 
 def test_kpis_group_by_period_and_default_columns(spark):
-    rows = _random_market(8, "DE_LU", 72)
+    rows = _random_market(8, "KEL_1", 72)
     m = _market(spark, rows).withColumn("day", F.to_date("timestamp"))
     per_day = kpis.trading_kpi_report(m, by=["zone", "day"]).collect()
     assert len(per_day) == 3 and sum(r["total_hours"] for r in per_day) == 72
     overall = kpis.trading_kpi_report(m, by=[]).first()
     assert overall["total_hours"] == 72
-    only_solar = spark.createDataFrame([(datetime(2026, 3, 1), "FR", 5.0)],
+    only_solar = spark.createDataFrame([(datetime(2026, 3, 1), "OST", 5.0)],
                                        "timestamp timestamp, zone string, solar_mw double")
     assert kpis.renewable_share(only_solar).first()["renewable_share_pct"] == 100.0
 
@@ -223,7 +225,7 @@ def test_global_price_statistics_over_empty_input(spark):
 def test_residual_load_duration_curve(spark):
     t0 = datetime(2026, 3, 1)
     vals = [float(v) for v in range(0, 101)]          # residual 0..100 MW
-    df = spark.createDataFrame([(t0 + timedelta(hours=i), "DE_LU", v) for i, v in enumerate(vals)],
+    df = spark.createDataFrame([(t0 + timedelta(hours=i), "KEL_1", v) for i, v in enumerate(vals)],
                                "timestamp timestamp, zone string, residual_load_mw double")
     curve = {r["exceed_pct"]: r["residual_load_mw"] for r in kpis.residual_load_duration(df).collect()}
     assert curve[0] == 100.0 and curve[100] == 0.0 and curve[25] == 75.0

@@ -34,9 +34,9 @@ def test_timestamp_junk_is_null(spark):
 
 
 def test_zone_normalisation_is_idempotent(spark):
-    raw = ["\tde_lu ", " DE_LU\n", "de_lu\r\n", "ADQ-1", "adq_1", None]
+    raw = ["\tkel_1 ", " KEL_1\n", "kel_1\r\n", "ADQ-1", "adq_1", None]
     once = _one_col(spark, raw, normalize_zone)
-    assert once == ["DE_LU", "DE_LU", "DE_LU", "ADQ-1", "ADQ_1", None]
+    assert once == ["KEL_1", "KEL_1", "KEL_1", "ADQ-1", "ADQ_1", None]
     twice = _one_col(spark, once, normalize_zone)
     assert twice == once
 
@@ -44,7 +44,7 @@ def test_zone_normalisation_is_idempotent(spark):
 def test_number_status_and_value(spark):
     texts = ["45.5", " 45.50 ", "-500", "4000", "1e3", "-1.5E-2", ".5",
              "nan", "NaN", "None", "null", "NULL", "", "   ", None,
-             "12,50", "EUR 45", "inf", "Infinity", "1.2.3", "1e9x", "--"]
+             "13,75", "EUR 45", "inf", "Infinity", "1.2.3", "1e9x", "--"]
     status = _one_col(spark, texts, number_status)
     value = _one_col(spark, texts, parse_number)
     assert status == ["ok"] * 7 + ["missing"] * 8 + ["bad"] * 7

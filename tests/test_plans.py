@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 
 from wattlake.plans import analytics, lake_jobs
+from wattlake.plans.inputs import MarketInputs
 
 
 def _plan(df) -> str:
@@ -26,9 +27,8 @@ def test_trading_report_is_a_single_aggregation(spark, small_dir):
     assert top.count("Aggregate") == 1
 
 
-def test_scan_prunes_partitions_and_columns(spark, small_dir, scratch):
-    root = os.path.join(scratch, "lake")
-    df = lake_jobs.scan_zone(spark, small_dir, lake_root=root)
+def test_scan_prunes_partitions_and_columns(spark, small_dir):
+    df = lake_jobs.scan_zone(spark, small_dir)
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(zone" in plan
     numbers_plan = _plan(analytics.parse_market_numbers(spark, small_dir))
@@ -37,6 +37,18 @@ def test_scan_prunes_partitions_and_columns(spark, small_dir, scratch):
     assert "BroadcastHashJoin" in feed_plan and "SortMergeJoin" not in feed_plan
 
 
+def test_load_rows_are_never_shuffled_by_zone_alone(spark, small_dir):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")          # as if every table had outgrown the limit
+    try:
+        plan = _plan(MarketInputs(spark, small_dir).load)
+    finally:
+        spark.conf.set(limit, before)
+    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning(") == 1
+
+
 def test_row_to_row_windows_are_bucketed_by_day(spark, small_dir):
     plan = _plan(analytics.ramp_rate(spark, small_dir))
     windows = [line for line in plan.split("\n") if "Window [" in line]

@@ -29,16 +29,22 @@ def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Data
     return F.broadcast(df) if n <= max_rows else df
 
 
-def known_zones(zone_master: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                max_codes: int = MAX_CODE_SET) -> DataFrame:
-    """Distinct canonical zone codes ``(zone, _known)`` for a validity join."""
-    codes = zone_master.select(normalize_zone("zone_code").alias("zone")).where(F.col("zone").isNotNull())
+def code_set(codes: DataFrame, flag: str, max_codes: int = MAX_CODE_SET) -> DataFrame:
+    """Distinct ``zone`` codes with a column ``flag`` that is true.
+
+    Up to ``max_codes`` of them become a local relation, which broadcasts
+    without a shuffle; the bounded collect is the size check."""
+    codes = codes.select("zone").where(F.col("zone").isNotNull()).distinct()
     first = codes.limit(max_codes + 1).collect()
-    if len(first) <= max_codes:
-        distinct = sorted({(r[0],) for r in first})
-        local = zone_master.sparkSession.createDataFrame(distinct, "zone string")
-        return F.broadcast(local.withColumn("_known", F.lit(True)))
-    return bounded_broadcast(codes.distinct().withColumn("_known", F.lit(True)), max_rows)
+    if len(first) > max_codes:
+        return codes.withColumn(flag, F.lit(True))
+    local = codes.sparkSession.createDataFrame(sorted(first), "zone string")
+    return F.broadcast(local.withColumn(flag, F.lit(True)))
+
+
+def known_zones(zone_master: DataFrame) -> DataFrame:
+    """Distinct canonical zone codes ``(zone, _known)`` for a validity join."""
+    return code_set(zone_master.select(normalize_zone("zone_code").alias("zone")), "_known")
 
 
 def flag_known_zone(df: DataFrame, zones: DataFrame, zone_col: str = "zone") -> DataFrame:

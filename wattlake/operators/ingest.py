@@ -24,7 +24,7 @@ from wattlake.functions.parsing import (
     trim_space,
 )
 from wattlake.operators.dedup import latest_per_key
-from wattlake.operators.dimension import flag_known_zone
+from wattlake.operators.dimension import code_set, flag_known_zone
 
 LINEAGE_COLS = ["ingested_at", "batch_id", "record_id"]
 
@@ -48,8 +48,13 @@ class Checked:
     @property
     def rejected(self) -> DataFrame:
         """Quarantine rows: dataset, record_id, batch_id, reasons."""
+        return self.rejected_deliveries.select(F.lit(self.dataset).alias("dataset"), "record_id", "batch_id", "reasons")
+
+    @property
+    def rejected_deliveries(self) -> DataFrame:
+        """Rejected rows with the time they were delivered, as the stored quarantine takes them."""
         return (self.rows.where(~F.col("ok") & F.col("usable"))
-                .select(F.lit(self.dataset).alias("dataset"), "record_id", "batch_id", "reasons"))
+                .select("record_id", "batch_id", "reasons", "ingested_at"))
 
 
 def reason_array(*pairs: tuple[Column, str]) -> Column:
@@ -158,12 +163,11 @@ def check_load(feed: DataFrame, zones: DataFrame, actual_zones: DataFrame | None
     rows = normalized(feed, zones).withColumn(
         "load_mw", F.nanvl(F.col("load_mw"), F.lit(None).cast("double")))
     actual = F.col("series") == F.lit(S.ACTUAL_LOAD_SERIES)
-    # One row per zone text that sends the actual series; tiny after the
-    # map-side distinct, broadcast at run time by adaptive execution.
+    # A join on the zone alone must not shuffle the feed: few zones hold all
+    # of it.  The codes are few, so they are broadcast after a check.
     if actual_zones is None:
-        actual_zones = rows.where(actual).select("zone").distinct()
-    with_actual = (actual_zones.select(F.col("zone").alias("_az"))
-                   .withColumn("_has_actual", F.lit(True)))
+        actual_zones = actual_load_zones(feed)
+    with_actual = code_set(actual_zones, "_has_actual").withColumnRenamed("zone", "_az")
     rows = (rows.join(with_actual, F.col("zone") == F.col("_az"), "left").drop("_az")
             .withColumn("_has_actual", F.coalesce(F.col("_has_actual"), F.lit(False))))
     chosen = F.when(F.col("_has_actual"), F.coalesce(actual, F.lit(False))).otherwise(F.col("series").isNull())

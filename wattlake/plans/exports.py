@@ -43,7 +43,7 @@ def csv_export(spark: SparkSession, source_dir: str, zone: str | None = None,
     zone = _default_zone(prices) if zone is None else zone
     rows = prices.where(F.col("zone") == normalize_zone(F.lit(zone))).select(
         "timestamp", "zone", "price_eur_mwh")
-    path = join_path(_out(spark, out_dir, "csv_export"), f"day_ahead_prices_{zone}")
+    path = join_path(_out(spark, out_dir, "csv_export"), f"day_ahead_prices_{zone.strip().upper()}")
     files.write_csv(rows, path, ordered_by="timestamp")
     back = files.read_csv(spark, path, PRICE_CSV_SCHEMA)
     return back.select(F.col("timestamp").cast("timestamp").alias("timestamp"), "zone", "price_eur_mwh")

@@ -6,11 +6,15 @@ Every job applies the same ingest rules (``operators.ingest``) to a slice of
 the raw feeds and stores the result in ``<lake_root>/<dataset>`` partitioned
 by ``zone/year/month``; rejected rows go to ``<lake_root>/_quarantine``.
 ``lake_root`` defaults to a new folder under the session's lake root.
+
+Readers (``scan_zone``, ``range_*``) only read the ``lake_root`` they are given;
+without one they first ingest the feed into a new lake.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 
@@ -18,17 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake import schemas as S
+from wattlake.functions.parsing import normalize_zone
 from wattlake.operators import ingest
 from wattlake.operators.audit import open_ingest_windows
-from wattlake.operators.dimension import bounded_broadcast
 from wattlake.plans.inputs import MarketInputs
-from wattlake.settings import join_path, new_run_folder
+from wattlake.settings import join_path, new_run_folder, use_utc, utc_instant
 from wattlake.sources import lake
 
 log = logging.getLogger(__name__)
 
-# Bound for broadcasting the list of windows to reload.
-MAX_RELOAD_WINDOWS = 100_000
+# Tables whose stored row depends on several raw rows: all fuels of an hour, or
+# the series that a zone sends.  A single new row can change or remove it.
+COMPOSED = (S.LOAD, S.GENERATION)
+
+BATCH_COLUMNS = ["batch_id", "dataset", "zone_requested", "window_start", "window_end", "status"]
 
 
 def _root(spark: SparkSession, lake_root: str | None, name: str) -> str:
@@ -36,16 +43,18 @@ def _root(spark: SparkSession, lake_root: str | None, name: str) -> str:
 
 
 def _ts(value) -> F.Column:
-    return F.lit(value).cast("timestamp")
+    return F.lit(utc_instant(value)).cast("timestamp")
 
 
-def _sliced(checked: ingest.Checked, start=None, end=None, ingested_until=None) -> ingest.Checked:
-    """Checked rows with ``start <= timestamp < end`` (bad times drop out)."""
+def _sliced(checked: ingest.Checked, start=None, end=None) -> ingest.Checked:
+    """Checked rows with ``start <= timestamp < end``.  Rows whose time cannot be
+    read stay, so that they reach the quarantine."""
     rows = checked.rows
+    untimed = F.col("timestamp").isNull()
     if start is not None:
-        rows = rows.where(F.col("timestamp") >= _ts(start))
+        rows = rows.where(untimed | (F.col("timestamp") >= _ts(start)))
     if end is not None:
-        rows = rows.where(F.col("timestamp") < _ts(end))
+        rows = rows.where(untimed | (F.col("timestamp") < _ts(end)))
     return ingest.Checked(checked.dataset, rows)
 
 
@@ -81,8 +90,7 @@ def ingest_tables(spark: SparkSession, source_dir: str, lake_root: str,
     out = {}
     for ds in datasets:
         lake.write_table(_clean(m.checked(ds)), lake_root, ds)
-        # a full rebuild replaces the dataset's whole quarantine partition
-        lake.write_quarantine(m.checked(ds).rejected, lake_root)
+        lake.write_quarantine(m.checked(ds).rejected_deliveries, lake_root, ds)
         out[ds] = read_public(spark, lake_root, ds)
     return out
 
@@ -113,12 +121,20 @@ def ingest_generation(spark: SparkSession, source_dir: str, lake_root: str | Non
 
 # --------------------------------------------------------- lake readers
 
+def _price_lake(spark: SparkSession, source_dir: str, lake_root: str | None, name: str) -> tuple[str, DataFrame]:
+    """The lake to read and its stored day-ahead prices.  A given lake is only
+    read; without one, the feed is ingested into a new lake."""
+    if lake_root is None:
+        lake_root = new_run_folder(spark, name)
+        ingest_tables(spark, source_dir, lake_root, [S.DAY_AHEAD])
+    return lake_root, read_public(use_utc(spark), lake_root, S.DAY_AHEAD)
+
+
 def scan_zone(spark: SparkSession, source_dir: str, zone: str | None = None,
               lake_root: str | None = None) -> DataFrame:
-    """Load day-ahead prices into the lake, then read one zone in time order
-    (partition-pruned).  Default zone: the smallest stored zone code."""
-    root = _root(spark, lake_root, "scan_zone")
-    prices = ingest_tables(spark, source_dir, root, [S.DAY_AHEAD])[S.DAY_AHEAD]
+    """Read one zone's stored day-ahead prices in time order (partition-pruned).
+    Default zone: the smallest stored zone code."""
+    root, prices = _price_lake(spark, source_dir, lake_root, "scan_zone")
     if zone is None:
         zone = prices.agg(F.min("zone")).first()[0] or ""
     return lake.scan_zone(spark, root, S.DAY_AHEAD, zone)
@@ -135,8 +151,7 @@ def range_half_open(spark: SparkSession, source_dir: str, zone: str | None = Non
     """A zone's stored prices from ``start_date`` 00:00 UTC up to, but not
     including, ``end_date + 1 day`` 00:00 UTC.  Defaults: smallest zone code,
     its first and last stored day."""
-    root = _root(spark, lake_root, "range_half_open")
-    prices = ingest_tables(spark, source_dir, root, [S.DAY_AHEAD])[S.DAY_AHEAD]
+    root, prices = _price_lake(spark, source_dir, lake_root, "range_half_open")
     if zone is None:
         zone = prices.agg(F.min("zone")).first()[0] or ""
     if start_date is None or end_date is None:
@@ -153,8 +168,7 @@ def range_closed(spark: SparkSession, source_dir: str, zone: str | None = None,
                  start=None, end=None, lake_root: str | None = None) -> DataFrame:
     """A zone's stored prices with ``start <= timestamp <= end``.  Defaults:
     smallest zone code, its first and last stored instant."""
-    root = _root(spark, lake_root, "range_closed")
-    prices = ingest_tables(spark, source_dir, root, [S.DAY_AHEAD])[S.DAY_AHEAD]
+    root, prices = _price_lake(spark, source_dir, lake_root, "range_closed")
     if zone is None:
         zone = prices.agg(F.min("zone")).first()[0] or ""
     if start is None or end is None:
@@ -174,7 +188,8 @@ def covered_until(m: MarketInputs) -> datetime:
         part = m.checked(ds).valid.select(F.max("timestamp").alias("t"))
         latest = part if latest is None else latest.unionByName(part)
     last = latest.agg(F.max("t")).first()[0]
-    return last + timedelta(hours=1) if last else datetime.now(timezone.utc).replace(tzinfo=None)
+    # a collected instant carries the clock zone of this machine
+    return last.astimezone(timezone.utc) + timedelta(hours=1) if last else datetime.now(timezone.utc)
 
 
 def window_ingest(spark: SparkSession, m: MarketInputs, lake_root: str, start, end) -> DataFrame:
@@ -183,26 +198,26 @@ def window_ingest(spark: SparkSession, m: MarketInputs, lake_root: str, start, e
     One plan per dataset covers every zone; valid rows are deduplicated within
     the run.  Returns, per (dataset, zone) written: rows, min/max timestamp,
     and logs one audit line for each of them."""
-    summaries = None
+    written_rows = []
     for ds in S.DATASETS:
         checked = _sliced(m.checked(ds), start, end)
-        clean = _clean(checked)
         # the run's own copy of what it appends: the append and the audit
         # read it instead of recomputing the ingest plan
-        path = join_path(lake_root, "_runs", f"{ds}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}")
-        clean.write.mode("overwrite").parquet(path)
+        path = join_path(lake_root, "_runs", f"{ds}-{uuid.uuid4().hex}")
+        _clean(checked).write.parquet(path)
         written = spark.read.schema(S.LAKE_SCHEMAS[ds]).parquet(path)
         lake.append_table(written, lake_root, ds)
-        lake.upsert_quarantine(spark, checked.rejected, lake_root)
-        summary = written.groupBy("zone").agg(
+        lake.upsert_quarantine(spark, checked.rejected_deliveries, lake_root, ds)
+        written_rows += written.groupBy("zone").agg(
             F.count(F.lit(1)).alias("rows"), F.min("timestamp").alias("min_timestamp"),
-            F.max("timestamp").alias("max_timestamp")).select(F.lit(ds).alias("dataset"), "*")
-        summaries = summary if summaries is None else summaries.unionByName(summary)
+            F.max("timestamp").alias("max_timestamp")).select(F.lit(ds).alias("dataset"), "*").collect()
+        lake.remove_own_folder(spark, path)
     # one audit line per dataset and zone (a handful of summary rows)
-    for row in summaries.collect():
+    for row in written_rows:
         log.info("ingest dataset=%s zone=%s rows=%d min=%s max=%s", row.dataset, row.zone, row.rows,
                  row.min_timestamp, row.max_timestamp)
-    return summaries
+    return spark.createDataFrame(written_rows, "dataset string, zone string, rows bigint, "
+                                               "min_timestamp timestamp, max_timestamp timestamp")
 
 
 def window_ingest_all_zones(spark: SparkSession, source_dir: str, start=None, end=None,
@@ -214,7 +229,7 @@ def window_ingest_all_zones(spark: SparkSession, source_dir: str, start=None, en
     if end is None:
         end = covered_until(m)
     if start is None:
-        start = end - timedelta(days=days)
+        start = utc_instant(end) - timedelta(days=days)
     return window_ingest(spark, m, root, start, end)
 
 
@@ -228,15 +243,14 @@ def backfill(spark: SparkSession, m: MarketInputs, lake_root: str, start=None, e
     every month, merging into the touched partitions (idempotent).  Returns
     per (dataset, zone, year, month) that received rows the number of
     distinct stored zone-hours."""
-    now = now or datetime.now(timezone.utc).replace(tzinfo=None)
-    eff_end = now if end is None else min(end, now)
+    now = utc_instant(now or datetime.now(timezone.utc))
+    eff_end = now if end is None else min(utc_instant(end), now)
     counts = None
     for ds in S.DATASETS:
         checked = _sliced(m.checked(ds), start, eff_end)
         touched = lake.upsert_table(spark, _clean(checked), lake_root, ds, prefer_new=False)
-        lake.upsert_quarantine(spark, checked.rejected, lake_root)
-        stored = lake.read_table(spark, lake_root, ds).join(touched, S.PARTITION_COLUMNS, "left_semi")
-        c = (stored.groupBy(*S.PARTITION_COLUMNS)
+        lake.upsert_quarantine(spark, checked.rejected_deliveries, lake_root, ds)
+        c = (lake.read_table(spark, lake_root, ds, touched).groupBy(*S.PARTITION_COLUMNS)
              .agg(F.count_distinct("timestamp").alias("rows"))
              .select(F.lit(ds).alias("dataset"), "zone", "year", "month", "rows"))
         counts = c if counts is None else counts.unionByName(c)
@@ -255,26 +269,58 @@ def backfill_by_month(spark: SparkSession, source_dir: str, start=None, end=None
 
 def look_back_start(as_of: datetime, days_back: int) -> datetime:
     """Midnight UTC ``days_back`` days before ``as_of``."""
-    return datetime.combine((as_of - timedelta(days=days_back)).date(), datetime.min.time())
+    day = (utc_instant(as_of) - timedelta(days=days_back)).date()
+    return datetime.combine(day, datetime.min.time(), timezone.utc)
 
 
-def incremental_ingest(spark: SparkSession, source_dir: str, lake_root: str, as_of: datetime,
-                       days_back: int = 2) -> DataFrame:
-    """Re-ingest the look-back window of all feeds into existing tables.
+def latest_delivery(m: MarketInputs) -> datetime:
+    """The latest delivery time of the four feeds."""
+    latest = [m.feed(ds).agg(F.max("ingested_at")).first()[0] for ds in S.DATASETS]
+    return max((t.astimezone(timezone.utc) for t in latest if t), default=datetime.now(timezone.utc))
+
+
+def _rebuild_touched(spark: SparkSession, visible: ingest.Checked, is_new: F.Column, lake_root: str) -> None:
+    """Rebuild every partition that a new row touches from all visible rows.
+
+    Stored keys that no longer qualify go with the old partition: an hour whose
+    generation was revised to a negative value, or the rows of a load series
+    that its zone has stopped to use."""
+    rows = ingest.add_partition_columns(
+        visible.rows.where(F.col("timestamp").isNotNull() & F.col("zone_known")))
+    changed = is_new
+    if visible.dataset == S.LOAD:
+        # a zone that names its actual series for the first time changes in full
+        actual = F.col("series") == F.lit(S.ACTUAL_LOAD_SERIES)
+        switched = (visible.rows.where(actual).groupBy("zone").agg(F.every(is_new).alias("first_sent"))
+                    .where("first_sent").select("zone").collect())
+        changed = is_new | F.col("zone").isin([r[0] for r in switched])
+    touched = lake.touched_partitions(rows.where(changed))
+    rebuilt = _clean(ingest.Checked(visible.dataset, rows.where(lake.in_partitions(touched))))
+    lake.replace_partitions(spark, rebuilt, lake_root, visible.dataset, touched)
 
-    Only rows delivered by ``as_of`` are visible.  Window rows are merged
-    into the touched partitions latest-delivery-wins against the stored rows,
-    so overlapping deliveries replace rather than duplicate; a second run with
-    the same ``as_of`` changes nothing.  Returns rows per dataset and zone in
-    the tables after the run."""
+
+def incremental_ingest(spark: SparkSession, source_dir: str, lake_root: str, as_of: datetime | None = None,
+                       days_back: int = 2) -> DataFrame:
+    """Take every row delivered since midnight UTC ``days_back`` days before
+    ``as_of`` into existing tables, whatever hour it describes.
+
+    Only rows delivered by ``as_of`` (default: the latest delivery) are visible.
+    If the tables held all earlier deliveries, they end equal to a full ingest
+    of the visible rows; a second run with the same ``as_of`` changes nothing.
+    Prices merge latest-delivery-wins; load and generation partitions are
+    rebuilt.  Returns rows per dataset and zone in the tables after the run."""
     m = MarketInputs(spark, source_dir)
-    start = look_back_start(as_of, days_back)
+    as_of = as_of or latest_delivery(m)
+    is_new = F.col("ingested_at") >= _ts(look_back_start(as_of, days_back))
     counts = None
     for ds in S.DATASETS:
-        visible = m.feed(ds).where(F.col("ingested_at") <= _ts(as_of))
-        checked = _sliced(m.checked(ds, visible), start, as_of)
-        lake.upsert_table(spark, _clean(checked), lake_root, ds, prefer_new=False)
-        lake.upsert_quarantine(spark, checked.rejected, lake_root)
+        visible = m.checked(ds, m.feed(ds).where(F.col("ingested_at") <= _ts(as_of)))
+        arrived = ingest.Checked(ds, visible.rows.where(is_new))
+        if ds in COMPOSED:
+            _rebuild_touched(spark, visible, is_new, lake_root)
+        else:
+            lake.upsert_table(spark, _clean(arrived), lake_root, ds, prefer_new=False)
+        lake.upsert_quarantine(spark, arrived.rejected_deliveries, lake_root, ds)
         c = (lake.read_table(spark, lake_root, ds).groupBy("zone").agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(ds).alias("dataset"), "zone", "rows"))
         counts = c if counts is None else counts.unionByName(c)
@@ -298,38 +344,64 @@ def restart_unfinished_windows(spark: SparkSession, source_dir: str, lake_root:
     Returns the open batches.  With ``reload`` the matching feed rows (same
     dataset, zone and window) go through the ingest rules into the lake, and
     one new 'retry' batch row per reloaded window is recorded in
-    ``<lake_root>/_batches``."""
+    ``<lake_root>/_batches``: 'succeeded' if the feed held rows to store,
+    else 'failed'.  Later runs on the same lake read these records, so a
+    window that has been reloaded is closed."""
     m = MarketInputs(spark, source_dir)
-    batches = m.ingest_batches
+    root = _root(spark, lake_root, "restart_unfinished_windows")
+    batches = m.ingest_batches.select(*BATCH_COLUMNS)
+    recorded = join_path(root, "_batches")
+    if lake.path_exists(spark, recorded):
+        # retries that failed are told by the window they belong to, which is still open
+        done = spark.read.parquet(recorded).where(F.col("status") == "succeeded")
+        batches = batches.unionByName(done.select(*BATCH_COLUMNS))
     open_windows = open_ingest_windows(batches)
     if reload:
-        root = _root(spark, lake_root, "restart_unfinished_windows")
-        reload_windows(spark, m, root, open_windows, batches)
+        # fixed before the reload records new batches
+        found = join_path(root, "_open", uuid.uuid4().hex)
+        open_windows.write.parquet(found)
+        open_windows = spark.read.parquet(found)
+        reload_windows(spark, m, root, open_windows)
     return open_windows
 
 
-def reload_windows(spark: SparkSession, m: MarketInputs, lake_root: str, windows: DataFrame,
-                   batches: DataFrame) -> None:
-    staged_path = join_path(lake_root, "_reload", datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f"))
-    windows.write.mode("overwrite").parquet(staged_path)
-    wins = bounded_broadcast(spark.read.parquet(staged_path), MAX_RELOAD_WINDOWS)
-    started = datetime.now(timezone.utc).replace(tzinfo=None)
+def _window_days(windows: DataFrame) -> DataFrame:
+    """One row per window and UTC day that it overlaps, to join rows by zone and
+    day: a zone that holds much of the feed is spread over its days."""
+    last = F.col("window_end") - F.expr("interval 1 microsecond")
+    return (windows.where(F.col("window_start") < F.col("window_end"))
+            .select("batch_id", normalize_zone("zone_requested").alias("_zone"), "window_start", "window_end",
+                    F.explode(F.sequence(F.to_date("window_start"), F.to_date(last))).alias("_day")))
+
+
+def _in_window(rows: DataFrame, days: DataFrame) -> F.Column:
+    return ((rows["zone"] == days["_zone"]) & (F.to_date(rows["timestamp"]) == days["_day"])
+            & (rows["timestamp"] >= days["window_start"]) & (rows["timestamp"] < days["window_end"]))
+
+
+def reload_windows(spark: SparkSession, m: MarketInputs, lake_root: str, windows: DataFrame) -> None:
+    """Load the feed rows of ``windows`` and record one retry batch for each."""
+    started = datetime.now(timezone.utc)
+    loaded = None
     for ds in S.DATASETS:
-        w = wins.where(F.col("dataset") == ds).select(
-            F.col("zone_requested").alias("_wz"), F.col("window_start").alias("_ws"),
-            F.col("window_end").alias("_we"))
+        days = _window_days(windows.where(F.col("dataset") == ds))
         rows = m.checked(ds).rows
-        matched = rows.join(w, (F.col("zone") == F.col("_wz")) & (F.col("timestamp") >= F.col("_ws"))
-                            & (F.col("timestamp") < F.col("_we")), "left_semi")
-        checked = ingest.Checked(ds, matched)
-        lake.upsert_table(spark, _clean(checked), lake_root, ds, prefer_new=False)
-        lake.upsert_quarantine(spark, checked.rejected, lake_root)
-    first_new = (batches.agg(F.max("batch_id")).first()[0] or 0) + 1
-    finished = datetime.now(timezone.utc).replace(tzinfo=None)
-    record = spark.read.parquet(staged_path).select(
+        checked = ingest.Checked(ds, rows.join(days, _in_window(rows, days), "left_semi"))
+        touched = lake.upsert_table(spark, _clean(checked), lake_root, ds, prefer_new=False)
+        lake.upsert_quarantine(spark, checked.rejected_deliveries, lake_root, ds)
+        stored = lake.read_table(spark, lake_root, ds, touched)
+        hit = days.join(stored, _in_window(stored, days), "left_semi").select("batch_id").distinct()
+        loaded = hit if loaded is None else loaded.unionByName(hit)
+    recorded = join_path(lake_root, "_batches")
+    ids = m.ingest_batches.select("batch_id")
+    if lake.path_exists(spark, recorded):
+        ids = ids.unionByName(spark.read.parquet(recorded).select("batch_id"))
+    first_new = (ids.agg(F.max("batch_id")).first()[0] or 0) + 1
+    has_rows = F.col("_loaded").isNotNull()
+    record = windows.join(loaded.withColumn("_loaded", F.lit(True)), "batch_id", "left").select(
         (F.lit(first_new) + F.col("batch_id")).alias("batch_id"), "dataset", "zone_requested",
         "window_start", "window_end", F.lit("retry").alias("run_kind"),
-        F.lit(started).cast("timestamp").alias("started_at"), F.lit(finished).cast("timestamp").alias("finished_at"),
-        F.lit("succeeded").alias("status"), F.lit(1).alias("attempts"), F.lit(None).cast("string").alias("message"),
-        F.col("batch_id").alias("retry_of"))
-    record.write.mode("append").parquet(join_path(lake_root, "_batches"))
+        _ts(started).alias("started_at"), _ts(datetime.now(timezone.utc)).alias("finished_at"),
+        F.when(has_rows, "succeeded").otherwise("failed").alias("status"), F.lit(1).alias("attempts"),
+        F.when(~has_rows, "no rows to store").alias("message"), F.col("batch_id").alias("retry_of"))
+    record.write.mode("append").parquet(recorded)

@@ -3,11 +3,15 @@
 * ``write_table``   full rebuild of a table (overwrite).
 * ``append_table``  add rows (scheduled window runs).
 * ``upsert_table``  merge rows into the touched ``zone/year/month`` partitions
-  only: read those partitions, merge latest-wins, stage the merged rows, then
-  replace just those partitions with dynamic partition overwrite.
+  only: list them first, read just those folders, merge latest-wins, stage the
+  merged rows, then replace them with dynamic partition overwrite.
 * ``read_table`` / ``scan_zone``  typed reads; the zone predicate prunes
   partitions, time predicates are pushed to the Parquet row groups.
 
+Rejected raw rows are kept beside the tables in
+``<root>/_quarantine/dataset=/delivered=``, by month of delivery, so a run
+rewrites the months it received and not the whole history.
+
 Writes go through a ``rebalance`` hint on the partition columns: adaptive
 execution packs small partitions into one file each and splits oversized
 (skewed) partitions across several tasks.
@@ -18,7 +22,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,8 +30,7 @@ from wattlake import schemas as S
 from wattlake.functions.parsing import normalize_zone
 from wattlake.settings import join_path, utc_instant
 
-
-QUARANTINE_STAGED = T.StructType(list(S.QUARANTINE_SCHEMA.fields))
+QUARANTINE_STORED = T.StructType([*S.QUARANTINE_SCHEMA.fields, T.StructField("delivered", T.StringType(), True)])
 
 
 def table_path(root: str, dataset: str) -> str:
@@ -68,8 +71,21 @@ def empty_table(spark: SparkSession, dataset: str) -> DataFrame:
     return spark.createDataFrame([], S.LAKE_SCHEMAS[dataset])
 
 
-def read_table(spark: SparkSession, root: str, dataset: str) -> DataFrame:
-    """Stored rows of a dataset (typed; partition columns stay text).
+def touched_partitions(rows: DataFrame) -> list[Row]:
+    """The distinct ``zone, year, month`` of ``rows``: one small row for each partition."""
+    return rows.select(*S.PARTITION_COLUMNS).distinct().collect()
+
+
+def in_partitions(partitions: Sequence[Row]) -> Column:
+    """True for rows of the listed partitions.  The condition holds literals and
+    partition columns only, so a scan of a lake table opens just those folders."""
+    return F.concat_ws("/", *S.PARTITION_COLUMNS).isin(["/".join(p) for p in partitions])
+
+
+def read_table(spark: SparkSession, root: str, dataset: str,
+               partitions: Sequence[Row] | None = None) -> DataFrame:
+    """Stored rows of a dataset (typed; partition columns stay text), of the
+    listed ``partitions`` only if given.
 
     Rows without a timestamp are markers of emptied partitions (see
     ``replace_partitions``) and are skipped; the predicate is pushed to the
@@ -78,6 +94,8 @@ def read_table(spark: SparkSession, root: str, dataset: str) -> DataFrame:
     if not path_exists(spark, path):
         return empty_table(spark, dataset)
     rows = spark.read.schema(S.LAKE_SCHEMAS[dataset]).option("basePath", path).parquet(path)
+    if partitions is not None:
+        rows = rows.where(in_partitions(partitions))
     return rows.where(F.col("timestamp").isNotNull())
 
 
@@ -86,10 +104,11 @@ def _writer(df: DataFrame):
 
 
 def write_table(df: DataFrame, root: str, dataset: str) -> str:
-    """Replace the whole table with ``df`` (stored column order)."""
+    """Replace the whole table with ``df`` (stored column order), whatever
+    overwrite mode the session has set."""
     path = table_path(root, dataset)
-    _writer(df.select(*S.stored_columns(dataset))).mode("overwrite").option(
-        "compression", "snappy").parquet(path)
+    (_writer(df.select(*S.stored_columns(dataset))).mode("overwrite").option("partitionOverwriteMode", "static")
+     .option("compression", "snappy").parquet(path))
     return path
 
 
@@ -103,7 +122,7 @@ def append_table(df: DataFrame, root: str, dataset: str) -> str:
 
 def upsert_table(spark: SparkSession, df: DataFrame, root: str, dataset: str,
                  keys: Sequence[str] = ("timestamp", "zone"),
-                 prefer_new: bool = True, staging_root: str | None = None) -> DataFrame:
+                 prefer_new: bool = True, staging_root: str | None = None) -> list[Row]:
     """Merge ``df`` into the stored table; only touched partitions are rewritten.
 
     Per key the survivor is the incoming row when ``prefer_new`` (then the
@@ -120,10 +139,8 @@ def upsert_table(spark: SparkSession, df: DataFrame, root: str, dataset: str,
     stage = join_path(staging_root or join_path(root, "_staging"), f"{dataset}-{uuid.uuid4().hex}")
     df.select(*cols).write.mode("overwrite").parquet(join_path(stage, "incoming"))
     incoming = spark.read.schema(schema).parquet(join_path(stage, "incoming"))
-    touched = incoming.select(*S.PARTITION_COLUMNS).distinct()
-    # Semi-join on partition columns: dynamic partition pruning reads only
-    # the touched zone/year/month folders of the stored table.
-    stored = read_table(spark, root, dataset).join(touched, S.PARTITION_COLUMNS, "left_semi")
+    touched = touched_partitions(incoming)
+    stored = read_table(spark, root, dataset, touched)
     order: Column = F.struct(*([F.col("_incoming")] if prefer_new else []),
                              F.col("ingested_at"), F.col("batch_id"), F.col("record_id"))
     payload = [c for c in cols if c not in keys]
@@ -137,9 +154,8 @@ def upsert_table(spark: SparkSession, df: DataFrame, root: str, dataset: str,
     staged = spark.read.schema(schema).parquet(join_path(stage, "merged"))
     (_writer(staged).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").parquet(path))
-    touched_rows = touched.collect()
     remove_own_folder(spark, stage)
-    return spark.createDataFrame(touched_rows, "zone string, year string, month string")
+    return touched
 
 
 def scan_zone(spark: SparkSession, root: str, dataset: str, zone: str) -> DataFrame:
@@ -149,19 +165,36 @@ def scan_zone(spark: SparkSession, root: str, dataset: str, zone: str) -> DataFr
     return rows.select(*S.public_columns(dataset)).orderBy("timestamp")
 
 
-def write_quarantine(rejected: DataFrame, root: str, mode: str = "overwrite") -> str:
-    """Rejected raw rows, partitioned by dataset."""
+def _quarantine_path(root: str, dataset: str | None = None) -> str:
     path = join_path(root, "_quarantine")
-    (rejected.hint("rebalance", "dataset").write.partitionBy("dataset")
-     .mode(mode).option("partitionOverwriteMode", "dynamic").parquet(path))
+    return path if dataset is None else join_path(path, f"dataset={dataset}")
+
+
+def _with_delivery_month(rejected: DataFrame) -> DataFrame:
+    month = F.coalesce(F.date_format("ingested_at", "yyyy-MM"), F.lit("unknown"))
+    return rejected.select("record_id", "batch_id", "reasons", month.alias("delivered"))
+
+
+def write_quarantine(rejected: DataFrame, root: str, dataset: str) -> str:
+    """Replace everything quarantined for ``dataset``; no rejects leave it empty.
+
+    ``rejected`` holds ``record_id, batch_id, reasons, ingested_at``."""
+    path = _quarantine_path(root, dataset)
+    (_with_delivery_month(rejected).hint("rebalance", "delivered").write.partitionBy("delivered")
+     .mode("overwrite").option("partitionOverwriteMode", "static").parquet(path))
     return path
 
 
-def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    path = join_path(root, "_quarantine")
+def _stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    path = _quarantine_path(root)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], S.QUARANTINE_SCHEMA)
-    return spark.read.schema(S.QUARANTINE_SCHEMA).option("basePath", path).parquet(path)
+        return spark.createDataFrame([], QUARANTINE_STORED)
+    return spark.read.schema(QUARANTINE_STORED).option("basePath", path).parquet(path)
+
+
+def read_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined rows of every dataset."""
+    return _stored_quarantine(spark, root).select(*[f.name for f in S.QUARANTINE_SCHEMA.fields])
 
 
 def _year_month(value) -> Column:
@@ -188,47 +221,47 @@ def read_range(spark: SparkSession, root: str, dataset: str, zone: str, start, e
     return rows.select(*S.public_columns(dataset)).orderBy("timestamp")
 
 
-def upsert_quarantine(spark: SparkSession, rejected: DataFrame, root: str,
+def upsert_quarantine(spark: SparkSession, rejected: DataFrame, root: str, dataset: str,
                       staging_root: str | None = None) -> str:
-    """Merge rejected rows into the quarantine, one row per (dataset, record_id).
-
-    Only the dataset partitions present in ``rejected`` are rewritten; a
-    repeated run adds nothing."""
-    path = join_path(root, "_quarantine")
-    touched = rejected.select("dataset").distinct()
-    stored = read_quarantine(spark, root).join(touched, "dataset", "left_semi")
-    merged = (stored.unionByName(rejected.select(*[f.name for f in S.QUARANTINE_SCHEMA.fields]))
-              .groupBy("dataset", "record_id")
-              .agg(F.max_by(F.struct("batch_id", "reasons"), F.col("batch_id")).alias("_q"))
-              .select("dataset", "record_id", "_q.batch_id", "_q.reasons"))
-    staging = join_path(staging_root or join_path(root, "_staging"), f"quarantine-{uuid.uuid4().hex}")
-    merged.write.mode("overwrite").parquet(staging)
-    staged = spark.read.schema(QUARANTINE_STAGED).parquet(staging)
-    (staged.hint("rebalance", "dataset").write.partitionBy("dataset").mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").parquet(path))
-    remove_own_folder(spark, staging)
+    """Merge rejected rows into the quarantine of ``dataset``, one row per record_id.
+
+    Only the delivery months present in ``rejected`` are read and rewritten; a
+    repeated run adds nothing.  ``rejected`` is evaluated once."""
+    path = _quarantine_path(root, dataset)
+    stage = join_path(staging_root or join_path(root, "_staging"), f"quarantine-{uuid.uuid4().hex}")
+    _with_delivery_month(rejected).write.parquet(join_path(stage, "incoming"))
+    stored = _stored_quarantine(spark, root)
+    layout = stored.drop("dataset").schema
+    incoming = spark.read.schema(layout).parquet(join_path(stage, "incoming"))
+    months = [r[0] for r in incoming.select("delivered").distinct().collect()]
+    if months:
+        merged = (stored.where((F.col("dataset") == dataset) & F.col("delivered").isin(months)).drop("dataset")
+                  .unionByName(incoming).groupBy("delivered", "record_id")
+                  .agg(F.max_by(F.struct("batch_id", "reasons"), F.col("batch_id")).alias("_q"))
+                  .select("record_id", "_q.batch_id", "_q.reasons", "delivered"))
+        merged.write.parquet(join_path(stage, "merged"))
+        (spark.read.schema(layout).parquet(join_path(stage, "merged")).hint("rebalance", "delivered")
+         .write.partitionBy("delivered").mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path))
+    remove_own_folder(spark, stage)
     return path
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, root: str, dataset: str,
-                       partitions: DataFrame | None = None, staging_root: str | None = None) -> str:
-    """Replace partitions with the rows of ``df`` (staged first).
+                       partitions: Sequence[Row], staging_root: str | None = None) -> str:
+    """Replace the listed partitions with the rows of ``df`` (staged first).
 
-    ``partitions`` (zone, year, month) lists every partition being rebuilt; one
-    that ends up with no rows gets a single marker row without a timestamp,
-    because a dynamic partition overwrite only replaces partitions it writes
-    to.  Readers skip the marker, so the partition reads as empty."""
+    A partition that ends up with no rows gets a single marker row without a
+    timestamp, because a dynamic partition overwrite only replaces partitions it
+    writes to.  Readers skip the marker, so the partition reads as empty."""
     path = table_path(root, dataset)
     schema = S.LAKE_SCHEMAS[dataset]
     staging = join_path(staging_root or join_path(root, "_staging"), f"{dataset}-{uuid.uuid4().hex}")
     df.select(*S.stored_columns(dataset)).write.mode("overwrite").parquet(staging)
     staged = spark.read.schema(schema).parquet(staging)
-    if partitions is not None:
-        emptied = partitions.join(staged.select(*S.PARTITION_COLUMNS).distinct(), S.PARTITION_COLUMNS,
-                                  "left_anti")
-        markers = emptied.select(*[F.col(f.name) if f.name in S.PARTITION_COLUMNS
-                                   else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields])
-        staged = staged.unionByName(markers)
+    emptied = set(partitions) - set(touched_partitions(staged))
+    if emptied:
+        markers = spark.createDataFrame(sorted(emptied), T.StructType(S.PARTITION_FIELDS))
+        staged = staged.unionByName(markers, allowMissingColumns=True)
     (_writer(staged).mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .option("compression", "snappy").parquet(path))
     remove_own_folder(spark, staging)

@@ -212,6 +212,9 @@ def test_window_ingest_appends_and_audits(spark, landing, scratch, caplog):
     got = {(r["dataset"], r["zone"]): r["rows"] for r in out.collect()}
     assert got[("day_ahead_prices", "KEL_1")] == 2 and got[("day_ahead_prices", "OST")] == 1
     assert ("day_ahead_prices", "VAR") not in got
+    lake_jobs.window_ingest_all_zones(spark, landing, datetime(2026, 3, 1), datetime(2026, 3, 2), lake_root=root)
+    assert lake.read_table(spark, root, S.DAY_AHEAD).count() == 6           # appended twice ...
+    assert MarketInputs.from_lake(spark, landing, root).day_ahead.count() == 3          # ... and read once
     assert any("dataset=day_ahead_prices zone=KEL_1 rows=2" in m for m in caplog.messages)
     assert [r["record_id"] for r in lake.read_quarantine(spark, root).collect()] == [6]    # no readable time
 

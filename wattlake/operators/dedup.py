@@ -28,16 +28,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], payload: Sequence[str],
     order = delivery_order() if order is None else order
     win = F.max_by(F.struct(*[F.col(c) for c in payload]), order).alias("_latest")
     return df.groupBy(*keys).agg(win).select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in payload])
-
-
-def earliest_per_key(df: DataFrame, keys: Sequence[str], payload: Sequence[str],
-                     order: Column | None = None) -> DataFrame:
-    """One row per ``keys``: the payload of the earliest delivery."""
-    order = delivery_order() if order is None else order
-    win = F.min_by(F.struct(*[F.col(c) for c in payload]), order).alias("_first")
-    return df.groupBy(*keys).agg(win).select(*keys, *[F.col(f"_first.{c}").alias(c) for c in payload])
-
-
-def keep_last_in_batch(df: DataFrame, keys: Sequence[str], payload: Sequence[str]) -> DataFrame:
-    """Within each batch, the last arriving row (highest ``record_id``) per key."""
-    return latest_per_key(df, ["batch_id", *keys], payload, order=F.col("record_id"))

@@ -13,8 +13,8 @@ Each clean table is the output of one aggregation keyed by
 instead of shuffling again.
 
 ``MarketInputs.from_lake`` serves the same tables from an ingested lake
-instead, so repeated analyses read the stored, deduplicated tables (with
-partition pruning) rather than re-running the ingest rules.
+instead, so repeated analyses read the stored tables (with partition pruning),
+one row per zone and hour, rather than re-running the ingest rules.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattlake import schemas as S
 from wattlake.operators import ingest
+from wattlake.operators.dedup import latest_per_key
 from wattlake.operators.dimension import known_zones
 from wattlake.settings import use_utc
 from wattlake.sources import feeds, lake
@@ -74,7 +75,11 @@ class MarketInputs:
         """Clean rows with lineage (stored layout)."""
         if dataset not in self._clean:
             if self.lake_root is not None:
-                self._clean[dataset] = lake.read_table(self.spark, self.lake_root, dataset)
+                # window runs append, so overlapping ones store an hour more than once
+                stored = lake.read_table(self.spark, self.lake_root, dataset)
+                keys = ["timestamp", *S.PARTITION_COLUMNS]
+                payload = [c for c in S.stored_columns(dataset) if c not in keys]
+                self._clean[dataset] = latest_per_key(stored, keys, payload).select(*S.stored_columns(dataset))
             else:
                 self._clean[dataset] = ingest.CLEANERS[dataset](self.checked(dataset))
         return self._clean[dataset]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.arrays import byte_table, covered, mix, signed, text_blocks, texts_of, whole_windows, window_hashes
+from wattlake.llm.arrays import byte_table, covered, mix, text_blocks, texts_of, whole_windows, window_hashes
 from wattlake.llm.corpus import map_blocks, numbered_texts
 
 WINDOW = 10

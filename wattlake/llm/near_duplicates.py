@@ -5,7 +5,8 @@ The join is exact: `segment_signatures` makes any two similar sets meet under a
 discards pairs that differ too much for certain, and the n-grams of the remaining pairs are compared.
 
 Groups of copies never turn into all their pairs.  Equal sets count as one.  In a first pass every set tries
-two partners; only sets that are still in different groups afterwards are compared in full.
+the partner that shares signatures with most other sets, usually the common origin of edited copies, and the one
+that looks closest; only sets that are still in different groups afterwards are compared in full.
 """
 
 from __future__ import annotations
@@ -56,16 +57,22 @@ def near_duplicate_groups(docs: DataFrame, keep: Sequence[str] = ("doc_id",), sh
     signed_sets = map_blocks(texts, _signing(shingle, percent), "key long, id long")
     near = _distinct_groups(met_elsewhere(signed_sets, lambda other, own: other != own).distinct()
                             .withColumnRenamed("id", "set")).checkpoint()
+    # how many sets each one meets, counted once for every signature
+    shared = (near.join(near.groupBy("key").agg(F.count("*").alias("met")), "key")
+              .groupBy("set").agg(F.sum("met").alias("met")))
+    sets_met = sets.join(shared, "set").select("set", "n", "coarse", "met").checkpoint()
 
     def links(labels: DataFrame | None, in_full: bool) -> DataFrame:
-        members = near.join(sets.select("set", "n", "coarse"), "set")
+        members = near.join(sets_met, "set")
         members = members.withColumn("label", F.col("set")) if labels is None else (
             members.join(labels, members["set"] == labels["id"], "left")
             .select(members["*"], F.coalesce("component", "set").alias("label")))
-        pairs = map_blocks(_compared_together(members), _possible_pairs(percent, not in_full), "a long, b long")
-        pairs = pairs.distinct() if in_full else (
-            pairs.groupBy("b").agg(F.array_distinct(F.array(F.min("a"), F.max("a"))).alias("partners"))
-            .select(F.explode("partners").alias("a"), "b"))
+        pairs = map_blocks(_compared_together(members), _possible_pairs(percent, not in_full),
+                           "a long, b long, met long, apart long")
+        if not in_full:
+            pairs = (pairs.groupBy("b").agg(F.array(F.max_by("a", F.struct("met", "a")), F.min_by("a", F.struct("apart", "a")))
+                                            .alias("partners")).select(F.explode("partners").alias("a"), "b"))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         return _verified(pairs, sets, texts, shingle, percent)
 
     linked = links(None, False).checkpoint()
@@ -154,15 +161,15 @@ def _distinct_groups(near: DataFrame) -> DataFrame:
 
 
 def _compared_together(members: DataFrame) -> DataFrame:
-    """Sort the members of each signature together; blocks of a large group meet pairwise."""
+    """Sort the members of each signature together, those that meet most sets first; blocks of a large group meet pairwise."""
     large = (members.groupBy("key").count().where(F.col("count") > BLOCK_MEMBERS)
              .select("key", F.ceil(F.col("count") / BLOCK_MEMBERS).alias("blocks")))
     spread = (members.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
               .withColumn("own", F.pmod(F.xxhash64("set"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
-                      "set", "n", "coarse", "label"))
-    return spread.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", "set")
+                      "set", "n", "coarse", "met", "label"))
+    return spread.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", F.desc("met"), "set")
 
 
 def parity_distance(left: pa.Array, right: pa.Array) -> np.ndarray:
@@ -189,14 +196,16 @@ def _may_link(n_a: np.ndarray, n_b: np.ndarray, distance: np.ndarray, percent: i
 
 
 def _possible_pairs(percent: int, one_partner: bool):
-    """Pairs a < b of different labels under one signature that the sketch cannot tell apart.
+    """Pairs (a, b) of different labels under one signature that the sketch cannot tell apart.
 
-    With one_partner, each set only names the first of them.
+    `met` is that of a, `apart` the number of differences that the sketch shows.  With one_partner, each set b
+    only names the first a.
     """
     def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
-        key, i, j, own, sets, n, label = (rows.column(c).to_numpy() for c in ("key", "i", "j", "own", "set", "n", "label"))
+        key, i, j, own, sets, n, met, label = (
+            rows.column(c).to_numpy() for c in ("key", "i", "j", "own", "set", "n", "met", "label"))
         coarse, found = rows.column("coarse"), []
-        partner = np.full(len(rows), -1)
+        partner, distance = np.full(len(rows), -1), np.zeros(len(rows), np.int64)
         left, step = np.arange(len(rows)), 0
         while True:
             step += 1
@@ -210,15 +219,18 @@ def _possible_pairs(percent: int, one_partner: bool):
                       & _may_link(n[left], n[right], np.abs(n[left] - n[right]), percent))
             a, b = left[wanted], right[wanted]
             if len(a):
-                close = _may_link(n[a], n[b], parity_distance(coarse.take(pa.array(a)), coarse.take(pa.array(b))), percent)
-                partner[b[close]] = a[close]
+                apart = parity_distance(coarse.take(pa.array(a)), coarse.take(pa.array(b)))
+                close = _may_link(n[a], n[b], apart, percent)
+                a, b, apart = a[close], b[close], apart[close]
+                partner[b], distance[b] = a, apart
                 if not one_partner:
-                    found.append(np.stack([sets[a[close]], sets[b[close]]]))
+                    found.append(np.stack([sets[a], sets[b], met[a], apart]))
         if one_partner:
             b = np.flatnonzero(partner >= 0)
-            found = [np.stack([sets[partner[b]], sets[b]])]
-        pairs = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *found], axis=1), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], ["a", "b"])
+            a = partner[b]
+            found = [np.stack([sets[a], sets[b], met[a], distance[b]])]
+        pairs = np.unique(np.concatenate([np.zeros((4, 0), np.int64), *found], axis=1), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(column) for column in pairs], ["a", "b", "met", "apart"])
 
     def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None

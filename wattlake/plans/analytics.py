@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wattlake import schemas as S
-from wattlake.operators import audit, kpis, market, series, spreads
+from wattlake.operators import audit, borders, dispatch, kpis, load_forecast, market, series, spreads
 from wattlake.operators.dimension import zone_attributes, zone_lookup as lookup_zones
 from wattlake.plans.inputs import MarketInputs
+from wattlake.sources.feeds import read_table
 
 
 def _all_checked(m: MarketInputs):
@@ -247,6 +248,26 @@ def daily_thermal_spreads(spark: SparkSession, source_dir: str) -> DataFrame:
     return spreads.daily_thermal_spreads(m.day_ahead, m.fuel_quotes)
 
 
+def plant_dispatch_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone and month: hours and margin at which a gas and a coal plant would run."""
+    m = MarketInputs(spark, source_dir)
+    fuels = dispatch.fuel_prices_by_day(m.fuel_quotes, read_table(spark, source_dir, "fuel_hubs"))
+    return dispatch.plant_dispatch(m.day_ahead, fuels)
+
+
+def border_congestion_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per border and month: congestion rent and hours of flow against the price spread."""
+    m = MarketInputs(spark, source_dir)
+    flows = borders.clean_flows(read_table(spark, source_dir, "cross_border_flows"), m.zones)
+    return borders.border_congestion(flows, m.day_ahead)
+
+
+def load_forecast_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone and month: how far the day-ahead load forecast missed the actual load."""
+    m = MarketInputs(spark, source_dir)
+    return load_forecast.load_forecast_accuracy(m.feed(S.LOAD), m.zones)
+
+
 # ----------------------------------------------------------- trading KPIs
 
 def negative_price_stats(spark: SparkSession, source_dir: str, start=None, end=None) -> DataFrame:

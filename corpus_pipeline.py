@@ -37,8 +37,10 @@ def _with_text(edited: DataFrame, docs: DataFrame, text: str) -> DataFrame:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Documents whose toxicity stays below the bound."""
+    """Documents whose toxicity stays below the bound; all of them if no document has a label to learn from."""
     weights = fit_toxicity(docs, read_table(spark, source_dir, "labels"))
+    if not weights.any():
+        return docs
     return score_toxicity(_packed(docs), weights, ["document"]).where(F.col("score") < TOXIC_FROM).select("document.*")
 
 

@@ -45,13 +45,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, that with the smallest id; texts without words all stay.
+    """One row of each group of near duplicates, that with the smallest id; texts without words all stay.
 
-    Rows that share an id are one document and stay or go together; so are all rows without an id.
+    Rows are told apart by id and text, so copies that share an id, or have none, are duplicates like others.
     """
-    ids = near_duplicate_groups(docs).select(F.coalesce("doc_id", F.lit(LAST_ID)).alias("id"), "component_id")
-    gone = ids.groupBy("id").agg(F.max(F.col("id") == F.col("component_id")).alias("first")).where("not first")
-    return docs.join(gone, F.coalesce(docs["doc_id"], F.lit(LAST_ID)) == gone["id"], "left_anti")
+    id_, text = F.coalesce("doc_id", F.lit(LAST_ID)), F.xxhash64(F.coalesce("text", F.lit("")))
+    marked = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text", F.struct(id_.alias("id"), text.alias("text")).alias("own"))
+    wordless = F.col("group").isNull()
+    equal = near_duplicate_groups(marked, ["own"]).groupBy("group", "own").agg(F.count("*").alias("rows"))
+    first = (equal.groupBy("group", F.when(wordless, F.col("own"))).agg(F.min(F.struct("own", "rows")).alias("first"))
+             .select("first.own", (~wordless & (F.col("first.rows") > 1)).alias("repeated")).checkpoint())
+    kept = marked.select("document", "own").join(first, "own")
+    # rows with the same id and text: any one will do, the smallest makes reruns agree
+    single = kept.where("repeated").groupBy("own").agg(F.min("document").alias("document"))
+    return kept.where("not repeated").select("document.*").union(single.select("document.*"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

@@ -13,3 +13,18 @@ def test_without_labels_no_document_counts_as_toxic(spark, scratch):
         kept = corpus_pipeline.drop_toxic(spark, docs, f"{scratch}/{name}")
         assert kept.columns == docs.columns
         assert sorted(kept.collect(), key=str) == sorted(docs.collect(), key=str)
+
+
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    near = "the river ran past a quiet town where people met to trade bread cloth and news of far places " * 3
+    rows = [(1, near, "a"), (1, near, "b"), (1, near + "today", "a"), (None, near, "a"),
+            (2, "seen once under this id", "a"), (2, "another text under this id", "a"),
+            (None, "no id but two copies", "a"), (None, "no id but two copies", "a"), (None, "no id and no copy", "a"),
+            (3, None, "a"), (3, None, "a"), (None, " ", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    found = [tuple(r) for r in kept.collect()]
+    assert sum((r[1] or "").startswith(near) for r in found) == 1
+    expected = rows[4:7] + rows[8:]
+    assert sorted((r for r in found if not (r[1] or "").startswith(near)), key=str) == sorted(expected, key=str)

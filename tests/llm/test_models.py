@@ -63,6 +63,54 @@ def test_context_tree_is_a_distribution_and_learns(spark):
     assert context and 10 ** model.log_chance(after) @ np.ones(256) == pytest.approx(1, abs=0.01)
 
 
+def plain_tree_scores(training: list[str], texts: list[str]) -> list[float]:
+    """log10 probabilities by the definition of context-tree weighting, one decision after another."""
+    def decisions(text: str):
+        data = bytes(5) + text.lower().encode() + b"\0"
+        for at in range(5, len(data)):
+            for bit in range(8):
+                path = (1 << bit) | (data[at] >> (8 - bit))
+                yield [(data[at - depth:at], path) for depth in range(6)], (data[at] >> (7 - bit)) & 1
+
+    counts: dict = {}
+    for text in training:
+        for nodes, one in decisions(text):
+            for node in nodes:
+                counts.setdefault(node, [0, 0])[one] += 1
+    longer: Counter = Counter()
+    share = {}
+    for node in sorted(counts, key=lambda node: -len(node[0])):
+        a, b = counts[node]
+        own = total = math.lgamma(a + 0.5) + math.lgamma(b + 0.5) - math.lgamma(a + b + 1) - math.log(math.pi)
+        if len(node[0]) < 5:
+            total = np.logaddexp(own, longer[node]) + math.log(0.5)
+        share[node] = 1 / (1 + math.exp(-30 if len(node[0]) == 5 else -min(30, max(-30, own - longer[node]))))
+        if node[0]:
+            longer[node[0][1:], node[1]] += total
+    scores = []
+    for text in texts:
+        score = 0.0
+        for nodes, one in decisions(text):
+            chance, rest, last = 0.0, 1.0, 0.5
+            for node in nodes:
+                if node not in counts:
+                    break
+                last = (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+                chance, rest = chance + rest * share[node] * last, rest * (1 - share[node])
+            chance += rest * last
+            score += math.log10(chance if one else 1 - chance)
+        scores.append(score)
+    return scores
+
+
+def test_context_tree_scores_use_every_trained_context(spark):
+    pick = random.Random(6)
+    texts = ["".join(pick.choices("abcdeé ", k=pick.randint(0, 90))) + sentence(pick, 12) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    scores = {r.doc_id: r.score for r in score_texts(docs, docs.where("doc_id < 120")).collect()}
+    assert [scores[i] for i in range(150)] == pytest.approx(plain_tree_scores(texts[:120], texts), rel=1e-4)
+
+
 def test_word_scores_match_plain_counts(spark):
     rows = [(1, "A b a"), (2, "b c"), (3, None), (3, None), (4, "a d D"), (4, "a d D")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattlake.llm.arrays import Texts, mix, text_blocks
+from wattlake.llm.arrays import Texts, text_blocks
 from wattlake.llm.corpus import map_blocks
 
 DEPTH = 5
@@ -165,19 +165,24 @@ def _weigh_short_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 class Model:
-    """The nodes of a context tree in a hash table that takes five bytes for each slot."""
+    """The nodes of a context tree, found by binary search."""
 
     def __init__(self, depth: np.ndarray, node: np.ndarray, chance: np.ndarray, odds: np.ndarray):
-        self.bits = max(10, int(np.ceil(np.log2(1.5 * max(1, len(node))))))
-        slots = 1 << self.bits
-        self.tag = np.zeros(slots, np.uint8)
-        self.chance, self.odds = np.zeros(slots, np.float16), np.zeros(slots, np.float16)
-        at, tag = self._slot(depth.astype(np.uint64), node)
-        self.tag[at], self.chance[at], self.odds[at] = tag, chance, odds
-
-    def _slot(self, depth, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        key = mix(node * np.uint64(DEPTH + 1) + depth)
-        return (key >> np.uint64(64 - self.bits)).astype(np.int64), (key & np.uint64(255)).astype(np.uint8) | np.uint8(1)
+        key = self._key(depth.astype(np.uint64), node)
+        order = np.argsort(key)
+        self.key, self.chance, self.odds = key[order], chance[order].astype(np.float32), odds[order].astype(np.float32)
+
+    @staticmethod
+    def _key(depth, node: np.ndarray) -> np.ndarray:
+        return node * np.uint64(DEPTH + 1) + depth
+
+    def _find(self, depth: int, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(place, whether it is there) of each node."""
+        if not len(self.key):
+            return np.zeros(len(node), np.int64), np.zeros(len(node), bool)
+        key = self._key(np.uint64(depth), node)
+        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
+        return at, self.key[at] == key
 
     def log_chance(self, grams: np.ndarray) -> np.ndarray:
         """log10 of the probability of each gram's byte after the bytes before it."""
@@ -191,9 +196,8 @@ class Model:
             mixed = np.zeros(len(grams))
             last = chance.copy()
             for depth in range(DEPTH + 1):
-                at, tag = self._slot(np.uint64(depth), ((context[open_] & np.uint64((1 << (8 * depth)) - 1)) << np.uint64(8)) | path[open_])
                 # a context that was never seen leaves the rest to the longest one that was
-                known = self.tag[at] == tag
+                at, known = self._find(depth, ((context[open_] & np.uint64((1 << (8 * depth)) - 1)) << np.uint64(8)) | path[open_])
                 at, open_ = at[known], open_[known]
                 own = 1 / (1 + np.exp(-self.chance[at].astype(float)))
                 share = rest[open_] / (1 + np.exp(-self.odds[at].astype(float)))

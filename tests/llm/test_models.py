@@ -9,8 +9,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from wattlake.llm.context_tree import train
-from wattlake.llm.arrays import texts_of
+from wattlake.llm.context_tree import GramChances
 from wattlake.llm.passage_quality import fit_quality, score_quality
 from wattlake.llm.quality_rules import judge_quality, text_statistics
 from wattlake.llm.source_mixing import mix_sources, sized_documents, target_words
@@ -52,15 +51,15 @@ def test_quality_finds_single_bad_passages(spark):
 def test_context_tree_is_a_distribution_and_learns(spark):
     pick = random.Random(3)
     docs = spark.createDataFrame([(i, sentence(pick, 60)) for i in range(60)], "doc_id long, text string")
-    model = train(docs)
-    import pyarrow as pa
-
-    known, noise = model.score(texts_of(pa.array([sentence(pick, 60), "".join(pick.choices("qxzjk#", k=300))])))
+    texts = spark.createDataFrame([(100, sentence(pick, 60)), (101, "".join(pick.choices("qxzjk#", k=300)))], docs.schema)
+    known, noise = (r.score for r in score_texts(texts, docs).orderBy("doc_id").collect())
     assert known > noise
     # the chances of all bytes after one context add up to one
-    context = int.from_bytes(b"quiet"[::-1], "big")
-    after = np.array([(int.from_bytes(bytes(reversed(b"quiet")), "little") << 8) | b for b in range(256)], np.uint64)
-    assert context and 10 ** model.log_chance(after) @ np.ones(256) == pytest.approx(1, abs=0.01)
+    context = int.from_bytes(b"quiet", "big")
+    after = spark.createDataFrame([((context << 8) | b, 1) for b in range(256)], "gram long, n long")
+    chances = GramChances(docs, after)
+    found = chances.of(chances.grams).collect()
+    assert len(found) == 256 and sum(10 ** r.chance for r in found) == pytest.approx(1, abs=0.01)
 
 
 def plain_tree_scores(training: list[str], texts: list[str]) -> list[float]:
@@ -103,11 +102,12 @@ def plain_tree_scores(training: list[str], texts: list[str]) -> list[float]:
     return scores
 
 
-def test_context_tree_scores_use_every_trained_context(spark):
+@pytest.mark.parametrize("frequent", [0, 500, 1 << 22])
+def test_context_tree_scores_use_every_trained_context(spark, frequent):
     pick = random.Random(6)
     texts = ["".join(pick.choices("abcdeé ", k=pick.randint(0, 90))) + sentence(pick, 12) for _ in range(150)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
-    scores = {r.doc_id: r.score for r in score_texts(docs, docs.where("doc_id < 120")).collect()}
+    scores = {r.doc_id: r.score for r in score_texts(docs, docs.where("doc_id < 120"), frequent_grams=frequent).collect()}
     assert [scores[i] for i in range(150)] == pytest.approx(plain_tree_scores(texts[:120], texts), rel=1e-4)
 
 

@@ -6,7 +6,8 @@ weighs its own estimate against the product of its longer contexts by how well e
 training text, so the mixture needs no tuning and adapts the context length to what the text supports.
 
 Counting runs over all training texts.  Nodes are then weighed from the longest contexts to the shortest;
-those whose contexts end in the same bytes lie in one partition.
+those whose contexts end in the same bytes lie in one partition.  The bytes to be scored are counted with them
+and meet the nodes of their long contexts there, so no task ever needs the whole tree.
 """
 
 from __future__ import annotations
@@ -22,8 +23,6 @@ from wattlake.llm.arrays import Texts, text_blocks
 from wattlake.llm.corpus import map_blocks
 
 DEPTH = 5
-#: Most nodes that a scoring task holds; beyond that, those seen least often are left to shorter contexts.
-MODEL_NODES = 6_000_000
 #: Contexts are gathered by their latest bytes, of which there are at most 256 ** SPLIT.
 SPLIT = 2
 
@@ -55,7 +54,7 @@ def byte_grams(texts: Texts) -> np.ndarray:
 
 
 def count_grams(texts: DataFrame) -> DataFrame:
-    """(gram, n) over all texts."""
+    """(gram, n) over all texts; a gram can have several rows, whose n add up."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams, counts = np.zeros(0, np.uint64), np.zeros(0, np.int64)
         for _, block in text_blocks(batches):
@@ -66,7 +65,7 @@ def count_grams(texts: DataFrame) -> DataFrame:
                 grams, counts = grams[:0], counts[:0]
         yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts)], ["gram", "n"])
 
-    return map_blocks(texts.select("text"), count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return map_blocks(texts.select("text"), count, "gram long, n long")
 
 
 def _summed(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -106,21 +105,21 @@ def decision_nodes(grams: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.nda
         nodes.append(found[0])
         zeros.append(found[1])
         ones.append(found[2])
-    return np.concatenate(nodes), np.concatenate(zeros), np.concatenate(ones)
+    return _summed(np.concatenate(nodes), np.concatenate(zeros), np.concatenate(ones))
 
 
 def weigh(nodes, zeros, ones, longer, depth: int, least: int):
     """Weigh the nodes of contexts of `depth` bytes down to those of `least` bytes.
 
     `longer` is the log-probability under the longer contexts of each node, None for the longest.  Returns the
-    weighed nodes (depth, node, zeros, ones, log-odds of the own estimate) and the sums for the next level.
+    levels (depth, nodes in order, chance of a one, weight of that estimate) and the sums for the next one.
     """
     found = []
     while True:
         own = _log_estimate(zeros, ones)
         odds = np.full(len(own), 30.0) if longer is None else np.clip(own - longer, -30, 30)
         total = own if longer is None else np.logaddexp(own, longer) + _HALF
-        found.append((np.full(len(nodes), depth), nodes, zeros, ones, odds))
+        found.append((depth, nodes, (ones + 0.5) / (zeros + ones + 1), 1 / (1 + np.exp(-odds))))
         if depth == 0:
             return found, None
         # the oldest byte of the context goes
@@ -131,13 +130,27 @@ def weigh(nodes, zeros, ones, longer, depth: int, least: int):
             return found, (nodes, zeros, ones, longer)
 
 
-_NODES = ("depth long, node long, zeros long, ones long, odds double")
+def bit_chances(levels: list[tuple], grams: np.ndarray, longer: np.ndarray) -> np.ndarray:
+    """Chance of each of the eight bits of every gram's byte, mixed over levels that go from long to short contexts.
 
-
-def _rows(depth, nodes, zeros, ones, odds) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.asarray(x)) for x in (depth, nodes.view(np.int64), zeros, ones, odds)],
-        ["depth", "node", "zeros", "ones", "odds"])
+    `longer` is that under still longer contexts.  NaN stands for contexts that were never seen, which leave
+    the decision to the longest one that was.
+    """
+    context, byte = grams >> np.uint64(8), grams & np.uint64(255)
+    chances = longer.astype(float)
+    for bit in range(8):
+        path = (np.uint64(1) << np.uint64(bit)) | (byte >> np.uint64(8 - bit))
+        one = (byte >> np.uint64(7 - bit)) & np.uint64(1) == 1
+        for depth, nodes, chance, weight in levels:
+            if not len(nodes):
+                continue
+            node = ((context & np.uint64((1 << (8 * depth)) - 1)) << np.uint64(8)) | path
+            at = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
+            known = np.flatnonzero(nodes[at] == node)
+            at, beyond = at[known], chances[known, bit]
+            own = np.where(one[known], chance[at], 1 - chance[at])
+            chances[known, bit] = np.where(np.isnan(beyond), own, weight[at] * own + (1 - weight[at]) * beyond)
+    return chances
 
 
 def _columns(batches: Iterator[pa.RecordBatch], names: tuple[str, ...]) -> list[np.ndarray]:
@@ -145,100 +158,78 @@ def _columns(batches: Iterator[pa.RecordBatch], names: tuple[str, ...]) -> list[
     return [np.concatenate([b.column(c).to_numpy() for b in parts]) if parts else np.zeros(0, np.int64) for c in names]
 
 
+#: Rows of a gram have its count and the eight chances under long contexts; those of a node, which go on to the
+#: short contexts, have the count 0 and its zeros, ones and log-probability.
+_WEIGHED = "key long, n long, numbers binary"
+
+
+def _packed(keys: np.ndarray, n: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
+    """One row for each key with its row of `numbers` as bytes."""
+    width = numbers.shape[1] * numbers.itemsize
+    offsets = np.arange(len(keys) + 1, dtype=np.int32) * np.int32(width)
+    data = pa.py_buffer(np.ascontiguousarray(numbers))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(keys.view(np.int64)), pa.array(n), pa.BinaryArray.from_buffers(pa.binary(), len(keys), [None, pa.py_buffer(offsets), data])],
+        ["key", "n", "numbers"])
+
+
+def _unpacked(column: pa.Array, kind: type, width: int) -> np.ndarray:
+    begin = column.offset * width
+    return np.frombuffer(column.buffers()[2], kind)[begin:begin + len(column) * width].reshape(-1, width)
+
+
 def _weigh_long_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Nodes of more than SPLIT bytes of context; what they add up to goes on with depth -1."""
-    grams, n = _columns(batches, ("gram", "n"))
-    if len(grams):
-        found, rest = weigh(*decision_nodes(grams.view(np.uint64), n), None, DEPTH, SPLIT + 1)
-        for level in found:
-            yield _rows(*level)
-        yield _rows(np.full(len(rest[0]), -1), *rest)
-
-
-def _weigh_short_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The nodes of SPLIT bytes of context and less, of which there are at most 256 ** (SPLIT + 1)."""
-    nodes, zeros, ones, longer = _columns(batches, ("node", "zeros", "ones", "odds"))
+    """Weigh the contexts of more than SPLIT bytes and look up the grams that are wanted."""
+    grams, n, wanted = _columns(batches, ("gram", "n", "wanted"))
+    grams, trained = grams.view(np.uint64), n > 0
+    levels, (nodes, zeros, ones, longer) = weigh(*decision_nodes(grams[trained], n[trained]), None, DEPTH, SPLIT + 1)
     if len(nodes):
-        summed = _summed(nodes.view(np.uint64), zeros, ones, longer)
-        for level in weigh(*summed, SPLIT, 0)[0]:
-            yield _rows(*level)
-
-
-class Model:
-    """The nodes of a context tree, found by binary search."""
-
-    def __init__(self, depth: np.ndarray, node: np.ndarray, chance: np.ndarray, odds: np.ndarray):
-        key = self._key(depth.astype(np.uint64), node)
-        order = np.argsort(key)
-        self.key, self.chance, self.odds = key[order], chance[order].astype(np.float32), odds[order].astype(np.float32)
-
-    @staticmethod
-    def _key(depth, node: np.ndarray) -> np.ndarray:
-        return node * np.uint64(DEPTH + 1) + depth
-
-    def _find(self, depth: int, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """(place, whether it is there) of each node."""
-        if not len(self.key):
-            return np.zeros(len(node), np.int64), np.zeros(len(node), bool)
-        key = self._key(np.uint64(depth), node)
-        at = np.minimum(np.searchsorted(self.key, key), len(self.key) - 1)
-        return at, self.key[at] == key
-
-    def log_chance(self, grams: np.ndarray) -> np.ndarray:
-        """log10 of the probability of each gram's byte after the bytes before it."""
-        context, byte = grams >> np.uint64(8), grams & np.uint64(255)
-        total = np.zeros(len(grams))
-        for bit in range(8):
-            path = (np.uint64(1) << np.uint64(bit)) | (byte >> np.uint64(8 - bit))
-            one = ((byte >> np.uint64(7 - bit)) & np.uint64(1)).astype(bool)
-            chance = np.full(len(grams), 0.5)
-            rest, open_ = np.ones(len(grams)), np.arange(len(grams))
-            mixed = np.zeros(len(grams))
-            last = chance.copy()
-            for depth in range(DEPTH + 1):
-                # a context that was never seen leaves the rest to the longest one that was
-                at, known = self._find(depth, ((context[open_] & np.uint64((1 << (8 * depth)) - 1)) << np.uint64(8)) | path[open_])
-                at, open_ = at[known], open_[known]
-                own = 1 / (1 + np.exp(-self.chance[at].astype(float)))
-                share = rest[open_] / (1 + np.exp(-self.odds[at].astype(float)))
-                mixed[open_] += share * own
-                rest[open_] -= share
-                last[open_] = own
-                if not len(open_):
-                    break
-            ones = mixed + rest * last
-            total += np.log10(np.clip(np.where(one, ones, 1 - ones), 1e-12, 1))
-        return total
-
-    def score(self, texts: Texts) -> np.ndarray:
-        """log10 probability of each text and its end."""
-        grams, at = np.unique(byte_grams(texts), return_inverse=True)
-        owner = np.repeat(np.arange(len(texts)), texts.sizes + 1)
-        return np.bincount(owner, self.log_chance(grams)[at], len(texts))
-
-
-def train(texts: DataFrame, most_nodes: int = MODEL_NODES) -> Model:
-    """Count and weigh the context tree of all texts; without any, every bit has an even chance.
-
-    All contexts are counted and weighed.  If there are more than `most_nodes`, the tasks that score hold the
-    ones seen most often.
+        yield _packed(nodes, np.zeros(len(nodes), np.int64), np.stack([zeros, ones, longer], axis=1).astype(float))
+    asked = np.flatnonzero(wanted)
+    asked = asked[np.argsort(grams[asked])]
+    for start in range(0, len(asked), _GRAMS_AT_ONCE):
+        part = asked[start:start + _GRAMS_AT_ONCE]
+        chances = bit_chances(levels, grams[part], np.full((len(part), 8), np.nan))
+        yield _packed(grams[part], wanted[part], chances.astype(np.float32))
+
+
+_GRAMS_AT_ONCE = 1 << 17
+
+
+class GramChances:
+    """The probability of each byte of some texts after the bytes before it, learned from all training texts.
+
+    `grams` has the columns key and n: every distinct gram of the texts and how often it occurs.
     """
-    latest = F.shiftright("gram", 8).bitwiseAND((1 << (8 * SPLIT)) - 1)
-    grams = count_grams(texts).repartition(latest)
-    nodes = map_blocks(grams, _weigh_long_contexts, _NODES).checkpoint()
-    short = map_blocks(nodes.where("depth < 0").repartition(1), _weigh_short_contexts, _NODES)
-    nodes = nodes.where("depth >= 0").union(short)
-    sizes = (nodes.groupBy(F.floor(F.log2(F.col("zeros") + F.col("ones"))).alias("size")).count()
-             .orderBy(F.desc("size")).collect())
-    least, held = 0, 0
-    for row in sizes:
-        held += row["count"]
-        if held > most_nodes:
-            least = 2 << int(row["size"])
-            break
-    # the estimator's log-odds of a one
-    chance = F.log((F.col("ones") + 0.5) / (F.col("zeros") + 0.5))
-    found = (nodes.where(F.col("zeros") + F.col("ones") >= least)
-             .select(F.col("depth").cast("byte"), "node", chance.cast("float").alias("chance"), F.col("odds").cast("float")).toArrow())
-    return Model(*[found.column(c).to_numpy() if c != "node" else found.column(c).to_numpy().view(np.uint64)
-                   for c in ("depth", "node", "chance", "odds")])
+
+    def __init__(self, training: DataFrame, wanted: DataFrame):
+        """`training` has a column text, `wanted` is what count_grams returns."""
+        none = F.lit(0).cast("long")
+        latest = F.shiftright("gram", 8).bitwiseAND((1 << (8 * SPLIT)) - 1).alias("latest")
+        counted = (count_grams(training).select(latest, "gram", "n", none.alias("wanted"))
+                   .union(wanted.select(latest, "gram", none, "n")).repartition("latest")
+                   .groupBy("latest", "gram").agg(F.sum("n").alias("n"), F.sum("wanted").alias("wanted")))
+        weighed = map_blocks(counted.select("gram", "n", "wanted"), _weigh_long_contexts, _WEIGHED).checkpoint()
+        self.grams = weighed.where("n > 0")
+        # contexts of SPLIT bytes: there are at most 256 ** (SPLIT + 1) nodes, however long the texts
+        short = weighed.where("n = 0").select("key", "numbers").toArrow().combine_chunks()
+        self._levels = []
+        if len(short):
+            rows = short.to_batches()[0]
+            zeros, ones, longer = _unpacked(rows.column("numbers"), np.float64, 3).T
+            nodes = rows.column("key").to_numpy().view(np.uint64)
+            self._levels = weigh(*_summed(nodes, zeros, ones, longer), SPLIT, 0)[0]
+
+    def of(self, grams: DataFrame) -> DataFrame:
+        """(gram, chance): log10 of the probability of some rows of `grams`; without training, all bits are even."""
+        levels = self._levels
+
+        def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for rows in batches:
+                if len(rows):
+                    longer = _unpacked(rows.column("numbers"), np.float32, 8)
+                    chances = bit_chances(levels, rows.column("key").to_numpy().view(np.uint64), longer)
+                    total = np.log10(np.clip(np.where(np.isnan(chances), 0.5, chances), 1e-12, 1)).sum(axis=1)
+                    yield pa.RecordBatch.from_arrays([rows.column("key"), pa.array(total)], ["gram", "chance"])
+
+        return map_blocks(grams, finish, "gram long, chance double")

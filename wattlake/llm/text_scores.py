@@ -1,7 +1,8 @@
 """Score documents with a context-tree language model beside a plain word-frequency model.
 
-Both learn from the training documents only.  The word model needs the count of every word of every text.
-The most frequent words, a fixed number, travel with the tasks; only the others are joined with their counts.
+Both learn from the training documents only.  The word model needs the count of every word of every text, the
+tree the chance of every byte after those before it.  The most frequent of both, a fixed number, travel with the
+tasks; only the others are joined with their counts and chances.
 """
 
 from __future__ import annotations
@@ -12,21 +13,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from wattlake.llm.arrays import SPACED, Texts, signed, text_blocks
-from wattlake.llm.context_tree import train
+from wattlake.llm.context_tree import GramChances, byte_grams, count_grams
 from wattlake.llm.corpus import map_blocks, numbered_texts
 from wattlake.settings import checkpoint_dir
 
 #: Words whose counts every task holds.
 FREQUENT_WORDS = 1 << 16
+#: Most byte grams whose chances every task holds.
+FREQUENT_GRAMS = 1 << 22
 #: Count added to every word.
 SMOOTHING = 0.1
 #: Stands for the end of a text.
 _END = np.uint64(0x5EED)
-#: Marks a row that counts how many equal rows a document has.
-_COPY = 0x5EEE
 
 
 def _tokens(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,7 +51,19 @@ def count_tokens(texts: DataFrame) -> DataFrame:
     return map_blocks(texts.select("text"), count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count"))
 
 
-def score_texts(docs: DataFrame, training: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def _least_frequent(sizes: DataFrame, most: int) -> int:
+    """The smallest `size` from which on there are at most so many rows."""
+    held, least = 0, 1 << 62
+    for row in sizes.groupBy("size").count().orderBy(F.desc("size")).collect():
+        held += row["count"]
+        if held > most:
+            break
+        least = row["size"]
+    return least
+
+
+def score_texts(docs: DataFrame, training: DataFrame, keep: Sequence[str] = ("doc_id",),
+                frequent_grams: int = FREQUENT_GRAMS) -> DataFrame:
     """The columns `keep` of every document, then n_tokens, n_known, train_tokens, base_score and score.
 
     The models learn from the documents in `training`, which may be some of `docs`.  Tokens are lower-cased words and
@@ -60,7 +72,6 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: Sequence[str] = ("do
     """
     checkpoint_dir(docs.sparkSession)
     training = numbered_texts(training)
-    model = train(training)
     counts = count_tokens(training).checkpoint()
     size = counts.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("distinct")).first()
     scale = float(np.log10(size.n + SMOOTHING * (size.distinct + 1)))
@@ -70,45 +81,61 @@ def score_texts(docs: DataFrame, training: DataFrame, keep: Sequence[str] = ("do
     known, known_count = known[order], frequent.column("count").to_numpy()[order]
 
     texts = numbered_texts(docs, keep).withColumn("own", F.xxhash64("id", "text"))
-
-    def split(block: Texts):
-        owner, token, n = _tokens(block)
-        at = np.minimum(np.searchsorted(known, token), max(0, len(known) - 1))
-        return owner, token, n, at, known[at] == token if len(known) else np.zeros(len(token), bool)
-
-    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, block in text_blocks(batches):
-            owner, token, n, _, is_known = split(block)
-            own = rows.column("own").to_numpy()
-            first = np.flatnonzero(~is_known)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.append(signed(token[first]), np.full(len(own), _COPY))),
-                 pa.array(np.append(own[owner[first]], own)), pa.array(np.append(n[first], np.ones(len(own), np.int64)))],
-                ["token", "own", "n"])
-
-    def frequent_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    chances = GramChances(training, count_grams(texts))
+    grams = chances.grams.withColumn("size", F.floor(8 * F.log2("n")))
+    least = _least_frequent(grams, frequent_grams)
+    held = chances.of(grams.where(F.col("size") >= least)).toArrow()
+    gram = held.column("gram").to_numpy().view(np.uint64)
+    order = np.argsort(gram)
+    gram, gram_chance = gram[order], held.column("chance").to_numpy()[order].astype(np.float32)
+
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """What the frequent words and grams add to each document, and a row for each of its others."""
         for rows, block in text_blocks(batches):
-            owner, _, n, at, is_known = split(block)
-            logs = np.log10(known_count[at[is_known]] + SMOOTHING) if len(known) else np.zeros(0)
-            total = np.bincount(owner, n, len(block))
-            found = np.bincount(owner[is_known], n[is_known], len(block))
-            base = np.bincount(owner[is_known], n[is_known] * logs, len(block))
+            docs, own = len(block), rows.column("own").to_numpy()
+            owner, token, n = _tokens(block)
+            at, is_known = _places(known, token)
+            logs = np.log10(known_count[at[is_known]] + SMOOTHING)
+            sums = [np.bincount(owner, n, docs).astype(np.int64), np.bincount(owner[is_known], n[is_known], docs).astype(np.int64),
+                    np.bincount(owner[is_known], n[is_known] * logs, docs).astype(float)]
+            found = byte_grams(block)
+            # in order, neighbouring searches touch the same part of the table
+            order = np.argsort(found)
+            found, gram_owner = found[order], np.repeat(np.arange(docs), block.sizes + 1)[order]
+            at, is_held = _places(gram, found)
+            sums.append(np.bincount(gram_owner[is_held], gram_chance[at[is_held]], docs).astype(float))
+            rare, rare_grams = np.flatnonzero(~is_known), np.flatnonzero(~is_held)
+            others = len(rare) + len(rare_grams)
+            part = pa.StructArray.from_arrays([pa.array(x) for x in sums], ["n_tokens", "found", "base", "score"])
             yield pa.RecordBatch.from_arrays(
-                [rows.column("own"), rows.column("row"), pa.array(total.astype(np.int64)), pa.array(found.astype(np.int64)),
-                 pa.array(base), pa.array(model.score(block))], ["own", "row", "n_tokens", "found", "base", "score"])
-
-    joined = map_blocks(texts.select("own", "text"), rare, "token long, own long, n long").join(counts, "token", "left")
-    copy = F.col("token") == _COPY
-    summed = (joined.groupBy("own").agg(
-        F.sum(F.when(copy, 1)).alias("copies"),
-        F.sum(F.when(~copy & F.col("count").isNotNull(), F.col("n"))).alias("found"),
-        F.sum(F.when(~copy, F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING))).alias("base"))
-        .select("own", (F.coalesce("found", F.lit(0)) / F.col("copies")).cast("long").alias("rare_found"),
-                (F.coalesce("base", F.lit(0)) / F.col("copies")).alias("rare_base")))
-    schema = StructType([StructField("own", LongType()), texts.schema["row"], StructField("n_tokens", LongType()),
-                         StructField("found", LongType()), StructField("base", DoubleType()), StructField("score", DoubleType())])
-    scored = map_blocks(texts.select("own", "text", "row"), frequent_part, schema)
-    return scored.join(summed, "own").select(
-        "row.*", "n_tokens", (F.col("found") + F.col("rare_found")).alias("n_known"),
-        F.lit(size.n).cast("long").alias("train_tokens"),
-        (F.col("base") + F.col("rare_base") - F.col("n_tokens") * scale).alias("base_score"), "score")
+                [pa.array(np.concatenate([own, signed(token[rare]), signed(found[rare_grams])])),
+                 pa.array(np.concatenate([own, own[owner[rare]], own[gram_owner[rare_grams]]])),
+                 pa.array(np.concatenate([np.ones(docs, np.int64), n[rare], np.ones(len(rare_grams), np.int64)])),
+                 pa.concat_arrays([part, pa.nulls(others, part.type)])], ["token", "own", "n", "part"])
+
+    rare_chances = chances.of(grams.where(F.col("size") < least))
+    values = (counts.select("token", "count", F.lit(None).cast("double").alias("chance"))
+              .union(rare_chances.select("gram", F.lit(None).cast("long"), "chance")))
+    looked_up = map_blocks(texts.select("own", "text"), look_up,
+                           "token long, own long, n long, part struct<n_tokens:bigint,found:bigint,base:double,score:double>")
+    word = F.col("part").isNull() & F.col("chance").isNull()
+    # equal rows of a document are summed together and share the sums
+    copies = F.count("part")
+    summed = looked_up.join(values, "token", "left").groupBy("own").agg(
+        (F.sum("part.n_tokens") / copies).cast("long").alias("n_tokens"),
+        (F.sum(F.coalesce("part.found", F.when(word & F.col("count").isNotNull(), F.col("n")), F.lit(0))) / copies)
+        .cast("long").alias("n_known"),
+        (F.sum(F.coalesce("part.base", F.when(word, F.col("n") * F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)), F.lit(0.0)))
+         / copies).alias("base"),
+        (F.sum(F.coalesce("part.score", F.col("chance"), F.lit(0.0))) / copies).alias("score"))
+    return texts.select("own", "row").join(summed, "own").select(
+        "row.*", "n_tokens", "n_known", F.lit(size.n).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * scale).alias("base_score"), "score")
+
+
+def _places(table: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(place in the ordered table, whether it is there) of each value."""
+    if not len(table):
+        return np.zeros(len(values), np.int64), np.zeros(len(values), bool)
+    at = np.minimum(np.searchsorted(table, values), len(table) - 1)
+    return at, table[at] == values

@@ -12,7 +12,7 @@ import pytest
 
 from wattlake.llm.near_duplicates import near_duplicate_groups
 from wattlake.llm.positional_index import build_postings, find_passages, phrases_of, proximity_matches
-from wattlake.llm.repeated_substrings import remove_repeated_substrings
+from wattlake.llm.repeated_substrings import GROUP_BYTES, remove_repeated_substrings
 from wattlake.llm.repeated_windows import remove_repeated_windows
 
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
@@ -70,7 +70,8 @@ def test_repeated_windows_match_plain_loop(spark, rows):
             assert written[i].kept_text == (text or "")
 
 
-def test_repeated_substrings_match_plain_loop(spark, rows):
+@pytest.mark.parametrize("group_bytes", [0, 400, GROUP_BYTES])
+def test_repeated_substrings_match_plain_loop(spark, rows, group_bytes):
     first: dict = {}
     expected = {}
     for i, text, *_ in sorted(rows):
@@ -82,7 +83,7 @@ def test_repeated_substrings_match_plain_loop(spark, rows):
         spans = sum(p - 1 not in gone for p in gone)
         expected[i] = (len(data), len(gone), spans, bytes(b for p, b in enumerate(data) if p not in gone))
     docs = spark.createDataFrame(rows, SCHEMA).repartition(5)
-    result = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_substrings(docs).collect()}
+    result = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeated_substrings(docs, group_bytes=group_bytes).collect()}
     assert result == expected
 
 

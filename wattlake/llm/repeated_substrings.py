@@ -6,7 +6,8 @@ of windows with one representative.  Equal windows have equal representatives in
 
 Pieces that only repeat word for word count once, under the first document that holds them.  Where different
 pieces share a representative, `interval_expansion` orders their suffixes and finds the windows they have in
-common.
+common.  If such pieces are too many for one task, as around a phrase that very many documents hold, their
+windows meet one by one instead.
 """
 
 from __future__ import annotations
@@ -19,36 +20,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.llm.arrays import Texts, byte_hashes, covered, distinct_pairs, of_document, signed, text_blocks, texts_of
-from wattlake.llm.corpus import listed, map_blocks, numbered_texts
+from wattlake.llm.corpus import listed, map_blocks, met_elsewhere, numbered_texts
 from wattlake.llm.interval_expansion import common_prefix_groups
 
 LENGTH, GRAM = 50, 20
-#: Bytes of pieces whose suffixes are ordered together; a larger group stays whole.
+#: Bytes of pieces whose suffixes are ordered together; the windows of a larger group are spread over all tasks.
 GROUP_BYTES = 2 << 20
 
 _RESULT = "struct<n_bytes:bigint,n_removed:bigint,n_spans:bigint,kept:binary>"
 
 
-def remove_repeated_substrings(docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def remove_repeated_substrings(docs: DataFrame, keep: Sequence[str] = ("doc_id",), group_bytes: int = GROUP_BYTES) -> DataFrame:
     """The columns `keep` of every document, then n_bytes, n_removed, n_spans and kept (the remaining bytes).
 
     A null text is empty.  Rows with the same id never remove each other's bytes; a null id counts as the
     largest.  Cuts may fall inside a character, so `kept` is binary.
     """
     texts = numbered_texts(docs, keep)
-    pieces = map_blocks(texts.select("id", "text"), _pieces, "key long, piece long, id long")
+    pieces = map_blocks(texts.select("id", "text"), _pieces, "key long, piece long, id long, size int")
     mine, theirs = pieces.alias("mine"), pieces.alias("theirs")
     shared = mine.join(theirs, (F.col("mine.key") == F.col("theirs.key")) & (F.col("mine.id") != F.col("theirs.id")), "left_semi")
     of_key, of_piece = Window.partitionBy("key"), Window.partitionBy("key", "piece")
     judged = (shared.withColumn("first", F.min("id").over(of_piece))
               .withColumn("varied", F.min("piece").over(of_key) != F.max("piece").over(of_key))
+              .withColumn("large", F.sum(F.when(F.col("id") == F.col("first"), F.col("size"))).over(of_key) > group_bytes)
               .where("id > first or varied")
               .groupBy("id").agg(F.collect_list(F.when(F.col("id") > F.col("first"), F.col("piece"))).alias("repeated"),
-                                 F.collect_list(F.when(F.col("id") == F.col("first"), F.col("piece"))).alias("open")))
-    varied = map_blocks(texts.join(judged.where(F.size("open") > 0).withColumnRenamed("open", "keys").drop("repeated"), "id"),
-                        _texts_of_pieces, "key long, id long, piece binary")
+                                 F.collect_list(F.expr("if(id = first and not large, piece, null)")).alias("open"),
+                                 F.collect_list(F.expr("if(id = first and large, piece, null)")).alias("spread")))
+
+    def holding(pieces: str) -> DataFrame:
+        return texts.join(judged.where(F.size(pieces) > 0).select("id", F.col(pieces).alias("keys")), "id")
+
+    varied = map_blocks(holding("open"), _texts_of_pieces, "key long, id long, piece binary")
     windows = map_blocks(varied.repartition("key").sortWithinPartitions("key"), _repeated_windows, "key long, id long")
-    keys = (judged.select("id", F.explode("repeated").alias("key")).union(windows.select("id", "key"))
+    spread = met_elsewhere(map_blocks(holding("spread"), _windows_of_pieces, "key long, id long"), lambda other, own: other < own)
+    keys = (judged.select("id", F.explode("repeated").alias("key")).union(windows.select("id", "key")).union(spread.select("id", "key"))
             .groupBy("id").agg(F.collect_list("key").alias("keys")))
     cut = F.arrow_udf(_without_repeats, _RESULT)
     return texts.join(keys, "id", "left").select("row", cut("text", "keys").alias("cut")).select("row.*", "cut.*")
@@ -82,11 +89,11 @@ def _runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The distinct pieces of each document."""
     for rows, texts in text_blocks(batches):
-        doc, key, _, _, piece = _runs(texts)
+        doc, key, begin, end, piece = _runs(texts)
         first = distinct_pairs(doc, piece)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(signed(key[first])), pa.array(signed(piece[first])), pa.array(rows.column("id").to_numpy()[doc[first]])],
-            ["key", "piece", "id"])
+            [pa.array(signed(key[first])), pa.array(signed(piece[first])), pa.array(rows.column("id").to_numpy()[doc[first]]),
+             pa.array((end - begin)[first].astype(np.int32))], ["key", "piece", "id", "size"])
 
 
 def _texts_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,6 +109,18 @@ def _texts_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             ["key", "id", "piece"])
 
 
+def _windows_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct windows of the wanted pieces of each document."""
+    for rows, texts in text_blocks(batches):
+        doc, _, begin, end, piece = _runs(texts)
+        wanted = np.isin(of_document(doc, piece), of_document(*listed(rows.column("keys"))))
+        start = np.flatnonzero(covered(begin[wanted], end[wanted] - begin[wanted] - LENGTH + 1, len(texts.data)))
+        owner, found = np.searchsorted(texts.offsets, start, "right") - 1, byte_hashes(texts, start, start + LENGTH)
+        first = distinct_pairs(owner, found)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(signed(found[first])), pa.array(rows.column("id").to_numpy()[owner[first]])], ["key", "id"])
+
+
 def _repeated_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(window hash, id) of the windows that a smaller id under the same key holds too."""
     rest: list[pa.RecordBatch] = []

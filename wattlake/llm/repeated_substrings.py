@@ -44,7 +44,8 @@ def remove_repeated_substrings(docs: DataFrame, keep: Sequence[str] = ("doc_id",
     judged = (shared.withColumn("first", F.min("id").over(of_piece))
               .withColumn("varied", F.min("piece").over(of_key) != F.max("piece").over(of_key))
               .withColumn("large", F.sum(F.when(F.col("id") == F.col("first"), F.col("size"))).over(of_key) > group_bytes)
-              .where("id > first or varied")
+              # `large` adds nothing here, but all uses below then read the same columns and share one shuffle
+              .where("id > first or varied or large")
               .groupBy("id").agg(F.collect_list(F.when(F.col("id") > F.col("first"), F.col("piece"))).alias("repeated"),
                                  F.collect_list(F.expr("if(id = first and not large, piece, null)")).alias("open"),
                                  F.collect_list(F.expr("if(id = first and large, piece, null)")).alias("spread")))

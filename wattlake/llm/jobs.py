@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wattlake.llm.fill_in_middle import original_text, rearrange_texts
+from wattlake.llm.filter_audit import audit_filters
 from wattlake.llm.labelled import share_of_ids
 from wattlake.llm.near_duplicates import near_duplicate_groups
 from wattlake.llm.passage_quality import fit_quality, score_quality
@@ -13,6 +15,7 @@ from wattlake.llm.quality_rules import judge_quality, text_statistics
 from wattlake.llm.repeated_substrings import remove_repeated_substrings
 from wattlake.llm.repeated_windows import remove_repeated_windows
 from wattlake.llm.source_mixing import mix_sources, sized_documents
+from wattlake.llm.subword_pieces import encode_texts
 from wattlake.llm.text_scores import score_texts
 from wattlake.llm.toxicity import fit_toxicity, score_toxicity
 from wattlake.llm.url_filter import judge_urls
@@ -97,3 +100,23 @@ def repeated_substring_removal(spark: SparkSession, source_dir: str) -> DataFram
     """Per document: bytes, bytes removed because an earlier document holds them, and a digest of the rest."""
     cut = remove_repeated_substrings(read_table(spark, source_dir, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def subword_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: number and digest of its subword ids, and a digest of the text that they decode to."""
+    encoded = encode_texts(read_table(spark, source_dir, "documents"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), ",")
+    return encoded.select("row.doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"), "agrees")
+
+
+def fill_in_middle(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per document: how it was cut and rearranged, and digests of the example and of the text restored from it."""
+    made = rearrange_texts(read_table(spark, source_dir, "documents"))
+    return made.select("row.doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256",
+                       F.sha2(original_text("output", "form"), 256).alias("restored_sha256"))
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per source, order of the text filters and step: documents kept and removed, and what each filter adds."""
+    return audit_filters(read_table(spark, source_dir, "documents"), read_table(spark, source_dir, "labels"))

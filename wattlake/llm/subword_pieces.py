@@ -4,8 +4,8 @@ A text starts as single characters.  An agenda holds the adjacent pairs that tog
 vocabulary; the pair with the highest score is merged first, the leftmost of equals, and the merged piece may form
 new pairs with its neighbours.  What no piece covers becomes bytes.
 
-No piece goes on after a word into the space that follows, so the stretches between can be encoded apart, and a task
-runs the agenda only once for each word that it meets.
+No piece goes on after a word into the space that follows, so the stretches between can be encoded apart, and within
+them letters apart from punctuation.  A task runs the agenda only once for each of these parts that it meets.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ from wattlake.llm.corpus import map_blocks, numbered_texts
 MODEL_NAME = "piece_bpe_32k.model"
 #: The mark that stands for a space in pieces.
 SPACE = "▁"
+#: Letters and digits, without raised and lowered ones, and all other characters.
+_LETTER, _OTHER = r"[^\W_²³¹⁰-₟]", rf"(?:(?!{SPACE})[\W_²³¹⁰-₟])"
 #: Words whose pieces a task remembers; then it starts anew.  Longer stretches than KEPT_CHARS are not remembered.
 KEPT_WORDS, KEPT_CHARS = 600_000, 100
 
@@ -58,8 +60,12 @@ class PieceEncoder(dict):
         self._ids = {processor.id_to_piece(i): i for i in pieces
                      if i not in apart and not processor.is_control(i) and not processor.is_unknown(i)}
         self._costs = {piece: -processor.get_score(i) for piece, i in self._ids.items()}
-        crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._ids)
-        self._stretches = re.compile(".+" if crossing else f"{SPACE}*[^{SPACE}]+|{SPACE}+", re.DOTALL)
+        stretches, parts = f"{SPACE}*[^{SPACE}]+|{SPACE}+", f"{SPACE}*{_LETTER}+|{SPACE}*{_OTHER}+|{SPACE}+"
+        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self._ids):
+            stretches = parts = ".+"
+        elif any(re.search(f"{_LETTER}{_OTHER}|{_OTHER}{_LETTER}", piece) for piece in self._ids):
+            parts = ".+"
+        self._stretches, self._parts = re.compile(stretches, re.DOTALL), re.compile(parts, re.DOTALL)
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text."""
@@ -77,10 +83,9 @@ class PieceEncoder(dict):
         return self._stretches.findall(self._processor.normalize(text))
 
     def __missing__(self, stretch: str) -> tuple[int, ...]:
-        pieces = self.merged(stretch)
-        ids = tuple(chain.from_iterable(
-            (self._ids[piece],) if piece in self._ids else (self._bytes[b] for b in piece.encode()) for piece in pieces))
-        if stretch != SPACE:  # the one stretch that no text of its own leads to
+        parts = self._parts.findall(stretch)
+        ids = tuple(chain.from_iterable(map(self.__getitem__, parts) if len(parts) > 1 else map(self._ids_of, self.merged(stretch))))
+        if stretch[0] == SPACE and stretch != SPACE:  # other parts are seen as parts only
             self._new.append((stretch, ids))
         if len(stretch) <= KEPT_CHARS:
             if len(self) >= KEPT_WORDS:
@@ -88,6 +93,9 @@ class PieceEncoder(dict):
             self[stretch] = ids
         return ids
 
+    def _ids_of(self, piece: str) -> Sequence[int]:
+        return (self._ids[piece],) if piece in self._ids else [self._bytes[b] for b in piece.encode()]
+
     def merged(self, stretch: str) -> list[str]:
         """The pieces of a stretch when no adjacent pair can be merged any more."""
         symbols = list(stretch)

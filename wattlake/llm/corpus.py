@@ -42,6 +42,33 @@ def met_elsewhere(keys: DataFrame, other: Callable[[Column, Column], Column]) ->
                      & other(F.col("theirs.id"), F.col("mine.id")), "left_semi")
 
 
+#: Slots of `maybe_among`, a bit each: the filter takes 4 MiB whatever it holds.  BUCKET of them come in one row.
+FILTER_SLOTS, BUCKET = 1 << 25, 1 << 15
+
+
+def maybe_among(key: str, wanted: DataFrame) -> Column:
+    """True for every value of `key` that the only column of `wanted` holds, and by chance for some others.
+
+    Put before a join that settles the matter, it keeps rows without a partner out of the shuffle.  The more keys are
+    wanted, the fewer others it keeps out.
+    """
+    def slot(name: str) -> Column:
+        return F.pmod(F.xxhash64(F.col(name).cast("long")), F.lit(FILTER_SLOTS))
+
+    rows = (wanted.select(slot(wanted.columns[0]).alias("slot")).groupBy(F.floor(F.col("slot") / BUCKET).alias("bucket"))
+            .agg(F.bitmap_construct_agg(F.col("slot") % BUCKET).alias("bits")).collect())
+    bits = np.zeros((FILTER_SLOTS // BUCKET, BUCKET // 8), np.uint8)
+    for bucket, found in rows:
+        bits[bucket] = np.frombuffer(found, np.uint8)
+    bits = bits.reshape(-1)
+
+    def hit(slots: pa.Array) -> pa.Array:
+        at = slots.to_numpy()
+        return pa.array((bits[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool))
+
+    return F.arrow_udf(hit, "boolean")(slot(key))
+
+
 def keys_by_document(keys: DataFrame) -> DataFrame:
     """(id, keys): the keys of each document in one array, at most one for each place of its text."""
     return keys.groupBy("id").agg(F.collect_list("key").alias("keys"))

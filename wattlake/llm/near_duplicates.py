@@ -1,8 +1,8 @@
 """Link documents whose word n-gram sets are similar, and group what is linked.
 
 Two documents are linked if their sets of distinct n-grams have a Jaccard similarity of `percent` or more.
-The join is exact: `segment_signatures` makes any two similar sets meet under a signature, a parity sketch
-discards pairs that differ too much for certain, and the n-grams of the remaining pairs are compared.
+The join is exact: `segment_signatures` makes any two similar sets meet under a signature, the task in which they
+meet discards pairs whose parity sketches differ too much for certain, and the n-grams of the others are compared.
 
 Groups of copies never turn into all their pairs.  Equal sets count as one.  In a first pass every set tries
 the partner that shares signatures with most other sets, usually the common origin of edited copies, and the one
@@ -30,7 +30,7 @@ from wattlake.llm.arrays import (
     window_hashes,
 )
 from wattlake.llm.components import connected_components
-from wattlake.llm.corpus import map_blocks, met_elsewhere, numbered_texts
+from wattlake.llm.corpus import map_blocks, maybe_among, met_elsewhere, numbered_texts
 from wattlake.llm.segment_signatures import signatures
 from wattlake.settings import checkpoint_dir
 
@@ -38,6 +38,8 @@ SHINGLE = 5
 PERCENT = 80
 #: Members of a signature that one comparison takes; larger groups are compared block by block.
 BLOCK_MEMBERS = 4096
+#: Bits of a sketch for each element of its set.
+SKETCH_BITS = 4
 
 
 def near_duplicate_groups(docs: DataFrame, keep: Sequence[str] = ("doc_id",), shingle: int = SHINGLE,
@@ -51,8 +53,8 @@ def near_duplicate_groups(docs: DataFrame, keep: Sequence[str] = ("doc_id",), sh
     checkpoint_dir(docs.sparkSession)
     texts, kept = numbered_texts(docs), numbered_texts(docs, keep)
     sized = map_blocks(kept, _sizes(shingle), StructType([*_SIZES, kept.schema["row"]]))
-    sets = (map_blocks(texts, _sketches(shingle), StructType([*_SIZES, *_SKETCHES])).where("n > 0").groupBy("set")
-            .agg(F.min(F.struct("id", "n", "coarse", "fine")).alias("first")).select("set", "first.*").checkpoint())
+    sets = (map_blocks(texts, _sketches(shingle), StructType([*_SIZES, StructField("sketch", BinaryType())])).where("n > 0")
+            .groupBy("set").agg(F.min(F.struct("id", "n", "sketch")).alias("first")).select("set", "first.*").checkpoint())
 
     signed_sets = map_blocks(texts, _signing(shingle, percent), "key long, id long")
     near = _distinct_groups(met_elsewhere(signed_sets, lambda other, own: other != own).distinct()
@@ -60,7 +62,7 @@ def near_duplicate_groups(docs: DataFrame, keep: Sequence[str] = ("doc_id",), sh
     # how many sets each one meets, counted once for every signature
     shared = (near.join(near.groupBy("key").agg(F.count("*").alias("met")), "key")
               .groupBy("set").agg(F.sum("met").alias("met")))
-    sets_met = sets.join(shared, "set").select("set", "n", "coarse", "met").checkpoint()
+    sets_met = sets.join(shared, "set").select("set", "n", "sketch", "met").checkpoint()
 
     def links(labels: DataFrame | None, in_full: bool) -> DataFrame:
         members = near.join(sets_met, "set")
@@ -104,13 +106,13 @@ def shingle_sets(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.
     return owner, value, sizes, mix(total[ends] - total[ends - sizes] + sizes.astype(np.uint64))
 
 
-def _parities(owner: np.ndarray, value: np.ndarray, sizes: np.ndarray, bits_each: float) -> pa.Array:
+def _parities(owner: np.ndarray, value: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """A bit field per set whose bits tell whether an odd number of elements fell on them.
 
     Each element that only one of two sets has changes one bit, so the fields differ in no more bits than
-    the sets in elements.  The length is a power of two near bits_each for every element.
+    the sets in elements.  The length is a power of two near SKETCH_BITS for every element.
     """
-    bits = 1 << np.ceil(np.log2(np.maximum(64, sizes * bits_each))).astype(np.int64)
+    bits = 1 << np.ceil(np.log2(np.maximum(64, sizes * SKETCH_BITS))).astype(np.int64)
     to = np.cumsum(bits)
     place = (to - bits)[owner] + (value & (bits[owner] - 1).astype(np.uint64)).astype(np.int64)
     odd = np.bincount(place, minlength=int(to[-1]) if len(to) else 0) & 1
@@ -120,7 +122,6 @@ def _parities(owner: np.ndarray, value: np.ndarray, sizes: np.ndarray, bits_each
 
 
 _SIZES = [StructField(name, LongType()) for name in ("id", "n", "set")]
-_SKETCHES = [StructField(name, BinaryType()) for name in ("coarse", "fine")]
 
 
 def _sizes(shingle: int):
@@ -134,13 +135,12 @@ def _sizes(shingle: int):
 
 
 def _sketches(shingle: int):
-    """(id, n, set, coarse, fine): the same with two parity fields."""
+    """(id, n, set, sketch): the same with a parity field."""
     def sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches):
             owner, value, n, fingerprint = shingle_sets(block, shingle)
             yield pa.RecordBatch.from_arrays(
-                [rows.column("id"), pa.array(n), pa.array(signed(fingerprint)),
-                 _parities(owner, value, n, 1), _parities(owner, value, n, 4)], ["id", "n", "set", "coarse", "fine"])
+                [rows.column("id"), pa.array(n), pa.array(signed(fingerprint)), _parities(owner, value, n)], ["id", "n", "set", "sketch"])
     return sketches
 
 
@@ -168,7 +168,7 @@ def _compared_together(members: DataFrame) -> DataFrame:
               .withColumn("own", F.pmod(F.xxhash64("set"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
               .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
-                      "set", "n", "coarse", "met", "label"))
+                      "set", "n", "sketch", "met", "label"))
     return spread.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", F.desc("met"), "set")
 
 
@@ -204,7 +204,7 @@ def _possible_pairs(percent: int, one_partner: bool):
     def compare(rows: pa.RecordBatch) -> pa.RecordBatch:
         key, i, j, own, sets, n, met, label = (
             rows.column(c).to_numpy() for c in ("key", "i", "j", "own", "set", "n", "met", "label"))
-        coarse, found = rows.column("coarse"), []
+        sketches, found = rows.column("sketch"), []
         partner, distance = np.full(len(rows), -1), np.zeros(len(rows), np.int64)
         left, step = np.arange(len(rows)), 0
         while True:
@@ -219,7 +219,7 @@ def _possible_pairs(percent: int, one_partner: bool):
                       & _may_link(n[left], n[right], np.abs(n[left] - n[right]), percent))
             a, b = left[wanted], right[wanted]
             if len(a):
-                apart = parity_distance(coarse.take(pa.array(a)), coarse.take(pa.array(b)))
+                apart = parity_distance(sketches.take(pa.array(a)), sketches.take(pa.array(b)))
                 close = _may_link(n[a], n[b], apart, percent)
                 a, b, apart = a[close], b[close], apart[close]
                 partner[b], distance[b] = a, apart
@@ -249,10 +249,7 @@ def _possible_pairs(percent: int, one_partner: bool):
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The pairs (a, b) that are linked: by finer sketches first, then by their n-grams themselves."""
-    def close(n_a: pa.Array, n_b: pa.Array, fine_a: pa.Array, fine_b: pa.Array) -> pa.Array:
-        return pa.array(_may_link(n_a.to_numpy(), n_b.to_numpy(), parity_distance(fine_a, fine_b), percent))
-
+    """The pairs (a, b) that are linked, by their n-grams themselves."""
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, block in text_blocks(batches):
             yield pa.RecordBatch.from_arrays(
@@ -274,11 +271,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle: int,
                 found.append(100 * common >= percent * (a[2] + b[2] - common))
         return pa.array(np.concatenate(found) if found else np.zeros(0, bool))
 
-    a, b = (sets.select(*[F.col(c).alias(f"{c}_{side}") for c in ("set", "n", "fine")]) for side in "ab")
-    near = (pairs.join(a, F.col("a") == F.col("set_a")).join(b, F.col("b") == F.col("set_b"))
-            .where(F.arrow_udf(close, "boolean")("n_a", "n_b", "fine_a", "fine_b")).select("a", "b").checkpoint())
-    wanted = near.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "id"), "set")
-    texts = map_blocks(texts.join(wanted.select("id").distinct(), "id", "left_semi"), contents, "set long, text string")
+    near = pairs.checkpoint()
+    wanted = near.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "id"), "set").select("id").distinct()
+    texts = map_blocks(texts.where(maybe_among("id", wanted)).join(wanted, "id", "left_semi"), contents, "set long, text string")
     text = [texts.toDF(f"set_{side}", f"text_{side}") for side in "ab"]
     return (near.join(text[0], F.col("a") == F.col("set_a")).join(text[1], F.col("b") == F.col("set_b"))
             .where(F.arrow_udf(linked, "boolean")("text_a", "text_b")).select("a", "b"))

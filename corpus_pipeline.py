@@ -10,10 +10,12 @@ Rows may hold nulls.  A null text counts as empty and leaves a stage that edits
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattlake.llm.corpus import LAST_ID
+from wattlake.llm.corpus import LAST_ID, maybe_among
 from wattlake.llm.jobs import TOXIC_FROM
 from wattlake.llm.near_duplicates import near_duplicate_groups
 from wattlake.llm.positional_index import find_passages
@@ -50,15 +52,20 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     Rows are told apart by id and text, so copies that share an id, or have none, are duplicates like others.
     """
     id_, text = F.coalesce("doc_id", F.lit(LAST_ID)), F.xxhash64(F.coalesce("text", F.lit("")))
-    marked = docs.select(F.struct(*docs.columns).alias("document"), "doc_id", "text", F.struct(id_.alias("id"), text.alias("text")).alias("own"))
-    wordless = F.col("group").isNull()
-    equal = near_duplicate_groups(marked, ["own"]).groupBy("group", "own").agg(F.count("*").alias("rows"))
-    first = (equal.groupBy("group", F.when(wordless, F.col("own"))).agg(F.min(F.struct("own", "rows")).alias("first"))
-             .select("first.own", (~wordless & (F.col("first.rows") > 1)).alias("repeated")).checkpoint())
-    kept = marked.select("document", "own").join(first, "own")
+    marked = (docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"), "doc_id", "text",
+                          F.struct(id_.alias("id"), text.alias("text")).alias("own")).withColumn("key", F.xxhash64("own")))
+    equal = (near_duplicate_groups(marked, ["own"]).where(F.col("group").isNotNull())
+             .groupBy("group", "own").agg(F.count("*").alias("rows")).checkpoint())
+    first = equal.groupBy("group").agg(F.min("own").alias("own")).withColumn("first", F.lit(True))
+    doubtful = (equal.join(first, ["group", "own"], "left").where("first is null or rows > 1")
+                .select("own", F.coalesce("first", F.lit(False)).alias("first")).checkpoint())
+    # most documents have no copies and stay without being shuffled
+    maybe = maybe_among("key", doubtful.select(F.xxhash64("own")))
+    settled = marked.where(maybe).select("document", "own").join(doubtful, "own", "left")
     # rows with the same id and text: any one will do, the smallest makes reruns agree
-    single = kept.where("repeated").groupBy("own").agg(F.min("document").alias("document"))
-    return kept.where("not repeated").select("document.*").union(single.select("document.*"))
+    single = settled.where("first").groupBy("own").agg(F.min("document").alias("document"))
+    return (marked.where(~maybe).select("document.*").union(settled.where("first is null").select("document.*"))
+            .union(single.select("document.*")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
@@ -72,11 +79,21 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, source_dir: str
     return _with_text(found, docs, "clean_text")
 
 
+def free_name(name: str, taken: Sequence[str]) -> str:
+    """The name, with an underscore for every column that already has it."""
+    while name.lower() in {c.lower() for c in taken}:
+        name += "_"
+    return name
+
+
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The documents that the mix takes, with the words taken and the slots of the schedule that take them."""
+    """The documents that the mix takes, with the words taken and the slots of the schedule that take them.
+
+    The two columns are named taken_words and taken_slots, with an underscore more if the documents have such a column.
+    """
     sized = sized_documents(docs, keep=docs.columns)
     return mix_sources(sized).where("taken > 0").select(F.struct("row.*").alias("document"), "taken", "slots").select(
-        "document.*", F.col("taken").alias("taken_words"), F.col("slots").alias("taken_slots"))
+        "document.*", *[F.col(c).alias(free_name(f"taken_{name}", docs.columns)) for c, name in (("taken", "words"), ("slots", "slots"))])
 
 
 STAGES = [

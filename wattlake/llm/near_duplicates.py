@@ -39,7 +39,7 @@ PERCENT = 80
 #: Members of a signature that one comparison takes; larger groups are compared block by block.
 BLOCK_MEMBERS = 4096
 #: Bits of a sketch for each element of its set.
-SKETCH_BITS = 4
+SKETCH_BITS = 2
 
 
 def near_duplicate_groups(docs: DataFrame, keep: Sequence[str] = ("doc_id",), shingle: int = SHINGLE,
@@ -65,11 +65,9 @@ def near_duplicate_groups(docs: DataFrame, keep: Sequence[str] = ("doc_id",), sh
     sets_met = sets.join(shared, "set").select("set", "n", "sketch", "met").checkpoint()
 
     def links(labels: DataFrame | None, in_full: bool) -> DataFrame:
-        members = near.join(sets_met, "set")
-        members = members.withColumn("label", F.col("set")) if labels is None else (
-            members.join(labels, members["set"] == labels["id"], "left")
-            .select(members["*"], F.coalesce("component", "set").alias("label")))
-        pairs = map_blocks(_compared_together(members), _possible_pairs(percent, not in_full),
+        members = near.withColumn("label", F.col("set")) if labels is None else (
+            near.join(labels, near["set"] == labels["id"], "left").select("key", "set", F.coalesce("component", "set").alias("label")))
+        pairs = map_blocks(_compared_together(members, sets_met), _possible_pairs(percent, not in_full),
                            "a long, b long, met long, apart long")
         if not in_full:
             pairs = (pairs.groupBy("b").agg(F.array(F.max_by("a", F.struct("met", "a")), F.min_by("a", F.struct("apart", "a")))
@@ -160,16 +158,18 @@ def _distinct_groups(near: DataFrame) -> DataFrame:
     return near.join(members.groupBy("n", "x", "y").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
 
 
-def _compared_together(members: DataFrame) -> DataFrame:
-    """Sort the members of each signature together, those that meet most sets first; blocks of a large group meet pairwise."""
-    large = (members.groupBy("key").count().where(F.col("count") > BLOCK_MEMBERS)
-             .select("key", F.ceil(F.col("count") / BLOCK_MEMBERS).alias("blocks")))
-    spread = (members.join(large, "key", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-              .withColumn("own", F.pmod(F.xxhash64("set"), "blocks"))
+def _compared_together(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Sort the members of each signature together, those that meet most sets first; blocks of a large group meet pairwise.
+
+    Signatures whose members all have one label are left out.  The sketches join last, so they are shuffled once.
+    """
+    groups = (members.groupBy("key").agg(F.count("*").alias("n"), F.min("label").alias("low"), F.max("label").alias("high"))
+              .where("low < high").select("key", F.ceil(F.col("n") / BLOCK_MEMBERS).alias("blocks")))
+    spread = (members.join(groups, "key").withColumn("own", F.pmod(F.xxhash64("set"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own",
-                      "set", "n", "sketch", "met", "label"))
-    return spread.repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", F.desc("met"), "set")
+              .select("key", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), "own", "set", "label"))
+    return (spread.join(sets, "set").select("key", "i", "j", "own", "set", "n", "sketch", "met", "label")
+            .repartition("key", "i", "j").sortWithinPartitions("key", "i", "j", F.desc("met"), "set"))
 
 
 def parity_distance(left: pa.Array, right: pa.Array) -> np.ndarray:

@@ -92,8 +92,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> Dat
     The two columns are named taken_words and taken_slots, with an underscore more if the documents have such a column.
     """
     sized = sized_documents(docs, keep=docs.columns)
-    return mix_sources(sized).where("taken > 0").select(F.struct("row.*").alias("document"), "taken", "slots").select(
-        "document.*", *[F.col(c).alias(free_name(f"taken_{name}", docs.columns)) for c, name in (("taken", "words"), ("slots", "slots"))])
+    return mix_sources(sized).where("taken > 0").select(
+        *[F.col(f"row.`{c}`") for c in docs.columns], *[F.col(c).alias(free_name(f"taken_{name}", docs.columns)) for c, name in (("taken", "words"), ("slots", "slots"))])
 
 
 STAGES = [

@@ -18,11 +18,11 @@ GENERATION_SCHEMA = ("record_id bigint, batch_id bigint, ingested_at timestamp,
                      "bidding_zone string, psr_type string, measure string, mw double")
 ZONE_SCHEMA = "zone_code string, zone_name string, eic string, currency string, timezone string"
 
-# Zone dimension for the tests (names and identification codes are invented).
+# Zone dimension for the tests (all invented): a half-hour offset, a zone without summer time, other currencies.
 ZONES = [
-    ("KEL_1", "Lower Harbour Plain", "99X-HARBOUR----1", "EUR", "Europe/Berlin"),
-    ("OST", "Stone Hills", "99X-HILLS------2", "EUR", "Europe/Paris"),
-    ("VAR", "Windy Flats", "99X-FLATS------3", "EUR", "Europe/Amsterdam"),
+    ("VAR", "Half-hour clock", "00T-VAR", "INR", "Asia/Kolkata"),
+    ("KEL_1", "No summer time", "00T-KEL", "ISK", "Atlantic/Reykjavik"),
+    ("OST", "Summer time from April on", "00T-OST", "NZD", "Pacific/Auckland"),
 ]
 
 

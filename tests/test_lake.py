@@ -23,14 +23,15 @@ BATCHES_SCHEMA = ("batch_id bigint, dataset string, zone_requested string, windo
 
 @pytest.fixture()
 def landing(spark, scratch):
-    """A tiny landing folder: two zones, a revision, a negative price."""
+    """A tiny landing folder: a zone whose last hour belongs to March only in UTC and whose first hour is sent
+    twice, a second zone, and a row without a readable time."""
     later = T0 + timedelta(days=3)
-    da = [(1, 1, T0, "2026-03-01T10:00:00Z", "KEL_1", "47.15"),
+    da = [(6, 2, later, "soon", "KEL_1", "1"),
+          (5, 2, later, "2026-04-01T00:00:00+02:00", "KEL_1", "40"),
+          (4, 2, later, "2026-03-01 10:00:00", "KEL_1", "53"),
+          (3, 1, T0, "2026-03-01T15:30:00+05:30", "KEL_1", "52.5"),
           (2, 1, T0, "2026-03-01T11:00:00Z", "kel_1", "-8.25"),
-          (3, 1, T0, "2026-03-01T10:00:00Z", "OST", "91.30"),
-          (4, 2, later, "2026-03-01T10:00:00Z", "KEL_1", "53.00"),
-          (5, 2, later, "2026-04-01T00:00:00+02:00", "KEL_1", "40.00"),
-          (6, 2, later, "bad", "KEL_1", "1")]
+          (1, 1, T0, "2026-03-01T00:00:00+00:00", "OST", "0")]
     idp = [(1, 3, T0, "2026-03-01T10:00:00Z", "KEL_1", "60", "nan")]
     ld = [(1, 4, T0, "2026-03-01T10:00:00Z", "KEL_1", None, 100.0)]
     gen = [(1, 5, T0, "2026-03-01T10:00:00Z", "KEL_1", "Solar", "Actual Aggregated", 5.0)]
@@ -224,7 +225,7 @@ def test_restart_finds_uncovered_windows_and_reloads(spark, landing, scratch):
     open_w = lake_jobs.restart_unfinished_windows(spark, landing, lake_root=root)
     assert sorted(r["batch_id"] for r in open_w.collect()) == [8, 9]
     fr = lake.scan_zone(spark, root, S.DAY_AHEAD, "OST").collect()
-    assert [r["price_eur_mwh"] for r in fr] == [91.3]
+    assert [r["price_eur_mwh"] for r in fr] == [0.0]
     recorded = spark.read.parquet(os.path.join(root, "_batches")).collect()
     assert sorted(r["retry_of"] for r in recorded) == [8, 9]
     assert all(r["batch_id"] > 9 for r in recorded)
@@ -287,3 +288,58 @@ def test_analyses_from_the_stored_lake_match_recomputed(spark, landing, scratch)
 
     assert report(fresh) == report(stored)
     assert _rows(stored.generation) == _rows(fresh.generation)
+
+
+def _stored(spark, root):
+    rows = lake.read_table(spark, root, S.DAY_AHEAD)
+    return sorted((r.zone, r.timestamp, r.price_eur_mwh) for r in rows.collect())
+
+
+def test_compaction_keeps_the_latest_delivery_of_every_key(spark, scratch, monkeypatch):
+    hours = [datetime(2025, 1, 31, 22) + timedelta(hours=h) for h in range(4)]
+    for batch in (3, 1, 2):  # appended out of order; the last delivery is not the latest
+        rows = [(t, 100.0 * batch + h, T0 + timedelta(days=batch), batch, h, zone, "2025", t.strftime("%m"))
+                for h, t in enumerate(hours) for zone in ("KEL_1", "OST") if h != batch]
+        lake.append_table(spark.createDataFrame(rows, S.LAKE_SCHEMAS[S.DAY_AHEAD]), scratch, S.DAY_AHEAD)
+    expected = [(zone, t, price) for zone in ("KEL_1", "OST") for t, price in zip(hours, (300.0, 301.0, 302.0, 203.0))]
+
+    # the run stops after it has emptied one partition and rewritten another
+    replace = lake._replace_staged
+
+    def stopped(spark, staged, root, dataset):
+        rows = spark.read.schema(S.LAKE_SCHEMAS[dataset]).parquet(staged)
+        rows.where("zone = 'OST'").write.parquet(f"{scratch}/part")
+        replace(spark, f"{scratch}/part", root, dataset)
+        os.rename(f"{root}/{dataset}/zone=KEL_1/year=2025/month=01", f"{scratch}/lost")
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(lake, "_replace_staged", stopped)
+    with pytest.raises(RuntimeError):
+        lake_jobs.compact_lake(spark, scratch, [S.DAY_AHEAD])
+    monkeypatch.undo()
+    assert len(_stored(spark, scratch)) < 18
+    new = [(hours[0], 7.0, T0 + timedelta(days=9), 9, 1, "OST", "2025", "01")]
+    lake.append_table(spark.createDataFrame(new, S.LAKE_SCHEMAS[S.DAY_AHEAD]), scratch, S.DAY_AHEAD)
+
+    expected[4] = ("OST", hours[0], 7.0)
+    lake_jobs.compact_lake(spark, scratch, [S.DAY_AHEAD])
+    assert _stored(spark, scratch) == expected
+    files = sorted(spark.read.parquet(f"{scratch}/{S.DAY_AHEAD}").inputFiles())
+    assert len(files) == 4
+    again = lake_jobs.compact_lake(spark, scratch, [S.DAY_AHEAD]).collect()
+    assert {(r.zone, r.month, r.rows_before, r.rows_after, r.value_sum) for r in again} == {
+        ("KEL_1", "01", 2, 2, 601.0), ("KEL_1", "02", 2, 2, 505.0), ("OST", "01", 2, 2, 308.0), ("OST", "02", 2, 2, 505.0)}
+    assert sorted(spark.read.parquet(f"{scratch}/{S.DAY_AHEAD}").inputFiles()) == files
+    assert lake_jobs.compact_lake(spark, f"{scratch}/absent").count() == 0
+
+
+def test_default_window_ends_at_the_next_full_hour(spark, scratch):
+    """The latest clean time is 19:25; a rejected later row does not count."""
+    sent = [(1, 1, T0, "2026-03-04T19:25:00Z", "KEL_1", "5"), (2, 1, T0, "2026-03-01T20:00:00Z", "KEL_1", "6"),
+            (3, 1, T0, "2026-03-01T19:59:00Z", "KEL_1", "7"), (4, 1, T0, "2026-03-09T00:00:00Z", "KEL_1", "99999")]
+    folder = write_folder(spark, os.path.join(scratch, "landing"), {
+        "dayahead_feed": frame(spark, sent, DAY_AHEAD_SCHEMA), "intraday_feed": frame(spark, [], INTRADAY_SCHEMA),
+        "load_feed": frame(spark, [], LOAD_SCHEMA), "generation_feed": frame(spark, [], GENERATION_SCHEMA),
+        "zone_master": zone_master(spark)})
+    written = lake_jobs.window_ingest_all_zones(spark, folder, lake_root=f"{scratch}/lake").collect()
+    assert [(r.dataset, r.zone, r.rows) for r in written] == [(S.DAY_AHEAD, "KEL_1", 2)]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from wattlake import schemas as S
 from wattlake.functions.market import is_peak_hour, round_half_away, safe_ratio
+from wattlake.operators.quantiles import exact_percentiles
 
 CAPTURE_TECHS = ("solar", "wind_onshore", "wind_offshore")
 
@@ -106,14 +107,14 @@ def price_volatility(prices: DataFrame, by: Sequence[str] = ("zone",),
                      price: str = "price_eur_mwh") -> DataFrame:
     """Sample std, max - min and exact IQR (linear interpolation).
 
-    The exact percentile keeps a value -> count map per group, so its memory
-    follows the number of *distinct* prices of a zone (prices are quoted in
-    cents), not the number of rows; ``approx_price_quantiles`` is the bounded
-    alternative for unbounded value domains."""
-    q = F.percentile(F.col(price), F.array(F.lit(0.25), F.lit(0.75)))
-    df = prices.groupBy(*by).agg(
-        F.count(price).alias("_n"), F.stddev_samp(price).alias("std_dev"),
-        (F.max(price) - F.min(price)).alias("price_spread"), q.alias("_q"))
+    Quartiles come from running counts over ranges of prices, so no task holds all prices of a zone."""
+    spread = prices.groupBy(*by).agg(F.count(price).alias("_n"), F.stddev_samp(price).alias("std_dev"),
+                                     (F.max(price) - F.min(price)).alias("price_spread"))
+    if by:
+        df = spread.join(exact_percentiles(prices, by, price, (0.25, 0.75), "_q"), list(by), "left")
+    else:
+        whole = exact_percentiles(prices.withColumn("_all", F.lit(0)), ["_all"], price, (0.25, 0.75), "_q")
+        df = spread.withColumn("_all", F.lit(0)).join(whole, "_all", "left")
     empty = F.col("_n") == 0          # only a global result over no prices
 
     def zero_if_empty(c: Column) -> Column:
@@ -306,11 +307,9 @@ def residual_load_duration(residual: DataFrame, step_pct: int = 5) -> DataFrame:
     """Residual-load duration curve per zone: for exceed_pct = 0, step, ..., 100
     the residual load exceeded in that share of the zone's hours (the
     (100 - exceed_pct) percentile, linear interpolation), the capacity
-    dispatchable plants must cover.  One aggregation per zone; the exact
-    percentile keeps one entry per distinct residual value of a zone."""
-    points = list(range(0, 100 + 1, step_pct))
-    q = F.percentile(F.col("residual_load_mw"), F.array(*[F.lit((100 - p) / 100.0) for p in points]))
-    curve = residual.groupBy("zone").agg(q.alias("_curve"))
+    dispatchable plants must cover."""
+    shares = [(100 - p) / 100.0 for p in range(0, 100 + 1, step_pct)]
+    curve = exact_percentiles(residual, ["zone"], "residual_load_mw", shares, "_curve")
     return curve.select("zone", F.posexplode("_curve").alias("_i", "residual_load_mw")).select(
         "zone", (F.col("_i") * F.lit(step_pct)).cast("int").alias("exceed_pct"), "residual_load_mw")
 

@@ -7,10 +7,14 @@ collected.  Optional parameters default to the whole stored history.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattlake import schemas as S
 from wattlake.operators import audit, borders, dispatch, kpis, load_forecast, market, series, spreads
+from wattlake.operators.price_forecast import forecast_prices
 from wattlake.operators.dimension import zone_attributes, zone_lookup as lookup_zones
 from wattlake.plans.inputs import MarketInputs
 from wattlake.sources.feeds import read_table
@@ -368,3 +372,15 @@ def generation_fuel_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which raw production type fills each fuel column, per zone."""
     return audit.generation_fuel_mapping(MarketInputs(spark, source_dir).checked(S.GENERATION))
 
+
+
+def price_forecast(spark: SparkSession, source_dir: str, train_share: float = 0.75) -> DataFrame:
+    """Day-ahead prices of the last days beside their forecast, made from what was known on the day before.
+
+    The model learns from the first `train_share` of the days that the prices cover."""
+    m = MarketInputs(spark, source_dir)
+    first, last = m.day_ahead.agg(F.min(F.to_date("timestamp")), F.max(F.to_date("timestamp"))).first()
+    if first is None:
+        return m.day_ahead.select("timestamp", "zone", "price_eur_mwh", F.lit(0.0).alias("forecast_eur_mwh"))
+    train_until = first + timedelta(days=int(train_share * ((last - first).days + 1)))
+    return forecast_prices(m.day_ahead, market.residual_load(m.generation, m.load), train_until)

@@ -181,15 +181,17 @@ def range_closed(spark: SparkSession, source_dir: str, zone: str | None = None,
 # ------------------------------------------------------- scheduled window
 
 def covered_until(m: MarketInputs) -> datetime:
-    """End of the covered period: the hour after the latest valid timestamp
-    of any feed (one small aggregate per feed)."""
+    """End of the covered period: the first full hour after the latest timestamp
+    of the four clean tables (one small aggregate per table)."""
     latest = None
     for ds in S.DATASETS:
-        part = m.checked(ds).valid.select(F.max("timestamp").alias("t"))
+        part = m.clean(ds).agg(F.max("timestamp").alias("t"))
         latest = part if latest is None else latest.unionByName(part)
     last = latest.agg(F.max("t")).first()[0]
+    if last is None:
+        return datetime.now(timezone.utc)
     # a collected instant carries the clock zone of this machine
-    return last.astimezone(timezone.utc) + timedelta(hours=1) if last else datetime.now(timezone.utc)
+    return last.astimezone(timezone.utc).replace(minute=0, second=0, microsecond=0) + timedelta(hours=1)
 
 
 def window_ingest(spark: SparkSession, m: MarketInputs, lake_root: str, start, end) -> DataFrame:
@@ -335,6 +337,28 @@ def merge_delivery(spark: SparkSession, delivered: DataFrame, lake_root: str,
     return read_public(spark, lake_root, dataset)
 
 
+# ------------------------------------------------------------- compaction
+
+def compact_lake(spark: SparkSession, lake_root: str, datasets: Iterable[str] = S.DATASETS) -> DataFrame:
+    """Store every key of the tables once, and each partition in few files.
+
+    Of repeated keys the latest delivery stays.  Only partitions that need it are rewritten, so a second run
+    changes nothing.  Returns per (dataset, zone, year, month) the rows before and after, and the sum of the
+    values kept (all fuels for generation)."""
+    use_utc(spark)
+    report = None
+    for ds in datasets:
+        before = lake.compact_table(spark, lake_root, ds)
+        value = sum((F.col(c) for c in S.VALUE_COLUMNS[ds][1:] if ds == S.GENERATION), F.col(S.VALUE_COLUMNS[ds][0]))
+        after = (lake.read_table(spark, lake_root, ds).groupBy(*S.PARTITION_COLUMNS)
+                 .agg(F.count(F.lit(1)).alias("rows_after"), F.sum(value).alias("value_sum")))
+        part = after.join(before, S.PARTITION_COLUMNS, "left").select(
+            F.lit(ds).alias("dataset"), *S.PARTITION_COLUMNS, F.coalesce("rows_before", F.lit(0)).alias("rows_before"),
+            "rows_after", "value_sum")
+        report = part if report is None else report.unionByName(part)
+    return report
+
+
 # ---------------------------------------------------------- restart / reload
 
 def restart_unfinished_windows(spark: SparkSession, source_dir: str, lake_root: str | None = None,

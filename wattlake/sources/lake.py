@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from wattlake import schemas as S
 from wattlake.functions.parsing import normalize_zone
+from wattlake.operators.dedup import latest_per_key
 from wattlake.settings import join_path, utc_instant
 
 QUARANTINE_STORED = T.StructType([*S.QUARANTINE_SCHEMA.fields, T.StructField("delivered", T.StringType(), True)])
@@ -266,3 +267,56 @@ def replace_partitions(spark: SparkSession, df: DataFrame, root: str, dataset: s
      .option("compression", "snappy").parquet(path))
     remove_own_folder(spark, staging)
     return path
+
+
+#: A partition with more than one file below this size is rewritten by a compaction.
+SMALL_FILE_BYTES = 32 << 20
+
+
+def _open_compactions(spark: SparkSession, journal: str) -> list[str]:
+    """Folders of compactions that staged their rows but did not finish."""
+    if not path_exists(spark, journal):
+        return []
+    path, fs = _hadoop_path(spark, journal)
+    runs = [status.getPath().toString() for status in fs.listStatus(path)]
+    return [run for run in runs if path_exists(spark, join_path(run, "rows", "_SUCCESS"))
+            and not path_exists(spark, join_path(run, "taken_over"))]
+
+
+def compact_table(spark: SparkSession, root: str, dataset: str) -> DataFrame:
+    """Rewrite the partitions that hold a key more than once or are scattered over small files.
+
+    Returns (zone, year, month, rows_before) of all partitions.  The compacted rows are staged in full before any
+    partition is replaced.  If a run stops in between, the next one takes the staged rows up again beside the stored
+    ones, so no key is lost, whatever has been stored meanwhile."""
+    journal = join_path(root, "_compactions", dataset)
+    schema, columns = S.LAKE_SCHEMAS[dataset], S.stored_columns(dataset)
+    unfinished = _open_compactions(spark, journal)
+    small = F.when(F.col("_metadata.file_size") < SMALL_FILE_BYTES, F.col("_metadata.file_path"))
+    found = (read_table(spark, root, dataset).groupBy(*S.PARTITION_COLUMNS)
+             .agg(F.count(F.lit(1)).alias("rows_before"), F.count_distinct("timestamp").alias("keys"),
+                  F.count_distinct(small).alias("small_files")).collect()) if path_exists(spark, table_path(root, dataset)) else []
+    stale = {tuple(r[c] for c in S.PARTITION_COLUMNS) for r in found if r.rows_before > r.keys or r.small_files > 1}
+    staged = [spark.read.schema(schema).parquet(join_path(run, "rows")) for run in unfinished]
+    for rows in staged:
+        stale |= {tuple(r) for r in touched_partitions(rows)}
+    if stale:
+        rows = read_table(spark, root, dataset, sorted(stale))
+        for more in staged:
+            rows = rows.unionByName(more)
+        keys = ["timestamp", *S.PARTITION_COLUMNS]
+        run = join_path(journal, uuid.uuid4().hex)
+        latest_per_key(rows, keys, [c for c in columns if c not in keys]).select(*columns).write.parquet(join_path(run, "rows"))
+        for done in unfinished:  # their rows are in the new run's
+            spark.range(1).write.parquet(join_path(done, "taken_over"))
+        _replace_staged(spark, join_path(run, "rows"), root, dataset)
+        remove_own_folder(spark, run)
+    return spark.createDataFrame([tuple(r)[:4] for r in found], "zone string, year string, month string, rows_before bigint")
+
+
+def _replace_staged(spark: SparkSession, staged: str, root: str, dataset: str) -> None:
+    """Replace each partition that the staged rows touch, sorted by time."""
+    rows = spark.read.schema(S.LAKE_SCHEMAS[dataset]).parquet(staged)
+    (rows.hint("rebalance", *S.PARTITION_COLUMNS).sortWithinPartitions(*S.PARTITION_COLUMNS, "timestamp")
+     .write.partitionBy(*S.PARTITION_COLUMNS).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .option("compression", "snappy").parquet(table_path(root, dataset)))

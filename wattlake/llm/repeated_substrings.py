@@ -20,8 +20,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattlake.llm.arrays import Texts, byte_hashes, covered, distinct_pairs, of_document, signed, text_blocks, texts_of
-from wattlake.llm.corpus import listed, map_blocks, met_elsewhere, numbered_texts
+from wattlake.llm.corpus import listed, map_blocks, maybe_among, met_elsewhere, numbered_texts
 from wattlake.llm.interval_expansion import common_prefix_groups
+from wattlake.settings import checkpoint_dir
 
 LENGTH, GRAM = 50, 20
 #: Bytes of pieces whose suffixes are ordered together; the windows of a larger group are spread over all tasks.
@@ -38,28 +39,33 @@ def remove_repeated_substrings(docs: DataFrame, keep: Sequence[str] = ("doc_id",
     """
     texts = numbered_texts(docs, keep)
     pieces = map_blocks(texts.select("id", "text"), _pieces, "key long, piece long, id long, size int")
-    mine, theirs = pieces.alias("mine"), pieces.alias("theirs")
-    shared = mine.join(theirs, (F.col("mine.key") == F.col("theirs.key")) & (F.col("mine.id") != F.col("theirs.id")), "left_semi")
+    checkpoint_dir(docs.sparkSession)
     of_key, of_piece = Window.partitionBy("key"), Window.partitionBy("key", "piece")
-    judged = (shared.withColumn("first", F.min("id").over(of_piece))
+    # the pieces are by far the most rows, so they are shuffled and sorted once, and what has been found is stored
+    judged = (pieces.repartition("key").withColumn("first", F.min("id").over(of_piece))
+              .withColumn("shared", F.min("id").over(of_key) != F.max("id").over(of_key))
               .withColumn("varied", F.min("piece").over(of_key) != F.max("piece").over(of_key))
               .withColumn("large", F.sum(F.when(F.col("id") == F.col("first"), F.col("size"))).over(of_key) > group_bytes)
-              # `large` adds nothing here, but all uses below then read the same columns and share one shuffle
-              .where("id > first or varied or large")
+              .where("shared and (id > first or varied)")
               .groupBy("id").agg(F.collect_list(F.when(F.col("id") > F.col("first"), F.col("piece"))).alias("repeated"),
                                  F.collect_list(F.expr("if(id = first and not large, piece, null)")).alias("open"),
-                                 F.collect_list(F.expr("if(id = first and large, piece, null)")).alias("spread")))
+                                 F.collect_list(F.expr("if(id = first and large, piece, null)")).alias("spread")).checkpoint())
 
     def holding(pieces: str) -> DataFrame:
-        return texts.join(judged.where(F.size(pieces) > 0).select("id", F.col(pieces).alias("keys")), "id")
+        held = judged.where(F.size(pieces) > 0).select("id", F.col(pieces).alias("keys"))
+        return texts.select("id", "text").where(maybe_among("id", held.select("id"))).join(held, "id")
 
     varied = map_blocks(holding("open"), _texts_of_pieces, "key long, id long, piece binary")
     windows = map_blocks(varied.repartition("key").sortWithinPartitions("key"), _repeated_windows, "key long, id long")
     spread = met_elsewhere(map_blocks(holding("spread"), _windows_of_pieces, "key long, id long"), lambda other, own: other < own)
     keys = (judged.select("id", F.explode("repeated").alias("key")).union(windows.select("id", "key")).union(spread.select("id", "key"))
-            .groupBy("id").agg(F.collect_list("key").alias("keys")))
+            .groupBy("id").agg(F.collect_list("key").alias("keys")).checkpoint())
+    # texts that hold no repeats are not shuffled
+    maybe, none = maybe_among("id", keys.select("id")), F.lit(None).cast("array<long>")
+    found = (texts.where(maybe).join(keys, "id", "left").select("row", "text", "keys")
+             .union(texts.where(~maybe).select("row", "text", none)))
     cut = F.arrow_udf(_without_repeats, _RESULT)
-    return texts.join(keys, "id", "left").select("row", cut("text", "keys").alias("cut")).select("row.*", "cut.*")
+    return found.select("row", cut("text", "keys").alias("cut")).select("row.*", "cut.*")
 
 
 def _representatives(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -81,7 +87,7 @@ def _runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray,
     new = np.ones(len(start), bool)
     new[1:] = (key[1:] != key[:-1]) | (start[1:] != start[:-1] + 1)
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(start)) - 1
+    last = np.append(first[1:], len(start))[:len(first)] - 1
     begin, end = start[first], start[last] + LENGTH
     return (np.searchsorted(texts.offsets, begin, "right") - 1, key[first], begin, end,
             byte_hashes(texts, begin, end))

@@ -265,3 +265,17 @@ def byte_hashes(texts: Texts, start, end: np.ndarray | None = None) -> np.ndarra
 def of_document(doc: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """One value for a document of the block and a key."""
     return mix(keys + doc.astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+
+
+def among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """True for each hash that `wanted` holds too.
+
+    A table of the lowest bits settles most values that are not wanted, so only the others are searched for.
+    """
+    table = np.zeros(1 << max(10, int(16 * len(wanted)).bit_length()), bool)
+    mask = np.uint64(len(table) - 1)
+    table[wanted & mask] = True
+    found = table[values & mask]
+    at = np.flatnonzero(found)
+    found[at] = np.isin(values[at], wanted)
+    return found

@@ -25,7 +25,7 @@ def sorted_suffixes(symbols: np.ndarray, length: int) -> np.ndarray:
         key = (key << np.uint64(9)) | padded[k:k + n]
     compared = _PACKED
     while True:
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         if compared >= length or n < 2:
             return order
         ordered = key[order]
@@ -47,7 +47,7 @@ def common_prefix_groups(symbols: np.ndarray, length: int) -> tuple[np.ndarray,
     before = symbols[suffixes - 1]
 
     # where the suffix one symbol longer stands, and the same symbol's neighbours in the transform
-    by_symbol = np.argsort(before, kind="stable")
+    by_symbol = np.argsort(before.astype(np.uint16), kind="stable")
     longer = np.empty(n, np.int64)
     longer[by_symbol] = np.arange(n)
     ordered = before[by_symbol]

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattlake.llm.arrays import Texts, byte_hashes, covered, distinct_pairs, of_document, signed, text_blocks, texts_of
+from wattlake.llm.arrays import Texts, among, byte_hashes, covered, distinct_pairs, of_document, signed, text_blocks, texts_of
 from wattlake.llm.corpus import listed, map_blocks, maybe_among, met_elsewhere, numbered_texts
 from wattlake.llm.interval_expansion import common_prefix_groups
 from wattlake.settings import checkpoint_dir
@@ -76,11 +76,17 @@ def _representatives(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         step = min(width, grams - width)
         lowest = np.minimum(lowest[:-step], lowest[step:]) if len(lowest) > step else lowest[:0]
         width += step
-    owner = np.repeat(np.arange(len(texts)), texts.sizes)[:len(lowest)]
-    start = np.flatnonzero(np.arange(len(lowest)) + LENGTH <= texts.offsets[owner + 1])
+    start = _window_starts(texts)
     return start, lowest[start]
 
 
+def _window_starts(texts: Texts) -> np.ndarray:
+    """Start of every whole window."""
+    # no window begins among the last LENGTH - 1 bytes of a text
+    late = np.minimum(texts.sizes, LENGTH - 1)
+    return np.flatnonzero(~covered(texts.offsets[1:] - late, late, len(texts.data)))
+
+
 def _runs(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """(document, key, start, end, hash) of every piece of the texts."""
     start, key = _representatives(texts)
@@ -107,7 +113,7 @@ def _texts_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """The bytes of the wanted pieces, once for each document."""
     for rows, texts in text_blocks(batches):
         doc, key, begin, end, piece = _runs(texts)
-        wanted = np.flatnonzero(np.isin(of_document(doc, piece), of_document(*listed(rows.column("keys")))))
+        wanted = np.flatnonzero(among(of_document(doc, piece), of_document(*listed(rows.column("keys")))))
         wanted = wanted[distinct_pairs(doc[wanted], piece[wanted])]
         data = texts.data.tobytes()
         yield pa.RecordBatch.from_arrays(
@@ -120,7 +126,7 @@ def _windows_of_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
     """The distinct windows of the wanted pieces of each document."""
     for rows, texts in text_blocks(batches):
         doc, _, begin, end, piece = _runs(texts)
-        wanted = np.isin(of_document(doc, piece), of_document(*listed(rows.column("keys"))))
+        wanted = among(of_document(doc, piece), of_document(*listed(rows.column("keys"))))
         start = np.flatnonzero(covered(begin[wanted], end[wanted] - begin[wanted] - LENGTH + 1, len(texts.data)))
         owner, found = np.searchsorted(texts.offsets, start, "right") - 1, byte_hashes(texts, start, start + LENGTH)
         first = distinct_pairs(owner, found)
@@ -176,11 +182,11 @@ def _without_repeats(text: pa.Array, keys: pa.Array) -> pa.Array:
         gone = np.zeros(len(texts.data), bool)
         if len(repeated):
             doc, _, begin, end, piece = _runs(texts)
-            whole = np.isin(of_document(doc, piece), repeated)
+            whole = among(of_document(doc, piece), repeated)
             gone = covered(begin[whole], end[whole] - begin[whole], len(texts.data))
-            start, _ = _representatives(texts)
+            start = _window_starts(texts)
             owner = np.searchsorted(texts.offsets, start, "right") - 1
-            single = start[np.isin(of_document(owner, byte_hashes(texts, start, start + LENGTH)), repeated)]
+            single = start[among(of_document(owner, byte_hashes(texts, start, start + LENGTH)), repeated)]
             gone |= covered(single, LENGTH, len(texts.data))
         owner = np.repeat(np.arange(len(texts)), texts.sizes)
         begins = gone.copy()

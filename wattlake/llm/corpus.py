@@ -42,8 +42,8 @@ def met_elsewhere(keys: DataFrame, other: Callable[[Column, Column], Column]) ->
                      & other(F.col("theirs.id"), F.col("mine.id")), "left_semi")
 
 
-#: Slots of `maybe_among`, a bit each: the filter takes 4 MiB whatever it holds.  BUCKET of them come in one row.
-FILTER_SLOTS, BUCKET = 1 << 25, 1 << 15
+#: Slots of `maybe_among`, a bit each: the filter takes 1 MiB whatever it holds.  BUCKET of them come in one row.
+FILTER_SLOTS, BUCKET = 1 << 23, 1 << 15
 
 
 def maybe_among(key: str, wanted: DataFrame) -> Column:

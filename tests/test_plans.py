@@ -33,7 +33,7 @@ def test_scan_prunes_partitions_and_columns(spark, small_dir):
     assert "PartitionFilters: [isnotnull(zone" in plan
     numbers_plan = _plan(analytics.parse_market_numbers(spark, small_dir))
     assert "ReadSchema: struct<record_id:bigint,vwap_text:string,volume_text:string>" in numbers_plan
-    feed_plan = _plan(analytics.price_volatility(spark, small_dir))
+    feed_plan = _plan(analytics.base_peak_prices(spark, small_dir))
     assert "BroadcastHashJoin" in feed_plan and "SortMergeJoin" not in feed_plan
 
 

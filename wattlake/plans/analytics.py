@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake import schemas as S
-from wattlake.operators import audit, borders, dispatch, kpis, load_forecast, market, series, spreads
+from wattlake.operators import (audit, borders, carbon, dispatch, ingest, kpis, load_forecast, market, production, restatement,
+                                series, spreads, storage)
 from wattlake.operators.price_forecast import forecast_prices
+from wattlake.operators.typical_days import typical_days as group_days
 from wattlake.operators.dimension import zone_attributes, zone_lookup as lookup_zones
 from wattlake.plans.inputs import MarketInputs
 from wattlake.sources.feeds import read_table
@@ -373,7 +375,6 @@ def generation_fuel_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     return audit.generation_fuel_mapping(MarketInputs(spark, source_dir).checked(S.GENERATION))
 
 
-
 def price_forecast(spark: SparkSession, source_dir: str, train_share: float = 0.75) -> DataFrame:
     """Day-ahead prices of the last days beside their forecast, made from what was known on the day before.
 
@@ -384,3 +385,37 @@ def price_forecast(spark: SparkSession, source_dir: str, train_share: float = 0.
         return m.day_ahead.select("timestamp", "zone", "price_eur_mwh", F.lit(0.0).alias("forecast_eur_mwh"))
     train_until = first + timedelta(days=int(train_share * ((last - first).days + 1)))
     return forecast_prices(m.day_ahead, market.residual_load(m.generation, m.load), train_until)
+
+
+def storage_arbitrage(spark: SparkSession, source_dir: str, capacity_mwh: int = 4, efficiency: float = 0.85) -> DataFrame:
+    """Per zone and day: the most a battery could have earned on the day-ahead market."""
+    return storage.storage_arbitrage(MarketInputs(spark, source_dir).day_ahead, capacity_mwh, efficiency)
+
+
+def generation_mix_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone, month and production type: energy, and its share of the zone's output."""
+    m = MarketInputs(spark, source_dir)
+    return production.generation_mix(m.feed(S.GENERATION), m.zones)
+
+
+def carbon_intensity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per zone-hour: carbon intensity of the power produced and of the power used, imports included."""
+    m = MarketInputs(spark, source_dir)
+    flows = borders.clean_flows(read_table(spark, source_dir, "cross_border_flows"), m.zones)
+    return carbon.carbon_intensity(m.generation, flows)
+
+
+def typical_days(spark: SparkSession, source_dir: str, k: int = 6) -> DataFrame:
+    """Every full day with its type by the shape of the residual load, and one typical day of each type."""
+    m = MarketInputs(spark, source_dir)
+    return group_days(market.residual_load(m.generation, m.load), k)
+
+
+def month_close_restatement(spark: SparkSession, source_dir: str, close_days: int = 3) -> DataFrame:
+    """Per zone and month: figures as known at month close, the final ones, and the hours that changed since."""
+    m = MarketInputs(spark, source_dir)
+    prices, generation = (ingest.CLEANERS[ds](restatement.known_at_close(m.checked(ds), close_days))
+                          for ds in (S.DAY_AHEAD, S.GENERATION))
+    load = ingest.clean_load(restatement.load_known_at_close(m.feed(S.LOAD), m.zones, close_days))
+    return restatement.restated_months(market.market_join(prices, generation, load),
+                                       market.market_join(m.day_ahead, m.generation, m.load))

@@ -18,7 +18,7 @@ import uuid
 from collections.abc import Iterable
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from wattlake import schemas as S
@@ -281,8 +281,8 @@ def latest_delivery(m: MarketInputs) -> datetime:
     return max((t.astimezone(timezone.utc) for t in latest if t), default=datetime.now(timezone.utc))
 
 
-def _rebuild_touched(spark: SparkSession, visible: ingest.Checked, is_new: F.Column, lake_root: str) -> None:
-    """Rebuild every partition that a new row touches from all visible rows.
+def rebuilt_partitions(visible: ingest.Checked, is_new: F.Column) -> tuple[list[Row], DataFrame]:
+    """The partitions that a new row touches, and their rows built anew from all visible rows.
 
     Stored keys that no longer qualify go with the old partition: an hour whose
     generation was revised to a negative value, or the rows of a load series
@@ -297,8 +297,7 @@ def _rebuild_touched(spark: SparkSession, visible: ingest.Checked, is_new: F.Col
                     .where("first_sent").select("zone").collect())
         changed = is_new | F.col("zone").isin([r[0] for r in switched])
     touched = lake.touched_partitions(rows.where(changed))
-    rebuilt = _clean(ingest.Checked(visible.dataset, rows.where(lake.in_partitions(touched))))
-    lake.replace_partitions(spark, rebuilt, lake_root, visible.dataset, touched)
+    return touched, _clean(ingest.Checked(visible.dataset, rows.where(lake.in_partitions(touched))))
 
 
 def incremental_ingest(spark: SparkSession, source_dir: str, lake_root: str, as_of: datetime | None = None,
@@ -319,7 +318,8 @@ def incremental_ingest(spark: SparkSession, source_dir: str, lake_root: str, as_
         visible = m.checked(ds, m.feed(ds).where(F.col("ingested_at") <= _ts(as_of)))
         arrived = ingest.Checked(ds, visible.rows.where(is_new))
         if ds in COMPOSED:
-            _rebuild_touched(spark, visible, is_new, lake_root)
+            touched, rebuilt = rebuilt_partitions(visible, is_new)
+            lake.replace_partitions(spark, rebuilt, lake_root, ds, touched)
         else:
             lake.upsert_table(spark, _clean(arrived), lake_root, ds, prefer_new=False)
         lake.upsert_quarantine(spark, arrived.rejected_deliveries, lake_root, ds)

@@ -92,6 +92,23 @@ LOAD_LONG = "total_load_long"
 LAKE_SCHEMAS[LOAD_LONG] = _table([T.StructField("series", T.StringType(), True),
                                   T.StructField("load_mw", T.DoubleType(), True)])
 
+# Prices, generation and load joined per zone-hour.
+MARKET_HOURS = "market_hours"
+MARKET_VALUES = ("price_eur_mwh", *FUEL_COLUMNS, "load_mw", "renewable_total_mw", "residual_load_mw", "renewable_penetration_pct")
+LAKE_SCHEMAS[MARKET_HOURS] = T.StructType([
+    T.StructField("timestamp", T.TimestampType(), True),
+    *[T.StructField(c, T.DoubleType(), True) for c in MARKET_VALUES], *PARTITION_FIELDS])
+
+# Mergeable summaries of a zone's market hours, a row for each UTC day.  x is the residual load, y the price.
+MARKET_DAYS = "market_days"
+LAKE_SCHEMAS[MARKET_DAYS] = T.StructType([
+    T.StructField("timestamp", T.TimestampType(), True),
+    T.StructField("neg_hours", T.LongType(), True), T.StructField("total_hours", T.LongType(), True),
+    *[T.StructField(c, T.DoubleType(), True) for c in (
+        "sum_x", "sum_y", "sum_xx", "sum_yy", "sum_xy", "min_x", "max_x", "min_y", "max_y",
+        *[f"{c[:-3]}_{unit}" for c in RENEWABLE_COLUMNS for unit in ("mwh", "eur")])],
+    T.StructField("prices", T.BinaryType(), True), *PARTITION_FIELDS])
+
 # Columns a clean table exposes to readers (lineage stays in storage).
 VALUE_COLUMNS = {
     DAY_AHEAD: ["price_eur_mwh"],

@@ -11,7 +11,7 @@ import pytest
 
 from wattlake.llm.context_tree import GramChances
 from wattlake.llm.passage_quality import fit_quality, score_quality
-from wattlake.llm.quality_rules import judge_quality, text_statistics
+from wattlake.llm.quality_rules import estimate_accuracies, judge_quality, text_statistics
 from wattlake.llm.source_mixing import mix_sources, sized_documents, target_words
 from wattlake.llm.text_scores import score_texts
 from wattlake.llm.toxicity import fit_toxicity, score_toxicity
@@ -164,3 +164,24 @@ def test_url_rules_and_models(spark):
     assert [(r.host, r.path, r.rule) for r in found[80:85]] == [
         ("", "", None), ("", "", None), ("sub.good.org", "", None), ("good.org", "/a/b", "good.org/a/"), ("mygood.org", "/a/", None)]
     assert [r.verdict for r in found[85:]] == ["allow", "block"]
+
+
+def test_small_sources_come_near_their_targets(spark):
+    """Nine sources of ten words beside a large one."""
+    rows = [(n, "ten words " * 5, f"small{n}") for n in range(9)] + [(100 + n, "word " * 700, "z") for n in range(40)] + [(500, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = mix_sources(sized_documents(docs, keep=["doc_id"])).collect()
+    taken, target = {}, {r.source: r.target for r in mixed}
+    for row in mixed:
+        taken[row.source] = taken.get(row.source, 0) + row.taken
+        assert row.taken <= 3 * row.size
+    assert target["small0"] == 30
+    for source, words in taken.items():
+        assert abs(words - target[source]) <= max(4, 0.02 * target[source]), source
+
+
+def test_a_rule_that_errs_at_random_loses_its_weight():
+    """Three rules agree on what is bad; a fourth votes bad on a third of all documents, whatever they are."""
+    patterns = [((1, 1, 1, 1), 600), ((1, 1, 1, 0), 300), ((0, 0, 0, 1), 67), ((0, 0, 0, 0), 33)]
+    _, ratios = estimate_accuracies(patterns)
+    assert ratios[0][0] < -3 and abs(ratios[3][0]) < 0.2

@@ -22,8 +22,6 @@ from wattlake.settings import checkpoint_dir
 
 GOOD, BAD, ABSTAIN = 1, 0, -1
 ROUNDS = 50
-#: A rule is trusted to vote bad at least so many times more often on bad documents than on good ones.
-LEAST_RATIO = 20
 
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -110,7 +108,7 @@ def estimate_accuracies(patterns: Sequence[tuple[tuple[int, ...], int]], rounds:
                 counts[votes[rule]][1] += n * (1 - posterior[votes])
             ratios.append({vote: math.log(g / (good + 3)) - math.log(b / (total - good + 3))
                            for vote, (g, b) in counts.items()})
-            ratios[-1][BAD] = min(ratios[-1][BAD], -math.log(LEAST_RATIO))
+            ratios[-1][BAD] = min(ratios[-1][BAD], 0.0)
             ratios[-1][GOOD] = max(ratios[-1][GOOD], 0.0)
         for votes, _ in patterns:
             odds = math.log(prior / (1 - prior)) + sum(r[v] for r, v in zip(ratios, votes, strict=True))

@@ -5,7 +5,7 @@ cumulated weights.  Such points spread so evenly that every stretch of the sched
 keeps each source close to its weight, and any slot can be computed on its own.
 
 The documents of each source are shuffled and cut into blocks of equally many words; a source's k-th slot
-takes its k-th block and starts over after the last one.
+takes its k-th block and starts over after the last one.  Small sources have smaller blocks, and so more slots.
 """
 
 from __future__ import annotations
@@ -18,8 +18,9 @@ from pyspark.sql.window import Window
 
 from wattlake.llm.corpus import numbered_texts
 
-#: Words in a block.
-BLOCK_WORDS = 64
+#: Words in a block, at most, and slots that a source gets, at least, as far as blocks of one word allow it.  A source's
+#: slots come within a few of its share, so one with few slots could miss its target.
+BLOCK_WORDS, LEAST_SLOTS = 64, 128
 #: Times that a source may be used in whole.
 MOST_REPEATS = 3
 #: Slots whose ranks one task counts, and documents that lie in one stretch of a shuffled source.
@@ -70,19 +71,20 @@ def mix_sources(sized: DataFrame, weights: dict | None = None, block_words: int
     targets = target_words(sizes, weights or repeating_weights(list(sizes)))
     spark = sized.sparkSession
     names = sorted(sizes, key=lambda s: (s is None, s or ""))
+    blocks = {s: max(1, min(block_words, int(targets[s] // LEAST_SLOTS))) for s in names}
     totals = spark.createDataFrame(
-        [(k, s, sizes[s], float(targets[s])) for k, s in enumerate(names)],
-        "source_no int, source string, source_size long, target double")
+        [(k, s, sizes[s], float(targets[s]), blocks[s]) for k, s in enumerate(names)],
+        "source_no int, source string, source_size long, target double, block_words int")
     named = sized.join(F.broadcast(totals), sized["source"].eqNullSafe(totals["source"])).drop(totals["source"])
     placed = _in_shuffled_order(named)
-    schedule = slot_schedule(spark, names, sizes, targets, block_words)
+    schedule = slot_schedule(spark, names, sizes, targets, blocks)
 
     pieces = placed.where("size > 0").select(
-        "source_no", "place", F.col("begin"), F.col("size"),
-        F.explode(F.sequence(F.floor(F.col("begin") / block_words),
-                             F.floor((F.col("begin") + F.col("size") - 1) / block_words))).alias("block"))
-    inside = (F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * block_words)
-              - F.greatest(F.col("begin"), F.col("block") * block_words))
+        "source_no", "place", "begin", "size", "block_words",
+        F.explode(F.sequence(F.floor(F.col("begin") / F.col("block_words")),
+                             F.floor((F.col("begin") + F.col("size") - 1) / F.col("block_words")))).alias("block"))
+    inside = (F.least(F.col("begin") + F.col("size"), (F.col("block") + 1) * F.col("block_words"))
+              - F.greatest(F.col("begin"), F.col("block") * F.col("block_words")))
     taken = (pieces.join(schedule, ["source_no", "block"])
              .groupBy("source_no", "place").agg(F.sum(inside).alias("taken"), F.array_sort(F.collect_list("slot")).alias("slots")))
     return placed.join(taken, ["source_no", "place"], "left").select(
@@ -114,19 +116,20 @@ def _sum_before(column: str, window) -> Column:
     return F.coalesce(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).cast("long")
 
 
-def slot_schedule(spark, names: list, sizes: dict, targets: dict, block_words: int) -> DataFrame:
+def slot_schedule(spark, names: list, sizes: dict, targets: dict, block_words: dict) -> DataFrame:
     """(slot, source_no, block): the source and the block that each slot of the mix takes.
 
     Ranks within a source are counted run by run: how many slots each source has in every run, then how many
     before it, then within it.  Slots beyond a source's most repeats stay empty.
     """
-    total = sum(targets.values())
-    n_slots = round(total / block_words)
+    wanted = {s: targets[s] / block_words[s] for s in names}
+    total = sum(wanted.values())
+    n_slots = round(total)
     shares, reached = [], 0.0
     for s in names:
-        reached += targets[s] / total if total else 0
+        reached += wanted[s] / total if total else 0
         shares.append(reached)
-    blocks = spark.createDataFrame([(k, -(-sizes[s] // block_words)) for k, s in enumerate(names)],
+    blocks = spark.createDataFrame([(k, -(-sizes[s] // block_words[s])) for k, s in enumerate(names)],
                                    "source_no int, blocks long")
     point = F.col("slot") * F.lit(_GOLDEN) % 1
     bounds = F.array(*[F.lit(x) for x in shares[:-1]]).cast("array<double>")

@@ -25,6 +25,8 @@ BITS = 18
 BACKOFF = 2.0
 #: Differences are calibrated in so many steps between -LIMIT and LIMIT.
 STEPS, LIMIT = 2000, 5.0
+#: One of so many parts of the URLs that a rule fits calibrates the bound.
+CALIBRATION_PARTS = 5
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -118,15 +120,18 @@ def calibrated_bound(scored: DataFrame) -> float:
 def judge_urls(pages: DataFrame, allow: Sequence[str], block: Sequence[str], keep: Sequence[str] = ("page_id",)) -> DataFrame:
     """The columns `keep` of every page, then host, path, rule, verdict and difference.
 
-    A null URL or one without `://` has an empty host and path, which no rule fits and the models judge.
+    A null URL or one without `://` has an empty host and path, which no rule fits.  The models learn from and judge
+    whole URLs, null as an empty one.  The bound is calibrated on a fifth of the URLs, by models of the others.
     """
     host, path = url_parts(pages["url"])
-    parted = pages.select(F.struct(*[pages[f"`{c}`"] for c in keep]).alias("row"), host.alias("host"), path.alias("path"))
-    ruled = parted.select("row", "host", "path", fitting_rule(F.col("host"), F.col("path"), [*allow, *block]).alias("rule"),
-                          F.concat("host", "path").alias("url"))
+    parted = pages.select(F.struct(*[pages[f"`{c}`"] for c in keep]).alias("row"), host.alias("host"), path.alias("path"),
+                          F.coalesce(pages["url"], F.lit("")).alias("url"))
+    ruled = parted.withColumn("rule", fitting_rule(F.col("host"), F.col("path"), [*allow, *block]))
     judged = ruled.where("rule is not null").select("url", F.col("rule").isin(list(allow)).alias("allowed"))
-    counts = count_characters(judged)
-    bound = calibrated_bound(likelihood_difference(judged, counts))
+    apart = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_PARTS)) == 0
+    counts = count_characters(judged.where(~apart))
+    bound = calibrated_bound(likelihood_difference(judged.where(apart), counts))
+    counts = counts + count_characters(judged.where(apart))
     allowed = F.when(F.col("rule").isNotNull(), F.col("rule").isin(list(allow))).otherwise(F.col("difference") >= bound)
     return likelihood_difference(ruled, counts).select(
         "row.*", "host", "path", "rule", F.when(allowed, "allow").otherwise("block").alias("verdict"), "difference")

@@ -135,6 +135,16 @@ def test_reads_of_listed_partitions_open_only_their_files(spark, landing, scratc
     assert scan.metrics().apply("numPartitions").value() == 1
 
 
+def test_many_listed_partitions_stay_a_short_condition(spark):
+    """Zones with the same months share one list; other partitions of these zones and months do not match."""
+    listed = [(f"Z{z:02d}", str(2000 + y), "05") for z in range(20) for y in range(20)] + [("OST", "2001", "06")]
+    condition = lake.in_partitions(listed)
+    assert str(condition).count("Z07") == 1
+    stored = spark.createDataFrame([*listed, ("OST", "2001", "05"), ("Z07", "2001", "06")], "zone string, year string, month string")
+    assert sorted(tuple(r) for r in stored.where(condition).collect()) == sorted(listed)
+    assert stored.where(lake.in_partitions([])).count() == 0
+
+
 def test_upsert_touches_only_new_partitions_and_is_idempotent(spark, landing, scratch):
     root = os.path.join(scratch, "lake")
     m = MarketInputs(spark, landing)

@@ -145,6 +145,19 @@ def test_many_listed_partitions_stay_a_short_condition(spark):
     assert stored.where(lake.in_partitions([])).count() == 0
 
 
+def test_listed_partitions_stay_a_short_condition_when_all_zones_differ(spark):
+    """Each of 60 zones lacks another month.  Quotes in a zone are plain text."""
+    months = [(str(2000 + n // 12), f"{n % 12 + 1:02d}") for n in range(60)]
+    zones = [*[f"Z{z:02d}" for z in range(59)], "O'S\\T"]
+    listed = [(zone, *month) for z, zone in enumerate(zones) for m, month in enumerate(months) if m != z]
+    condition = lake.in_partitions(listed)
+    assert str(condition).count("Z07") == 1
+    everything = [(zone, *month) for zone in [*zones, "OST", None] for month in months]
+    stored = spark.createDataFrame(everything, "zone string, year string, month string")
+    assert sorted(tuple(r) for r in stored.where(condition).collect()) == sorted(listed)
+    assert stored.where(~condition).count() == len(everything) - len(listed)
+
+
 def test_upsert_touches_only_new_partitions_and_is_idempotent(spark, landing, scratch):
     root = os.path.join(scratch, "lake")
     m = MarketInputs(spark, landing)

@@ -5,12 +5,17 @@ All rows are made up for the tests; the corrupted texts are deliberate.
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
+from collections import Counter
 from datetime import datetime, timedelta
 
 import pytest
 
 from feeds import (DAY_AHEAD_SCHEMA, GENERATION_SCHEMA, INTRADAY_SCHEMA, LOAD_SCHEMA, T0, frame,
                    zone_master)
+from wattlake import schemas as S
 from wattlake.operators import ingest
 from wattlake.operators.dimension import known_zones
 
@@ -133,3 +138,15 @@ def test_generation_first_match_pivot(spark, zones):
     assert de["wind_offshore_mw"] == 0.0 and de["nuclear_mw"] == 0.0
     fr = wide["OST"]                               # the negative hour is dropped
     assert fr["timestamp"] == datetime(2026, 3, 1, 12) and fr["solar_mw"] == 0.0
+
+
+@pytest.mark.parametrize(("dataset", "schema", "texts"), [
+    (S.DAY_AHEAD, DAY_AHEAD_SCHEMA, ["ts_text", "price_text"]), (S.INTRADAY, INTRADAY_SCHEMA, ["ts_text", "vwap_text", "volume_text"]),
+    (S.LOAD, LOAD_SCHEMA, ["ts_text"]), (S.GENERATION, GENERATION_SCHEMA, ["ts_text"])])
+def test_valid_rows_parse_each_text_once(spark, zones, dataset, schema, texts):
+    checked = ingest.CHECKS[dataset](frame(spark, [], schema), zones)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        ingest.CLEANERS[dataset](checked).explain()
+    target = {"ts_text": "timestamp", "price_text": "double", "vwap_text": "double", "volume_text": "double"}
+    casts = Counter(target[text] for text in texts)
+    assert {kind: len(re.findall(rf"try_cast\(.*? as {kind}\)", plan.getvalue(), re.DOTALL)) for kind in casts} == casts

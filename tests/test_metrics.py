@@ -230,3 +230,15 @@ def test_residual_load_duration_curve(spark):
     curve = {r["exceed_pct"]: r["residual_load_mw"] for r in kpis.residual_load_duration(df).collect()}
     assert curve[0] == 100.0 and curve[100] == 0.0 and curve[25] == 75.0
     assert list(curve.values()) == sorted(curve.values(), reverse=True)
+
+
+def _priced_hours(spark, zones, hours):
+    return (spark.range(hours).select((F.lit("2026-01-31 12:00:00").cast("timestamp") + F.make_dt_interval(hours="id")).alias("timestamp"), "id")
+            .select("timestamp", F.explode(F.sequence(F.lit(1), F.lit(zones))).alias("n"), "id")
+            .select("timestamp", F.concat(F.lit("Z"), "n").alias("zone"), (F.col("n") * (F.col("id") % 2)).cast("double").alias("price_eur_mwh")))
+
+
+def test_pairs_of_few_prices_are_spread_over_tasks(spark):
+    pairs = spreads.all_pairs_spreads(_priced_hours(spark, 3, 48).coalesce(1))
+    assert pairs.count() == 48 * 3
+    assert pairs.select(F.spark_partition_id()).distinct().count() > 1

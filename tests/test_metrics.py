@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import math
 import random
 from datetime import datetime, timedelta
@@ -242,3 +244,13 @@ def test_pairs_of_few_prices_are_spread_over_tasks(spark):
     pairs = spreads.all_pairs_spreads(_priced_hours(spark, 3, 48).coalesce(1))
     assert pairs.count() == 48 * 3
     assert pairs.select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_convergence_is_summed_by_stretches_of_time(spark):
+    months = spreads.price_convergence(_priced_hours(spark, 3, 24))
+    found = {(r.zone_a, r.zone_b, r.year, r.month): (r.hours, r.converged_hours, r.avg_abs_spread, r.converged_pct) for r in months.collect()}
+    assert found == {(a, b, "2026", month): (12, 6, gap / 2, 50.0)
+                     for a, b, gap in (("Z1", "Z2", 1), ("Z1", "Z3", 2), ("Z2", "Z3", 1)) for month in ("01", "02")}
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        months.explain()
+    assert "rangepartitioning(timestamp" in plan.getvalue()

@@ -66,6 +66,15 @@ def test_energy_lasts_until_the_next_row(spark):
     assert [r.renewable_share_pct for r in found.where("month = '06'").collect()] == [pytest.approx(100 * 50 / 64)] * 3
 
 
+def test_generation_mix_shuffles_whole_rows_once(spark):
+    """Only sums, one row for each day or month, are shuffled beside them."""
+    rows = [(1, 1, DAY, "2025-05-04T00:00", "OST", "Solar", "Actual Aggregated", 10.0)]
+    mix = generation_mix(frame(spark, rows, GENERATION_SCHEMA), known_zones(zone_master(spark)))
+    plan = mix._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert len([line for line in shuffles if "timestamp" in line or "REPARTITION" in line]) == 1
+
+
 def test_imports_carry_the_mix_of_their_origin(spark):
     """A loop of three zones, one outside it, and a zone without output."""
     fuels = "solar_mw double, wind_onshore_mw double, wind_offshore_mw double, gas_mw double, hard_coal_mw double, nuclear_mw double"

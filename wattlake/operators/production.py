@@ -7,27 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from wattlake import schemas as S
-from wattlake.operators.dedup import latest_per_key
+from wattlake.operators.dedup import LINEAGE, latest_per_key
 from wattlake.operators.ingest import add_partition_columns, normalized
 
 #: Words in the labels of renewable production types.
 RENEWABLE_WORDS = ("solar", "wind onshore", "wind offshore", "hydro", "biomass", "geothermal")
 CONSUMPTION_MEASURE = "Actual Consumption"
 _SERIES = ["zone", "psr_type", "measure"]
+_DAY_OF_SERIES = [*_SERIES, "_day"]
 
 
-def with_duration(rows: DataFrame) -> DataFrame:
-    """Add `hours`, how long each row of a (zone, psr_type, measure) series holds: until the next one, at most 1.
+def day_ends(rows: DataFrame) -> DataFrame:
+    """One row for each `_day` of a (zone, psr_type, measure) series: the last time before it and the first one after it.
 
-    The last row lasts as long as the one before it, a single row 1 hour.  Neighbours are looked up within a day; what
-    lies beyond its ends comes from a table with one row for each day, so no task orders a whole series."""
-    rows = rows.withColumn("_day", F.to_date("timestamp"))
-    in_day = Window.partitionBy(*_SERIES, "_day").orderBy("timestamp")
+    Repeated deliveries don't matter, so the raw rows serve, and are summed up before they are shuffled."""
     by_day = Window.partitionBy(*_SERIES).orderBy("_day")
-    ends = (rows.groupBy(*_SERIES, "_day").agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
-            .select(*_SERIES, "_day", F.lead("_first").over(by_day).alias("_after"), F.lag("_last").over(by_day).alias("_before")))
+    return (rows.groupBy(*_DAY_OF_SERIES).agg(F.min("timestamp").alias("_first"), F.max("timestamp").alias("_last"))
+            .select(*_DAY_OF_SERIES, F.lead("_first").over(by_day).alias("_after"), F.lag("_last").over(by_day).alias("_before")))
+
+
+def with_duration(rows: DataFrame, ends: DataFrame) -> DataFrame:
+    """Add `hours`, how long each row of a (zone, psr_type, measure) series holds: until the next one, at most 1.
+
+    The last row lasts as long as the one before it, a single row 1 hour.  Neighbours are looked up within a day
+    (`_day`, UTC); what lies beyond its ends comes from `ends` (`day_ends`), so no task orders a whole series."""
+    in_day = Window.partitionBy(*_DAY_OF_SERIES).orderBy("timestamp")
     rows = (rows.withColumns({"_next": F.lead("timestamp").over(in_day), "_previous": F.lag("timestamp").over(in_day)})
-            .join(ends, [*_SERIES, "_day"]))
+            .join(ends, _DAY_OF_SERIES))
     at, following, previous = (F.unix_micros(c) for c in (
         F.col("timestamp"), F.coalesce("_next", "_after"), F.coalesce("_previous", "_before")))
     hours = F.least(F.lit(1.0), F.coalesce(following - at, at - previous, F.lit(3_600_000_000)) / 3_600_000_000)
@@ -40,7 +46,10 @@ def generation_mix(feed: DataFrame, zones: DataFrame) -> DataFrame:
     Counts the latest delivery of every row with a readable time, a known zone and an output that is not negative."""
     rows = normalized(feed, zones).where(
         F.col("timestamp").isNotNull() & F.col("zone_known") & (F.col("mw") >= 0) & ~F.isnan("mw"))
-    energy = with_duration(latest_per_key(rows, ["timestamp", *_SERIES], ["mw"])).withColumn("mwh", F.col("mw") * F.col("hours"))
+    rows = rows.select("timestamp", *_SERIES, "mw", *LINEAGE, F.to_date("timestamp").alias("_day"))
+    # one shuffle by the day of a series serves both the choice of deliveries and the neighbours in time
+    latest = latest_per_key(rows.repartition(*_DAY_OF_SERIES), [*_DAY_OF_SERIES, "timestamp"], ["mw"])
+    energy = with_duration(latest, day_ends(rows)).withColumn("mwh", F.col("mw") * F.col("hours"))
 
     def total(measure: str) -> F.Column:
         return F.coalesce(F.sum(F.when(F.col("measure") == measure, F.col("mwh"))), F.lit(0.0))

@@ -69,3 +69,15 @@ def test_command_line_runner_writes_a_job_result(spark, small_dir, scratch):
     out = os.path.join(scratch, "cli")
     main(["price_summary", small_dir, "--out", out])
     assert spark.read.parquet(out).count() == analytics.price_summary(spark, small_dir).count()
+
+
+def test_large_feeds_are_read_in_small_parts(spark, tmp_path):
+    """The rows that a task sorts stay few, unless the session has its own setting."""
+    size = "spark.sql.files.maxPartitionBytes"
+    fresh, tuned = spark.newSession(), spark.newSession()
+    fresh.conf.unset(size)
+    tuned.conf.set(size, "64m")
+    for session in (fresh, tuned):
+        MarketInputs(session, str(tmp_path))
+    assert int(fresh.conf.get(size)) == 16 << 20
+    assert tuned.conf.get(size) == "64m"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import threading
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -366,3 +367,15 @@ def test_default_window_ends_at_the_next_full_hour(spark, scratch):
         "zone_master": zone_master(spark)})
     written = lake_jobs.window_ingest_all_zones(spark, folder, lake_root=f"{scratch}/lake").collect()
     assert [(r.dataset, r.zone, r.rows) for r in written] == [(S.DAY_AHEAD, "KEL_1", 2)]
+
+
+def test_tables_are_compacted_at_the_same_time(spark, scratch, monkeypatch):
+    """Each table waits until the work on the others has begun."""
+    all_begun, compact = threading.Barrier(len(S.DATASETS), timeout=60), lake.compact_table
+
+    def waiting(*args):
+        all_begun.wait()
+        return compact(*args)
+
+    monkeypatch.setattr(lake, "compact_table", waiting)
+    assert lake_jobs.compact_lake(spark, f"{scratch}/absent").count() == 0
